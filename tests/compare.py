@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -49,6 +50,10 @@ def _same(a, b, rel: float) -> bool:
         a = a.to_pydatetime()
     if hasattr(b, "to_pydatetime"):
         b = b.to_pydatetime()
+    if isinstance(a, dt.date) != isinstance(b, dt.date) or \
+            isinstance(a, dt.datetime) != isinstance(b, dt.datetime):
+        a = a.date() if isinstance(a, dt.datetime) else a
+        b = b.date() if isinstance(b, dt.datetime) else b
     return a == b
 
 
