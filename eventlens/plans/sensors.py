@@ -123,7 +123,8 @@ def alarm_messages(alarms: DataFrame) -> DataFrame:
 
 def daily_alarm_counts(context: DataFrame) -> DataFrame:
     """Per site and UTC day: observations, checked ones and alarms."""
-    return (context.groupBy("site", F.to_date("ts").alias("day"))
+    utc_day = F.date_from_unix_date(F.expr("unix_micros(ts) div 86400000000").cast("int"))
+    return (context.groupBy("site", utc_day.alias("day"))
             .agg(F.count(F.lit(1)).alias("observations"),
                  F.count(F.when(is_checked(), 1)).alias("checked"),
                  F.count(F.when(is_alarm(), 1)).alias("alarms")))

@@ -86,7 +86,9 @@ def tumbling_page_counts(hits: DataFrame, size: str = "1 minute") -> DataFrame:
 def hourly_top_pages(hits: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` most hit pages of every UTC hour, ties by page ascending."""
     valid = distinct_hits(hits.filter(F.col("page").isNotNull()))
-    per_hour = count_by(valid.withColumn("hour_start", F.date_trunc("hour", "ts")),
+    hour_us = 3_600_000_000
+    hour = F.timestamp_micros(F.expr(f"unix_micros(ts) div {hour_us}") * hour_us)
+    per_hour = count_by(valid.withColumn("hour_start", hour),
                         ["hour_start", "page"])
     ranked = top_k_per_group(per_hour, ["hour_start"],
                              [F.col("visits").desc(), F.col("page").asc()], k)
@@ -259,20 +261,34 @@ def access_log_ingest_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ streams
 
+def arrival_deduped_hits(hits_stream: DataFrame, horizon: str = "1 hour") -> DataFrame:
+    """Drop replayed hits on a stream without ever dropping a hit as late.
+
+    The dedupe state is bounded by arrival time, not event time: a hit_id is
+    remembered for ``horizon`` of processing time after it first arrives
+    (copies are redelivered shortly after the original). Event time plays no
+    part, so arbitrarily late hits still count.
+    """
+    return (hits_stream.withColumn("_arrived", F.current_timestamp())
+            .withWatermark("_arrived", horizon)
+            .dropDuplicatesWithinWatermark(["hit_id"])
+            .drop("_arrived"))
+
+
 def stream_sliding_page_counts(spark: SparkSession, log: DataFrame, hits_stream: DataFrame,
-                               run_dir: str, late_horizon: str = "1 day",
+                               run_dir: str, dedupe_horizon: str = "1 hour",
                                with_baseline: bool = False) -> DataFrame:
     """Sliding window counts per top page over a hit stream, in update mode.
 
-    The top pages are computed once from the log and fixed for the run. The
-    watermark only bounds state: with ``late_horizon`` longer than any
-    lateness in the feed, no hit is dropped and the final table equals the
-    batch counts. Returns the current table read from the changelog sink.
+    The top pages are computed once from the log and fixed for the run. No
+    hit is dropped as late, so window state is kept for the whole run; it
+    grows with the time span covered (pages x windows), not with the number
+    of hits. Returns the current table read from the changelog sink.
     """
     top = top_pages(log).cache()
     top.count()
-    hits = hits_stream.withWatermark("ts", late_horizon)
-    counts = sliding_page_counts(hits, top)
+    hits = arrival_deduped_hits(restrict_to_pages(hits_stream, top), dedupe_horizon)
+    counts = windowed_counts(hits, ["page"], "ts", WINDOW_SIZE, WINDOW_SLIDE)
     if with_baseline:
         counts = baseline_difference(counts, top)
     runner.upsert_changelog(counts, f"{run_dir}/counts", f"{run_dir}/checkpoint")
@@ -318,11 +334,12 @@ def watermarked_page_counts_query(spark: SparkSession, base_dir: str) -> DataFra
     return spark.read.parquet(f"{run}/windows")
 
 
-def land_hits(hits_stream: DataFrame, run_dir: str, horizon: str = "1 day") -> None:
-    """Land each hit once. Copies share ``ts``, so dedupe state for a hit is
-    dropped once the watermark (``horizon`` behind the newest hit) passes it;
-    a copy that late would also be behind the watermark."""
-    once = distinct_hits(hits_stream.withWatermark("ts", horizon))
+def land_hits(hits_stream: DataFrame, run_dir: str, horizon: str = "1 hour") -> None:
+    """Land each hit once, in a parquet table with exactly-once commits.
+
+    Replayed copies are dropped by ``hit_id`` within an arrival-time horizon,
+    so dedupe state stays bounded and no hit is ever dropped as late."""
+    once = arrival_deduped_hits(hits_stream, horizon)
     runner.append_to_table(once, f"{run_dir}/hits", f"{run_dir}/checkpoint")
 
 
@@ -343,8 +360,9 @@ def web_access_analysis(spark: SparkSession, log_csv_or_table: DataFrame,
     top.write.mode("overwrite").parquet(f"{run_dir}/top_pages")
     top = spark.read.parquet(f"{run_dir}/top_pages")
     user_top_page_counts(log, top).write.mode("overwrite").parquet(f"{run_dir}/user_visits")
+    hits = arrival_deduped_hits(restrict_to_pages(hits_stream, top))
     counts = baseline_difference(
-        sliding_page_counts(hits_stream.withWatermark("ts", "1 day"), top), top)
+        windowed_counts(hits, ["page"], "ts", WINDOW_SIZE, WINDOW_SLIDE), top)
     runner.upsert_changelog(counts, f"{run_dir}/windows", f"{run_dir}/checkpoint")
     log.unpersist()
     return runner.read_latest(spark, f"{run_dir}/windows", ["page", "window_start"]).select(
