@@ -23,11 +23,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.functions.codecs import decimal_number, json_number
 from eventlens.operators.ordered import asof_latest, latest_by_key
 from eventlens.session import new_run_dir
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, read_table_stream
+from eventlens.streaming import ordered, runner
 
 READINGS_TOPIC = "sensors/temperature"
 THRESHOLD_TOPIC = "sensors/k"
@@ -348,3 +350,176 @@ SAMPLED_REFERENCE_SQL = f"""
 STREAM_MOVING_AVERAGE_SQL = MOVING_AVERAGE_SQL
 STREAM_COHERENCE_ALARMS_SQL = COHERENCE_ALARMS_SQL
 STREAM_LATEST_THRESHOLD_SQL = LATEST_THRESHOLD_SQL
+
+
+# ------------------------------------------------------------------ streams
+# Readings, thresholds and observations flow as one stream of tagged rows
+# (kind r, t or o) keyed by site, through the ordered-release engine.
+
+TAGGED = T.StructType([
+    T.StructField("kind", T.StringType()), T.StructField("id", T.LongType()),
+    T.StructField("site", T.LongType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("value", T.DoubleType()),
+])
+CARRY = T.StructType([*TAGGED.fields, T.StructField("avg", T.DoubleType())])
+AVERAGES = T.StructType([
+    T.StructField("msg_id", T.LongType()), T.StructField("site", T.LongType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("temperature", T.DoubleType()),
+    T.StructField("avg_temperature", T.DoubleType()),
+])
+ALARMS = T.StructType([
+    T.StructField("obs_id", T.LongType()), T.StructField("site", T.LongType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("tempk", T.DoubleType()),
+    T.StructField("avg_temperature", T.DoubleType()), T.StructField("threshold", T.DoubleType()),
+])
+PUBLISHED = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("msg_id", T.LongType()),
+    T.StructField("site", T.LongType()), T.StructField("payload", T.StringType()),
+])
+
+
+def tagged_stream(messages: DataFrame, obs: DataFrame | None = None) -> DataFrame:
+    """Readings, thresholds and (optionally) observations as tagged rows."""
+    parts = [
+        messages.filter(F.col("topic") == READINGS_TOPIC).select(
+            F.lit("r").alias("kind"), F.col("msg_id").alias("id"), "site", "ts",
+            json_number("payload", "$.fields.temperature").alias("value"))
+        .filter(F.col("value").isNotNull()),
+        messages.filter(F.col("topic") == THRESHOLD_TOPIC).select(
+            F.lit("t").alias("kind"), F.col("msg_id").alias("id"), "site", "ts",
+            decimal_number("payload").alias("value")),
+    ]
+    if obs is not None:
+        parts.append(obs.select(
+            F.lit("o").alias("kind"), F.col("obs_id").alias("id"), "site", "ts",
+            json_number("payload", "$.tempk", allow_numeric_string=True).alias("value"))
+            .filter(F.col("value").isNotNull()))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _averaged(released: DataFrame, carry: DataFrame, size: int) -> DataFrame:
+    """Readings of the carry (with their averages) and of this release (with
+    averages over the carried and released readings)."""
+    old = carry.filter(F.col("kind") == "r").withColumn("_old", F.lit(True))
+    new = (released.filter(F.col("kind") == "r").withColumn("avg", F.lit(None).cast("double"))
+           .withColumn("_old", F.lit(False)))
+    w = Window.partitionBy("site").orderBy("ts", "id").rowsBetween(1 - size, 0)
+    return old.unionByName(new).withColumn(
+        "avg", F.when(F.col("_old"), F.col("avg")).otherwise(F.avg("value").over(w)))
+
+
+def _last_readings(averaged: DataFrame, size: int) -> DataFrame:
+    w = Window.partitionBy("site").orderBy(F.col("ts").desc(), F.col("id").desc())
+    return (averaged.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") < size)
+            .select(*CARRY.fieldNames()))
+
+
+def moving_average_job(size: int = QUEUE, delay_us: int = 6 * 3600 * 1_000_000) \
+        -> ordered.OrderedJob:
+    """Per-site moving average over a stream; the carry is each site's last
+    ``size - 1`` readings with their averages."""
+    def step(released, carry, bound):
+        avg = _averaged(released, carry, size)
+        out = avg.filter(~F.col("_old")).select(
+            F.col("id").alias("msg_id"), "site", "ts", F.col("value").alias("temperature"),
+            F.col("avg").alias("avg_temperature"))
+        return {"averages": out}, _last_readings(avg, size)
+    return ordered.OrderedJob(TAGGED, CARRY, {"averages": AVERAGES}, step, ["kind", "id"],
+                              delay_us)
+
+
+def coherence_job(size: int = QUEUE, delay_us: int = 6 * 3600 * 1_000_000) \
+        -> ordered.OrderedJob:
+    """Coherence alarms over streams of readings, thresholds and observations.
+
+    The carry per site is its last ``size - 1`` readings (with averages) and
+    its latest threshold row, whose value may be null.
+    """
+    def step(released, carry, bound):
+        avg = _averaged(released, carry, size)
+        thr = carry.filter(F.col("kind") == "t").select(*TAGGED.fieldNames()).unionByName(
+            released.filter(F.col("kind") == "t"))
+        obs = released.filter(F.col("kind") == "o").select(
+            F.col("id").alias("obs_id"), "site", "ts", F.col("value").alias("tempk"))
+        ctx = asof_context(
+            obs,
+            avg.select("site", "ts", F.col("id").alias("msg_id"),
+                       F.col("avg").alias("avg_temperature")),
+            thr.select("site", "ts", F.col("id").alias("msg_id"),
+                       F.col("value").alias("threshold")))
+        alarms = coherence_alarms(ctx)
+        latest_thr = (latest_by_key(thr, ["site"], ["ts", "id"], ["kind", "value"])
+                      .withColumn("avg", F.lit(None).cast("double")).select(*CARRY.fieldNames()))
+        carry_out = _last_readings(avg, size).unionByName(latest_thr)
+        return {"alarms": alarms, "published": alarm_messages(alarms)}, carry_out
+    return ordered.OrderedJob(TAGGED, CARRY, {"alarms": ALARMS, "published": PUBLISHED},
+                              step, ["kind", "id"], delay_us)
+
+
+def _sensor_streams(spark: SparkSession, base_dir: str, with_obs: bool,
+                    max_files: int | None = None) -> DataFrame:
+    messages = read_table_stream(spark, base_dir, "sensor_messages", max_files)
+    obs = read_table_stream(spark, base_dir, "weather_obs", max_files) if with_obs else None
+    return tagged_stream(messages, obs)
+
+
+def stream_moving_average(spark: SparkSession, base_dir: str, run_dir: str,
+                          max_files: int | None = None) -> DataFrame:
+    job = moving_average_job()
+    stream = _sensor_streams(spark, base_dir, False, max_files).filter(F.col("kind") == "r")
+    ordered.replay(spark, stream, run_dir, job)
+    return ordered.read_output(spark, run_dir, job, "averages")
+
+
+def stream_coherence(spark: SparkSession, base_dir: str, run_dir: str, output: str = "alarms",
+                     max_files: int | None = None) -> DataFrame:
+    job = coherence_job()
+    ordered.replay(spark, _sensor_streams(spark, base_dir, True, max_files), run_dir, job)
+    return ordered.read_output(spark, run_dir, job, output)
+
+
+def stream_latest_threshold(spark: SparkSession, messages_stream: DataFrame,
+                            run_dir: str) -> DataFrame:
+    """Per-site threshold in force, upserted from a message stream.
+
+    A grouped ``max_by`` over ``(ts, msg_id)`` in update mode: a message that
+    arrives after a later-stamped one does not win, copies change nothing,
+    and the state is one row per site.
+    """
+    t = messages_stream.filter(F.col("topic") == THRESHOLD_TOPIC).select(
+        "msg_id", "site", "ts", decimal_number("payload").alias("threshold"))
+    latest = latest_by_key(t, ["site"], ["ts", "msg_id"], ["threshold"]).select(
+        "site", "msg_id", "ts", "threshold")
+    runner.upsert_changelog(latest, f"{run_dir}/latest", f"{run_dir}/checkpoint")
+    return runner.read_latest(spark, f"{run_dir}/latest", ["site"])
+
+
+def stream_moving_average_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-site moving averages computed as a stream."""
+    return stream_moving_average(spark, base_dir, new_run_dir(spark, "stream-moving-average"))
+
+
+def stream_coherence_alarms_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coherence alarms computed as streams."""
+    return stream_coherence(spark, base_dir, new_run_dir(spark, "stream-coherence"))
+
+
+def sensor_coherence_monitor_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole coherence job as a stream; alarms are also published."""
+    out = stream_coherence(spark, base_dir, new_run_dir(spark, "sensor-coherence-monitor"))
+    return out.select("site", "obs_id", "ts", "tempk", "avg_temperature", "threshold")
+
+
+def published_alarms_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alarms written once each to the alarm topic sink, read back."""
+    return stream_coherence(spark, base_dir, new_run_dir(spark, "published-alarms"),
+                            output="published")
+
+
+def stream_latest_threshold_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The threshold in force per site, kept up to date from a stream."""
+    return stream_latest_threshold(spark, read_table_stream(spark, base_dir, "sensor_messages"),
+                                   new_run_dir(spark, "stream-latest-threshold"))
