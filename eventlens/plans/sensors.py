@@ -421,7 +421,7 @@ def moving_average_job(size: int = QUEUE, delay_us: int = 6 * 3600 * 1_000_000)
         -> ordered.OrderedJob:
     """Per-site moving average over a stream; the carry is each site's last
     ``size - 1`` readings with their averages."""
-    def step(released, carry, bound):
+    def step(released, carry, bound, final):
         avg = _averaged(released, carry, size)
         out = avg.filter(~F.col("_old")).select(
             F.col("id").alias("msg_id"), "site", "ts", F.col("value").alias("temperature"),
@@ -438,7 +438,7 @@ def coherence_job(size: int = QUEUE, delay_us: int = 6 * 3600 * 1_000_000) \
     The carry per site is its last ``size - 1`` readings (with averages) and
     its latest threshold row, whose value may be null.
     """
-    def step(released, carry, bound):
+    def step(released, carry, bound, final):
         avg = _averaged(released, carry, size)
         thr = carry.filter(F.col("kind") == "t").select(*TAGGED.fieldNames()).unionByName(
             released.filter(F.col("kind") == "t"))

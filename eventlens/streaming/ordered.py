@@ -8,6 +8,8 @@ such an operator into an exactly-once stream with ``foreachBatch``:
 * the release bound is the largest event time seen so far minus ``delay``;
   rows at or before it are final in order (a row arriving later than that is
   too late and is dropped, as a watermark would), rows after it stay pending;
+  with ``delay`` None every row is released at once, for operators whose
+  order is arrival order (the step then drops redelivered rows itself);
 * the operator's ``step`` gets the released rows and the carry it left last
   time (a few rows per key: the last readings, the open window, the last
   heartbeat), emits output for the released rows and returns the new carry;
@@ -36,7 +38,7 @@ from pyspark.sql import types as T
 
 from eventlens.streaming import runner
 
-Step = Callable[[DataFrame, DataFrame, int], tuple[dict[str, DataFrame], DataFrame]]
+Step = Callable[[DataFrame, DataFrame, int, bool], tuple[dict[str, DataFrame], DataFrame]]
 
 
 @dataclass
@@ -46,14 +48,15 @@ class OrderedJob:
     ``row_schema``: the input rows (must hold ``ts`` and ``id_cols``).
     ``carry_schema``: the operator's carried rows between batches.
     ``outputs``: output name -> schema.
-    ``step(released, carry, bound_us)``: see module notes.
+    ``step(released, carry, bound_us, final)``: see module notes; ``final`` is
+    set on the flush that ends a replay.
     """
     row_schema: T.StructType
     carry_schema: T.StructType
     outputs: dict[str, T.StructType]
     step: Step
     id_cols: list[str]
-    delay_us: int = 6 * 3600 * 1_000_000
+    delay_us: int | None = 6 * 3600 * 1_000_000
 
 
 def _paths(run_dir: str) -> dict[str, str]:
@@ -63,6 +66,7 @@ def _paths(run_dir: str) -> dict[str, str]:
 
 
 _META = T.StructType([T.StructField("max_ts_us", T.LongType())])
+_FOREVER = (1 << 62)
 
 
 def _previous(spark: SparkSession, run_dir: str, job: OrderedJob, before: int | None):
@@ -87,6 +91,8 @@ def _previous(spark: SparkSession, run_dir: str, job: OrderedJob, before: int |
 def _advance(spark: SparkSession, job: OrderedJob, pending: DataFrame, batch: DataFrame,
              prev_max: int | None, flush: bool):
     new = batch.select(*job.row_schema.fieldNames())
+    if job.delay_us is None:
+        return pending.unionByName(new).dropDuplicates(job.id_cols), prev_max or 0, _FOREVER
     if prev_max is not None and not flush:
         prev_bound = prev_max - job.delay_us
         new = new.filter(F.unix_micros("ts") > prev_bound)
@@ -98,11 +104,11 @@ def _advance(spark: SparkSession, job: OrderedJob, pending: DataFrame, batch: Da
 
 
 def _write_step(job: OrderedJob, rows: DataFrame, carry: DataFrame, bound: int,
-                out_root: str, batch_id: int | None):
+                out_root: str, batch_id: int | None, final: bool = False):
     """Run the step on the released rows and write its outputs; returns the
     new carry and the (cached) released rows, to be unpersisted by the caller."""
     released = rows.filter(F.unix_micros("ts") <= bound).persist()
-    outputs, new_carry = job.step(released, carry, bound)
+    outputs, new_carry = job.step(released, carry, bound, final)
     for name, df in outputs.items():
         target = f"{out_root}/{name}"
         if batch_id is not None:
@@ -142,7 +148,7 @@ def flush(spark: SparkSession, run_dir: str, job: OrderedJob) -> None:
     v, pending, carry, prev_max = _previous(spark, run_dir, job, None)
     rows, _, bound = _advance(spark, job, pending, spark.createDataFrame([], job.row_schema),
                               prev_max, flush=True)
-    _, released = _write_step(job, rows, carry, bound, p["flush"], None)
+    _, released = _write_step(job, rows, carry, bound, p["flush"], None, final=True)
     released.unpersist()
 
 
