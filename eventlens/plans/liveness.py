@@ -24,11 +24,13 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.functions.codecs import address_text
 from eventlens.operators.ordered import latest_by_key
 from eventlens.session import new_run_dir
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, read_table_stream
+from eventlens.streaming import ordered, runner
 
 SWEEP_S = 60
 TIMEOUT_S = 180
@@ -282,6 +284,201 @@ def capped_liveness_monitor_query(spark: SparkSession, base_dir: str) -> DataFra
     return spark.read.parquet(f"{run}/listings")
 
 
+# ------------------------------------------------------------------ streams
+
+HEARTBEATS = T.StructType([
+    T.StructField("rx_id", T.LongType()), T.StructField("network", T.LongType()),
+    T.StructField("client", T.StringType()), T.StructField("parent", T.StringType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("seq", T.LongType()),
+])
+CLIENT_CARRY = T.StructType([
+    *HEARTBEATS.fields, T.StructField("listed_to", T.LongType()),
+    T.StructField("evicted", T.BooleanType()),
+])
+LISTINGS = T.StructType([
+    T.StructField("network", T.LongType()), T.StructField("sweep_at", T.TimestampType()),
+    T.StructField("client", T.StringType()), T.StructField("parent", T.StringType()),
+    T.StructField("last_seen", T.TimestampType()),
+])
+EVICTIONS = T.StructType([
+    T.StructField("network", T.LongType()), T.StructField("client", T.StringType()),
+    T.StructField("evicted_at", T.TimestampType()), T.StructField("parent", T.StringType()),
+    T.StructField("last_seen", T.TimestampType()),
+])
+REGISTRY = T.StructType([
+    T.StructField("network", T.LongType()), T.StructField("client", T.StringType()),
+    T.StructField("evict_at", T.LongType()),
+])
+LABELS = T.StructType([
+    T.StructField("rx_id", T.LongType()), T.StructField("network", T.LongType()),
+    T.StructField("client", T.StringType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("status", T.StringType()),
+])
+DELAY_US = 6 * 3600 * _US
+
+
+def liveness_job(timeout_s: int = TIMEOUT_S, sweep_s: int = SWEEP_S,
+                 delay_us: int = DELAY_US) -> ordered.OrderedJob:
+    """Evictions and per-sweep listings over a heartbeat stream, no cap.
+
+    A sweep is final once the release bound passes it: every heartbeat at or
+    before it has arrived. The carry is each unfinished client's last
+    heartbeat with the last sweep already listed for it and whether its
+    eviction was emitted; a client drops out of the carry once both are done.
+    """
+    sweep, timeout = sweep_s * _US, timeout_s * _US
+
+    def step(released, carry, bound, final):
+        horizon = bound // sweep * sweep
+        old = carry.withColumn("_old", F.lit(True))
+        new = (released.withColumn("listed_to", F.lit(None).cast("long"))
+               .withColumn("evicted", F.lit(False)).withColumn("_old", F.lit(False)))
+        w = Window.partitionBy("network", "client").orderBy("ts", "rx_id")
+        u = (old.unionByName(new).withColumn("_t", F.unix_micros("ts"))
+             .withColumn("_n", F.unix_micros(F.lead("ts").over(w)))).persist()
+        reach = F.floor((F.col("_t") + timeout) / sweep).cast("bigint") * sweep
+        first = F.greatest(F.expr(f"ceil(_t / {sweep}D)").cast("bigint") * sweep,
+                           F.coalesce(F.col("listed_to") + sweep, F.lit(-(1 << 62))))
+        before_next = F.expr(f"ceil(_n / {sweep}D)").cast("bigint") * sweep - sweep
+        last = F.least(reach, F.coalesce(before_next, F.lit(horizon)), F.lit(horizon))
+        spans = (u.withColumn("_first", first).withColumn("_last", last)
+                 .filter(F.col("_first") <= F.col("_last")))
+        sweeps = F.explode(F.sequence("_first", "_last", F.lit(sweep).cast("bigint")))
+        listings = (spans.select("network", "client", "parent", "ts", sweeps.alias("_s"))
+                    .select("network", F.timestamp_micros("_s").alias("sweep_at"), "client",
+                            "parent", F.col("ts").alias("last_seen")))
+        evict = reach + sweep
+        evictions = (u.withColumn("_e", evict)
+                     .filter(~F.col("evicted") & (F.col("_e") <= bound)
+                             & (F.col("_n").isNull() | (F.col("_n") > F.col("_e"))))
+                     .select("network", "client", F.timestamp_micros("_e").alias("evicted_at"),
+                             "parent", F.col("ts").alias("last_seen")))
+        tail = (u.filter(F.col("_n").isNull())
+                .withColumn("listed_to", F.greatest(F.coalesce("listed_to", F.lit(-(1 << 62))),
+                                                    F.least(reach, F.lit(horizon))))
+                .withColumn("evicted", F.col("evicted") | (evict <= bound))
+                .filter(~(F.col("evicted") & (F.col("listed_to") >= reach)))
+                .select(*CLIENT_CARRY.fieldNames()))
+        return {"listings": listings, "evictions": evictions}, tail
+    return ordered.OrderedJob(HEARTBEATS, CLIENT_CARRY,
+                              {"listings": LISTINGS, "evictions": EVICTIONS}, step, ["rx_id"],
+                              delay_us)
+
+
+def _admission_with_registry(capacity: int, timeout_s: int, sweep_s: int):
+    sweep, timeout = sweep_s * _US, timeout_s * _US
+
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        reg_rows = pdf[pdf["_kind"] == "reg"]
+        hb = pdf[pdf["_kind"] == "hb"].sort_values(["_t", "rx_id"], kind="mergesort")
+        registry = dict(zip(reg_rows["client"].tolist(), reg_rows["evict_at"].tolist()))
+        status = []
+        for client, t in zip(hb["client"].tolist(), hb["_t"].tolist()):
+            for c in [c for c, e in registry.items() if e < t]:
+                del registry[c]
+            if client in registry:
+                status.append("refreshed")
+            elif len(registry) < capacity:
+                status.append("admitted")
+            else:
+                status.append("rejected")
+                continue
+            registry[client] = ((t + timeout) // sweep + 1) * sweep
+        net = pdf["network"].iloc[0]
+        labels = pd.DataFrame({"_kind": "label", "rx_id": hb["rx_id"].values, "network": net,
+                               "client": hb["client"].values, "ts": hb["ts"].values,
+                               "status": status, "evict_at": None})
+        reg = pd.DataFrame({"_kind": "reg", "rx_id": None, "network": net,
+                            "client": list(registry), "ts": None, "status": None,
+                            "evict_at": list(registry.values())})
+        return pd.concat([labels, reg], ignore_index=True)
+    return fold
+
+
+def admission_job(capacity: int = CAPACITY, timeout_s: int = TIMEOUT_S,
+                  sweep_s: int = SWEEP_S, delay_us: int = DELAY_US) -> ordered.OrderedJob:
+    """Admission labels over a heartbeat stream; the carry is each network's
+    registry (client and eviction sweep), pruned of clients already due."""
+    schema = ("_kind string, rx_id long, network long, client string, ts timestamp, "
+              "status string, evict_at long")
+
+    def step(released, carry, bound, final):
+        hb = released.select(F.lit("hb").alias("_kind"), "rx_id", "network", "client", "ts",
+                             F.unix_micros("ts").alias("_t"),
+                             F.lit(None).cast("long").alias("evict_at"))
+        reg = carry.select(F.lit("reg").alias("_kind"), F.lit(None).cast("long").alias("rx_id"),
+                           "network", "client", F.lit(None).cast("timestamp").alias("ts"),
+                           F.lit(None).cast("long").alias("_t"), "evict_at")
+        folded = (hb.unionByName(reg).groupBy("network")
+                  .applyInPandas(_admission_with_registry(capacity, timeout_s, sweep_s), schema)
+                  .persist())
+        labels = folded.filter(F.col("_kind") == "label").select(*LABELS.fieldNames())
+        registry = (folded.filter((F.col("_kind") == "reg") & (F.col("evict_at") > bound))
+                    .select(*REGISTRY.fieldNames()))
+        return {"labels": labels}, registry
+    return ordered.OrderedJob(HEARTBEATS, REGISTRY, {"labels": LABELS}, step, ["rx_id"],
+                              delay_us)
+
+
+def heartbeat_stream(spark: SparkSession, base_dir: str, max_files: int | None = None):
+    """Usable heartbeats from the report stream (stateless filters only)."""
+    reports = read_table_stream(spark, base_dir, "node_reports", max_files)
+    good = reports.filter(F.col("reachable") & (F.length("parent") == 16))
+    return good.select("rx_id", "network", address_text("client").alias("client"),
+                       address_text("parent").alias("parent"), "ts", "seq")
+
+
+def stream_latest_parent(spark: SparkSession, hb_stream: DataFrame, run_dir: str) -> DataFrame:
+    """Each client's latest heartbeat, upserted in update mode; the state is
+    one row per client and a late heartbeat never overwrites a later one."""
+    runner.upsert_changelog(latest_parent(hb_stream), f"{run_dir}/latest",
+                            f"{run_dir}/checkpoint")
+    return runner.read_latest(spark, f"{run_dir}/latest", ["network", "client"])
+
+
+def stream_liveness(spark: SparkSession, base_dir: str, run_dir: str, output: str,
+                    max_files: int | None = None) -> DataFrame:
+    job = liveness_job()
+    ordered.replay(spark, heartbeat_stream(spark, base_dir, max_files), run_dir, job)
+    return ordered.read_output(spark, run_dir, job, output)
+
+
+def stream_admission(spark: SparkSession, base_dir: str, run_dir: str,
+                     max_files: int | None = None) -> DataFrame:
+    job = admission_job()
+    ordered.replay(spark, heartbeat_stream(spark, base_dir, max_files), run_dir, job)
+    return ordered.read_output(spark, run_dir, job, "labels")
+
+
+def stream_latest_parent_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each client's current parent, upserted from the heartbeat stream."""
+    return stream_latest_parent(spark, heartbeat_stream(spark, base_dir),
+                                new_run_dir(spark, "stream-latest-parent"))
+
+
+def stream_expired_clients_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Evictions at sweeps over the heartbeat stream."""
+    return stream_liveness(spark, base_dir, new_run_dir(spark, "stream-expired"), "evictions")
+
+
+def stream_live_clients_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-sweep listings over the heartbeat stream."""
+    return stream_liveness(spark, base_dir, new_run_dir(spark, "stream-live"), "listings")
+
+
+def stream_client_admission_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Admission labels under the five-client cap over the heartbeat stream."""
+    return stream_admission(spark, base_dir, new_run_dir(spark, "stream-admission"))
+
+
+def client_liveness_monitor_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole liveness job: latest parents upserted, evictions and listings
+    written, listings returned."""
+    run = new_run_dir(spark, "client-liveness-monitor")
+    stream_latest_parent(spark, heartbeat_stream(spark, base_dir), f"{run}/parents")
+    return stream_liveness(spark, base_dir, f"{run}/sweeps", "listings")
+
+
 # -------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables stating what the batch queries return.
 
@@ -350,7 +547,6 @@ CLIENT_TREE_DEPTH_SQL = f"""
     SELECT lp.network, lp.client, lp.parent, CAST(e.depth AS INTEGER) AS depth, e.cur AS top
     FROM lp LEFT JOIN ends e ON e.network = lp.network AND e.client = lp.client"""
 
-CAPPED_LIVENESS_MONITOR_SQL = None
 STREAM_LATEST_PARENT_SQL = LATEST_PARENT_SQL
 STREAM_EXPIRED_CLIENTS_SQL = EXPIRED_CLIENTS_SQL
 STREAM_LIVE_CLIENTS_SQL = LIVE_CLIENTS_SQL
