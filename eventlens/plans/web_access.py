@@ -17,12 +17,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from eventlens.operators import sketches
 from eventlens.operators.topk import count_by, top_k, top_k_per_group
 from eventlens.operators.windows import windowed_counts
 from eventlens.session import new_run_dir
 from eventlens.sources.tables import WEB_ACCESS, read_table, read_table_stream
-from eventlens.streaming import runner
+from eventlens.streaming import ordered, runner
 
 TOP_K = 5
 WINDOW_SIZE = "10 seconds"
@@ -376,6 +378,44 @@ def web_access_analysis_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return web_access_analysis(spark, log, read_table_stream(spark, base_dir, "page_hits"), run)
 
 
+HOT_ROWS = T.StructType([T.StructField("hit_id", T.LongType()),
+                         T.StructField("ts", T.TimestampType()),
+                         T.StructField("page", T.IntegerType())])
+SUMMARY = T.StructType([T.StructField("item", T.StringType()),
+                        T.StructField("count", T.LongType()),
+                        T.StructField("seen", T.LongType())])
+HOT_PAGES = T.StructType([T.StructField("page", T.IntegerType()),
+                          T.StructField("hits_estimate", T.LongType())])
+
+
+def hot_pages_job(threshold: float = 0.01, k: int = sketches.COUNTERS) -> ordered.OrderedJob:
+    """Pages with at least ``threshold`` of all hits, from a stream, in bounded
+    memory: the carry is one merged Misra-Gries summary of at most ``k``
+    counters, and every micro-batch folds its own summary into it. Each batch
+    writes the current report; the flush writes the final one."""
+    def step(released, carry, bound, final):
+        batch = sketches.summary(released.filter(F.col("page").isNotNull()), "page", k)
+        merged = sketches.merge(carry.unionByName(batch), k).persist()
+        report = sketches.report(merged, "page", T.IntegerType(), threshold, "hits_estimate", k)
+        return {("hot" if final else "current"): report}, merged
+    return ordered.OrderedJob(HOT_ROWS, SUMMARY, {"hot": HOT_PAGES, "current": HOT_PAGES},
+                              step, ["hit_id"], None)
+
+
+def approx_hot_pages_stream(spark: SparkSession, hits_stream: DataFrame,
+                            run_dir: str) -> DataFrame:
+    """Replay a hit stream through ``hot_pages_job`` and return the final report."""
+    job = hot_pages_job()
+    ordered.replay(spark, arrival_deduped_hits(hits_stream), run_dir, job)
+    return ordered.read_output(spark, run_dir, job, "hot")
+
+
+def approx_hot_pages_stream_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages with at least 1% of hits, found in one bounded-memory pass over the stream."""
+    return approx_hot_pages_stream(spark, read_table_stream(spark, base_dir, "page_hits"),
+                                   new_run_dir(spark, "approx-hot-pages"))
+
+
 # -------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables stating what the batch queries return.
 

@@ -49,3 +49,19 @@ def test_hit_landing_is_exactly_once(spark, odd, duck_odd, scratch):
 def test_web_access_job(spark, sf, duck, scratch):
     out = wa.web_access_analysis_query(spark, sf)
     assert_same_rows(out, duck.sql(wa.WEB_ACCESS_ANALYSIS_SQL))
+
+
+def test_hot_pages_stream_within_bounds(spark, sf, duck, scratch):
+    src = stage(sf, "page_hits", f"{scratch}/src", 4)
+    got = {r.page: r.hits_estimate for r in wa.approx_hot_pages_stream(
+        spark, read_table_stream(spark, src, "page_hits", 1), f"{scratch}/run").collect()}
+    exact = dict(duck.sql("""SELECT page, count(*) FROM (SELECT DISTINCT hit_id, page
+                             FROM page_hits WHERE page IS NOT NULL) GROUP BY page""").fetchall())
+    n = sum(exact.values())
+    for p, c in exact.items():
+        if c >= 0.01 * n:
+            assert p in got
+        if c < 0.009 * n:
+            assert p not in got
+    for p, est in got.items():
+        assert abs(est - exact[p]) <= 0.001 * n
