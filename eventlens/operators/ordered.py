@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.operators import segmented
+
 _POS_BITS = 33
 _POS_MASK = (1 << _POS_BITS) - 1
 
@@ -102,7 +104,7 @@ def latest_by_key(df: DataFrame, keys: list[str], order_by: list[str],
 
 
 def asof_latest(left: DataFrame, rights: dict[str, DataFrame], keys: list[str], ts: str,
-                tie: str, left_tie: str) -> DataFrame:
+                tie: str, left_tie: str, num_segments: int | None = None) -> DataFrame:
     """For each ``left`` row, the latest row of every ``rights`` frame with the
     same keys and a ``ts`` at or before it; right rows at an equal ``ts``
     count as before.
@@ -111,9 +113,12 @@ def asof_latest(left: DataFrame, rights: dict[str, DataFrame], keys: list[str],
     ``tie`` and the value columns. Whole right rows are carried as structs, so
     a latest row whose value is null yields null, never an older value.
 
-    The inputs are unioned and scanned once per key in time order with
-    ``last(..., ignorenulls)`` over a running frame; no join between the
-    sides, so nothing pairs up rows.
+    The inputs are unioned and scanned in time order with
+    ``last(..., ignorenulls)``; no join pairs rows up. The scan runs per range
+    segment of ``(keys, time)``, so a key with a large share of the rows is
+    spread over many tasks: each segment starts from the last value of every
+    right side in the key's earlier segments, taken from a table with one row
+    per (key, segment) piece.
     """
     left_cols = left.columns
     parts = [left.select(*left_cols, F.lit(1).alias("_side"), F.col(left_tie).alias("_tie"))]
@@ -122,12 +127,29 @@ def asof_latest(left: DataFrame, rights: dict[str, DataFrame], keys: list[str],
         parts.append(right.select(*keys, F.col(ts), F.lit(0).alias("_side"),
                                   F.col(tie).alias("_tie"),
                                   F.struct(*values).alias(f"_{name}")))
-    unioned = _union_all(parts)
-    w = (Window.partitionBy(*keys).orderBy(ts, "_side", "_tie")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    carried = [F.last(f"_{n}", ignorenulls=True).over(w).alias(n) for n in rights]
-    return (unioned.select(*left_cols, "_side", *carried)
-            .filter(F.col("_side") == 1).drop("_side"))
+    order = [ts, "_side", "_tie"]
+    slots = {n: f"_{n}" for n in rights}
+    seg = segmented.segment(_union_all(parts), keys, order, num_segments)
+    piece = [segmented.GK, segmented.SEG]
+    # Last non-null struct of every right side in each (key, segment) piece,
+    # then the latest of those over the key's earlier pieces: the value a
+    # segment's scan starts from.
+    at = F.struct(*order)
+    last_in_piece = seg.groupBy(*piece).agg(
+        *[F.max_by(s, F.when(F.col(s).isNotNull(), at)).alias(s) for s in slots.values()])
+    earlier = (Window.partitionBy(segmented.GK).orderBy(segmented.SEG)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry_in = last_in_piece.select(
+        *piece, *[F.last(s, ignorenulls=True).over(earlier).alias(f"_in{s}")
+                  for s in slots.values()])
+    run = segmented.segment_window(order).rowsBetween(Window.unboundedPreceding, 0)
+    scanned = seg.select(
+        *left_cols, "_side", *piece,
+        *[F.last(s, ignorenulls=True).over(run).alias(f"_own{s}") for s in slots.values()])
+    return (scanned.filter(F.col("_side") == 1)
+            .join(carry_in, piece, "left")
+            .select(*left_cols, *[F.coalesce(f"_own{s}", f"_in{s}").alias(n)
+                                  for n, s in slots.items()]))
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions.codecs import decimal_number, json_number
+from eventlens.operators import segmented
 from eventlens.operators.ordered import asof_latest, latest_by_key
 from eventlens.session import new_run_dir
 from eventlens.sources.tables import read_table, read_table_stream
@@ -80,9 +81,17 @@ def reference_observations(obs: DataFrame) -> DataFrame:
 
 
 def moving_average(readings_df: DataFrame, size: int = QUEUE) -> DataFrame:
-    """Mean of each reading and up to ``size - 1`` readings before it, per site."""
-    w = Window.partitionBy("site").orderBy("ts", "msg_id").rowsBetween(1 - size, 0)
-    return readings_df.withColumn("avg_temperature", F.avg("temperature").over(w))
+    """Mean of each reading and up to ``size - 1`` readings before it, per site.
+
+    The row frame runs over range segments of ``(site, time)`` with a halo of
+    the ``size - 1`` readings before each segment, so a site holding a large
+    share of the readings is averaged by many tasks.
+    """
+    order = ["ts", "msg_id"]
+    w = segmented.segment_window(order).rowsBetween(1 - size, 0)
+    return segmented.framed(readings_df, ["site"], order,
+                            {"avg_temperature": F.avg("temperature").over(w)},
+                            before=size - 1)
 
 
 def latest_threshold(thresholds_df: DataFrame) -> DataFrame:

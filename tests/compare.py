@@ -58,9 +58,10 @@ def _same(a, b, rel: float) -> bool:
 
 
 def assert_same_rows(spark_df, duck_rel, rel: float = 1e-9) -> None:
-    """Spark DataFrame and DuckDB relation hold the same rows (any order)."""
+    """Spark DataFrame and DuckDB relation (or a second Spark DataFrame) hold
+    the same rows (any order)."""
     left = spark_df.toPandas()
-    right = duck_rel.df()
+    right = duck_rel.toPandas() if hasattr(duck_rel, "toPandas") else duck_rel.df()
     assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
     a, b = rows(left), rows(right)
     assert len(a) == len(b), f"{len(a)} rows against {len(b)}"
