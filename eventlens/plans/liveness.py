@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions.codecs import address_text
+from eventlens.operators import segmented
 from eventlens.operators.ordered import latest_by_key
 from eventlens.session import new_run_dir
 from eventlens.sources.tables import read_table, read_table_stream
@@ -36,6 +37,9 @@ SWEEP_S = 60
 TIMEOUT_S = 180
 CAPACITY = 5
 _US = 1_000_000
+# A client's heartbeats in arrival order.
+CLIENT = ["network", "client"]
+CLIENT_ORDER = ["ts", "rx_id"]
 
 ADMISSION_SCHEMA = "rx_id long, network long, client string, ts timestamp, status string"
 
@@ -68,9 +72,12 @@ def latest_parent(hb: DataFrame) -> DataFrame:
 
 
 def _with_next(hb: DataFrame) -> DataFrame:
-    w = Window.partitionBy("network", "client").orderBy("ts", "rx_id")
-    return hb.withColumn("_t", F.unix_micros("ts")).withColumn(
-        "_n", F.unix_micros(F.lead("ts").over(w)))
+    """Heartbeats with their time (``_t``) and the client's next heartbeat
+    time (``_n``), in microseconds; a busy client spans many segments."""
+    w = segmented.segment_window(CLIENT_ORDER)
+    return segmented.framed(hb, CLIENT, CLIENT_ORDER,
+                            {"_n": F.unix_micros(F.lead("ts").over(w))},
+                            after=1).withColumn("_t", F.unix_micros("ts"))
 
 
 def _until_us(hb: DataFrame) -> int:
@@ -124,10 +131,11 @@ def live_client_counts(listing: DataFrame) -> DataFrame:
 def parent_change_counts(hb: DataFrame) -> DataFrame:
     """Per client: heartbeats, parent switches between consecutive ones, and
     distinct parents."""
-    w = Window.partitionBy("network", "client").orderBy("ts", "rx_id")
+    w = segmented.segment_window(CLIENT_ORDER)
     changed = (F.lag("parent").over(w).isNotNull()
                & (F.lag("parent").over(w) != F.col("parent")))
-    return (hb.withColumn("_changed", changed.cast("long"))
+    return (segmented.framed(hb, CLIENT, CLIENT_ORDER, {"_changed": changed.cast("long")},
+                             before=1)
             .groupBy("network", "client")
             .agg(F.count(F.lit(1)).alias("heartbeats"),
                  F.sum("_changed").alias("parent_changes"),

@@ -151,11 +151,12 @@ def sample_feed(observations: DataFrame, every_s: int = TICK_SECONDS) -> DataFra
     """
     until = observations.agg(F.max("ts")).first()[0]
     us = every_s * 1_000_000
-    w = Window.partitionBy("site").orderBy("ts", "obs_id")
+    w = segmented.segment_window(["ts", "obs_id"])
     ceil_tick = lambda c: F.expr(f"ceil(unix_micros({c}) / {us}D)").cast("bigint") * us
     last_tick = F.when(F.col("_next").isNotNull(), ceil_tick("_next") - us).otherwise(
         F.floor(F.unix_micros(F.lit(until)) / us).cast("bigint") * us)
-    spans = (observations.withColumn("_next", F.lead("ts").over(w))
+    spans = (segmented.framed(observations, ["site"], ["ts", "obs_id"],
+                              {"_next": F.lead("ts").over(w)}, after=1)
              .withColumn("_first", ceil_tick("ts")).withColumn("_last", last_tick)
              .filter(F.col("_first") <= F.col("_last")))
     ticks = F.explode(F.sequence("_first", "_last", F.lit(us).cast("bigint"))).alias("_tick")
