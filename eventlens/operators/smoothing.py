@@ -7,22 +7,31 @@ invariant, so every series tends to that weighted mean.
 
 A single pass is a built-in window (``smooth_once``). Hundreds of passes
 cannot be chained as window expressions (the plan would grow with every
-pass), so repeated passes run per series with NumPy inside
-``groupBy(series).applyInPandas``: a series is one group, and each pass is a
-few vector operations over it.
+pass), so repeated passes run with NumPy inside ``applyInPandas`` over blocks
+of a series (``block_passes``): a point depends on points at most ``n``
+ranks away after ``n`` passes, so a block smoothed together with the ``n``
+points on either side of it gets exactly the values of the whole series.
+A long series is therefore spread over many tasks, each holding one block.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.operators import segmented
+
+BLOCK = 1 << 16
+
 
 def smooth_once(clean: DataFrame, keys: list[str], order_by: str, value: str) -> DataFrame:
-    """One pass as a window: mean over the clipped frame of one row either side."""
-    w = Window.partitionBy(*keys).orderBy(order_by).rowsBetween(-1, 1)
-    return clean.withColumn(value, F.avg(value).over(w))
+    """One pass as a window: mean over the clipped frame of one row either side,
+    over range segments of each series with a one-row halo."""
+    w = segmented.segment_window([order_by]).rowsBetween(-1, 1)
+    return segmented.framed(clean, keys, [order_by], {value: F.avg(value).over(w)},
+                            before=1, after=1)
 
 
 def passes(v: np.ndarray, n: int) -> np.ndarray:
@@ -46,3 +55,39 @@ def weighted_mean(v: np.ndarray) -> float:
     w = np.full(len(v), 3.0)
     w[0] = w[-1] = 2.0
     return float((w * v).sum() / w.sum())
+
+
+def _block_fn(rank: str, value: str, n: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(rank, kind="mergesort")
+        pdf[value] = passes(pdf[value].to_numpy(dtype="float64"), n)
+        return pdf[pdf["_own"]].drop(columns=["_blk", "_own"])
+    return run
+
+
+def block_passes(points: DataFrame, keys: list[str], rank: str, value: str, n: int,
+                 block: int = BLOCK) -> DataFrame:
+    """``n`` passes over every series of ``points``.
+
+    ``rank`` numbers each series' points 0, 1, ... in order. The series is cut
+    into blocks of ``block`` ranks (at least ``n``); every point also goes, as
+    halo, to the next block if it is among its block's last ``n`` points and
+    to the previous block if among the first ``n``. A block's cut ends are
+    wrong after the first pass and the error moves one rank inward per pass,
+    so after ``n`` passes it has not left the halo; a series' true ends are
+    never cut. Rows grow by at most ``2n / block``.
+    """
+    b = max(block, n, 1)
+    blk = F.floor(F.col(rank) / b).cast("long")
+    off = F.col(rank) - blk * b
+    home = F.struct(blk.alias("_blk"), F.lit(True).alias("_own"))
+    to_next = F.when(off >= b - n, F.struct((blk + 1).alias("_blk"), F.lit(False).alias("_own")))
+    to_prev = F.when((off < n) & (blk > 0),
+                     F.struct((blk - 1).alias("_blk"), F.lit(False).alias("_own")))
+    cols = points.columns
+    spread_out = (points.select("*", F.explode(F.array_compact(F.array(home, to_next, to_prev)))
+                                .alias("_to"))
+                  .select(*cols, "_to._blk", "_to._own"))
+    schema = points.select(*cols).schema
+    return (spread_out.groupBy(*keys, "_blk")
+            .applyInPandas(_block_fn(rank, value, n), schema))

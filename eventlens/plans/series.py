@@ -5,20 +5,21 @@ and track their spread until they flatten.
 one row per ``(series_id, position)`` and drops null values; neighbours are
 then the adjacent remaining points, gaps in ``position`` ignored.
 
-Counting, spreads and the limit level are built-in aggregates. Repeated passes
-run per series in ``applyInPandas`` (see ``operators.smoothing``), which also
-runs all rounds of ``smooth_until_flat`` for a series in one go, so the job is
-a single distributed pass with no driver-side loop over rounds.
+Counting, spreads and the limit level are built-in aggregates. Ranks come
+from ``keyed_row_index`` and passes from ``smoothing.block_passes``, so a
+series of any length is numbered and smoothed by many tasks. Rounds until
+flat are a short loop of distributed rounds (at most ``MAX_ROUNDS``); each
+round's values are checkpointed, and series that have flattened leave the
+loop.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import smoothing
+from eventlens.operators.ordered import keyed_row_index
 from eventlens.session import new_run_dir
 from eventlens.sources.tables import read_table
 
@@ -36,10 +37,11 @@ FINAL_SCHEMA = "series_id long, position long, value double, rounds int, converg
 def clean(raw: DataFrame) -> DataFrame:
     """One row per ``(series_id, position)`` with a value, its 0-based rank
     ``idx`` among the series' points and the series' point count ``n``."""
-    once = raw.filter(F.col("value").isNotNull()).dropDuplicates(["series_id", "position"])
-    w = Window.partitionBy("series_id").orderBy("position")
-    return (once.withColumn("idx", F.row_number().over(w) - 1)
-            .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("series_id"))))
+    once = (raw.filter(F.col("value").isNotNull())
+            .select("series_id", "position", "value"))
+    ranked = keyed_row_index(once, ["series_id"], ["position"], index="idx", dedupe=True)
+    sizes = ranked.groupBy("series_id").agg(F.count(F.lit(1)).alias("n"))
+    return ranked.join(sizes, "series_id").select("series_id", "position", "value", "idx", "n")
 
 
 def smooth_once(points: DataFrame) -> DataFrame:
@@ -48,72 +50,73 @@ def smooth_once(points: DataFrame) -> DataFrame:
         "series_id", "position", "value")
 
 
-def _passes_fn(n_passes: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("position", kind="mergesort")
-        out = smoothing.passes(pdf["value"].to_numpy(), n_passes)
-        return pd.DataFrame({"series_id": pdf["series_id"].values,
-                             "position": pdf["position"].values, "value": out})
-    return run
-
-
-def smooth_passes(points: DataFrame, n_passes: int = PASSES) -> DataFrame:
+def smooth_passes(points: DataFrame, n_passes: int = PASSES,
+                  block: int = smoothing.BLOCK) -> DataFrame:
     """``n_passes`` passes over every series, each reading only the previous one."""
-    return (points.select("series_id", "position", "value").groupBy("series_id")
-            .applyInPandas(_passes_fn(n_passes), "series_id long, position long, value double"))
+    return smoothing.block_passes(points.select("series_id", "position", "idx", "value"),
+                                  ["series_id"], "idx", "value", n_passes, block).select(
+        "series_id", "position", "value")
 
 
-def _rounds(v: np.ndarray, per_round: int, tolerance: float, max_rounds: int):
-    """Run rounds until the spread drops below ``tolerance``; yield per round
-    ``(round, min, max, spread, converged, values)``."""
-    cur = v
+def smooth_rounds(points: DataFrame, per_round: int = PASSES, tolerance: float = TOLERANCE,
+                  max_rounds: int = MAX_ROUNDS, block: int = smoothing.BLOCK) \
+        -> tuple[DataFrame, DataFrame]:
+    """Rounds of ``per_round`` passes until each series' spread is below
+    ``tolerance`` (at most ``max_rounds``; at least one round runs).
+
+    Returns the per-round report (one row per series and round it ran) and
+    the final values (each point after its series stopped). Each round is a
+    distributed job over the series still running; its values are
+    checkpointed, so a lost executor recomputes at most one round.
+    """
+    active = points.select("series_id", "position", "idx", "value")
+    reports, finals = [], []
     for r in range(1, max_rounds + 1):
-        cur = smoothing.passes(cur, per_round)
-        lo, hi = float(cur.min()), float(cur.max())
-        done = (hi - lo) < tolerance
-        yield r, lo, hi, hi - lo, done, cur
-        if done:
+        cur = smoothing.block_passes(active, ["series_id"], "idx", "value", per_round,
+                                     block).checkpoint(eager=True)
+        stats = (cur.groupBy("series_id")
+                 .agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+                 .withColumn("spread", F.col("max_value") - F.col("min_value"))
+                 .withColumn("converged", F.col("spread") < tolerance)
+                 .withColumn("_stop", F.col("converged") | F.lit(r == max_rounds))
+                 .checkpoint(eager=True))
+        reports.append(stats.select(
+            "series_id", F.lit(r).cast("int").alias("round"),
+            F.lit(r * per_round).cast("long").alias("passes"),
+            "min_value", "max_value", "spread", "converged"))
+        stopped = stats.filter("_stop").select("series_id", "converged")
+        finals.append(cur.join(stopped, "series_id").select(
+            "series_id", "position", "value", F.lit(r).cast("int").alias("rounds"),
+            "converged"))
+        going = stats.filter(~F.col("_stop")).select("series_id")
+        if going.isEmpty():
             break
+        active = cur.join(going, "series_id", "left_semi")
+    return _union(reports), _union(finals)
 
 
-def _until_flat_fn(per_round: int, tolerance: float, max_rounds: int, final: bool):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("position", kind="mergesort")
-        sid = int(pdf["series_id"].iloc[0])
-        rounds = list(_rounds(pdf["value"].to_numpy(dtype="float64"), per_round, tolerance,
-                              max_rounds))
-        if final:
-            r, _, _, _, done, values = rounds[-1]
-            return pd.DataFrame({"series_id": pdf["series_id"].values,
-                                 "position": pdf["position"].values, "value": values,
-                                 "rounds": np.int32(r), "converged": done})
-        return pd.DataFrame({
-            "series_id": [sid] * len(rounds),
-            "round": [np.int32(r[0]) for r in rounds],
-            "passes": [r[0] * per_round for r in rounds],
-            "min_value": [r[1] for r in rounds], "max_value": [r[2] for r in rounds],
-            "spread": [r[3] for r in rounds], "converged": [r[4] for r in rounds]})
-    return run
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def smooth_until_flat(points: DataFrame, per_round: int = PASSES,
-                      tolerance: float = TOLERANCE, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                      tolerance: float = TOLERANCE, max_rounds: int = MAX_ROUNDS,
+                      block: int = smoothing.BLOCK) -> DataFrame:
     """Per series and round run: min, max, spread and whether it converged.
 
     A series stops after the first round whose spread is below ``tolerance``,
     and after ``max_rounds`` at the latest, so at least one round runs.
     """
-    return (points.select("series_id", "position", "value").groupBy("series_id")
-            .applyInPandas(_until_flat_fn(per_round, tolerance, max_rounds, False),
-                           ROUND_SCHEMA))
+    return smooth_rounds(points, per_round, tolerance, max_rounds, block)[0]
 
 
 def final_values(points: DataFrame, per_round: int = PASSES, tolerance: float = TOLERANCE,
-                 max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                 max_rounds: int = MAX_ROUNDS, block: int = smoothing.BLOCK) -> DataFrame:
     """Every point's value after its series stopped, with rounds and convergence."""
-    return (points.select("series_id", "position", "value").groupBy("series_id")
-            .applyInPandas(_until_flat_fn(per_round, tolerance, max_rounds, True),
-                           FINAL_SCHEMA))
+    return smooth_rounds(points, per_round, tolerance, max_rounds, block)[1]
 
 
 def spread(raw: DataFrame) -> DataFrame:
@@ -178,13 +181,12 @@ def series_smoothing_job(spark: SparkSession, raw: DataFrame, run_dir: str,
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """The whole smoothing job: clean, write the per-round report and the
     final values as tables, and return the final values."""
-    points = clean(raw).select("series_id", "position", "value")
+    points = clean(raw).select("series_id", "position", "idx", "value")
     points.write.mode("overwrite").parquet(f"{run_dir}/clean")
     points = spark.read.parquet(f"{run_dir}/clean")
-    smooth_until_flat(points, per_round, tolerance, max_rounds).write.mode("overwrite").parquet(
-        f"{run_dir}/rounds")
-    final_values(points, per_round, tolerance, max_rounds).write.mode("overwrite").parquet(
-        f"{run_dir}/final")
+    report, final = smooth_rounds(points, per_round, tolerance, max_rounds)
+    report.write.mode("overwrite").parquet(f"{run_dir}/rounds")
+    final.write.mode("overwrite").parquet(f"{run_dir}/final")
     return spark.read.parquet(f"{run_dir}/final")
 
 

@@ -39,11 +39,40 @@ def test_profile_worked_example():
     assert np.allclose(one, [37.5, 25, 16.666667, 25, 37.5])
     two = smoothing.passes(v, 2)
     assert np.allclose(two, [31.25, 26.388889, 22.222222, 26.388889, 31.25])
-    rounds = list(se._rounds(v, 1, 10.0, 10))
-    assert [r[0] for r in rounds] == [1, 2] and rounds[-1][4]
     assert smoothing.weighted_mean(v) == pytest.approx(350 / 13)
 
 
+def test_profile_rounds_until_flat(spark):
+    # Spread 50 -> 20.8 after one pass, 9.03 after two: flat below 10 in round 2.
+    pts = spark.createDataFrame([(1, p, p, float(x)) for p, x in
+                                 enumerate([50.0, 25.0, 0.0, 25.0, 50.0])],
+                                "series_id long, position long, idx long, value double")
+    report, final = se.smooth_rounds(pts, per_round=1, tolerance=10.0, max_rounds=10)
+    got = report.orderBy("round").collect()
+    assert [r["round"] for r in got] == [1, 2]
+    assert [r.converged for r in got] == [False, True]
+    assert got[1].spread == pytest.approx(31.25 - 22.222222, rel=1e-6)
+    vals = [r.value for r in final.orderBy("position").collect()]
+    assert np.allclose(vals, smoothing.passes(np.array([50.0, 25.0, 0.0, 25.0, 50.0]), 2))
+
+
+@pytest.mark.parametrize("n,block", [(1, 1), (3, 4), (7, 7), (20, 32)])
+def test_block_passes_equal_whole_series(spark, n, block):
+    rng = np.random.default_rng(n)
+    # One long series next to short ones (1 and 2 points) and a mid-sized one.
+    lengths = {1: 500, 2: 1, 3: 2, 4: 37}
+    rows, whole = [], {}
+    for sid, length in lengths.items():
+        v = rng.normal(size=length)
+        whole[sid] = smoothing.passes(v, n)
+        rows += [(sid, 10 * i, i, float(x)) for i, x in enumerate(v)]
+    pts = spark.createDataFrame(rows, "series_id long, position long, idx long, value double")
+    got = smoothing.block_passes(pts, ["series_id"], "idx", "value", n, block).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert r.value == whole[r.series_id][r.idx]
+
+
 def test_long_smoothing_keeps_weighted_sum_and_narrows(spark, sf):
     points = se._points(spark, sf)
     limits = {r.series_id: r.limit_value for r in se.limit_value(points).collect()}
