@@ -177,13 +177,19 @@ def tree_depth(latest: DataFrame) -> DataFrame:
 
 
 def _admission_fold(capacity: int, timeout_s: int, sweep_s: int):
+    """Fold one piece of a network's heartbeats in ``(ts, rx_id)`` order,
+    starting from the given registry; emit a label per heartbeat and the
+    registry left at the end."""
     sweep, timeout = sweep_s * _US, timeout_s * _US
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_t", "rx_id"], kind="mergesort")
-        registry: dict[str, int] = {}      # client -> eviction sweep (micros)
+    def fold(rows: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["_t", "rx_id"], kind="mergesort")
+        network, seg = rows["network"].iloc[0], rows[segmented.SEG].iloc[0]
+        # client -> eviction sweep (micros)
+        registry: dict[str, int] = dict(zip(start["client"].tolist(),
+                                            start["evict_at"].tolist()))
         status = []
-        for client, t in zip(pdf["client"].tolist(), pdf["_t"].tolist()):
+        for client, t in zip(rows["client"].tolist(), rows["_t"].tolist()):
             if registry:
                 for c in [c for c, e in registry.items() if e < t]:
                     del registry[c]
@@ -195,25 +201,79 @@ def _admission_fold(capacity: int, timeout_s: int, sweep_s: int):
                 status.append("rejected")
                 continue
             registry[client] = ((t + timeout) // sweep + 1) * sweep
-        return pd.DataFrame({"rx_id": pdf["rx_id"].values, "network": pdf["network"].values,
-                             "client": pdf["client"].values, "ts": pdf["ts"].values,
-                             "status": status})
+        labels = pd.DataFrame({"_kind": "label", "network": rows["network"].values,
+                               segmented.SEG: rows[segmented.SEG].values,
+                               "rx_id": rows["rx_id"].values, "client": rows["client"].values,
+                               "ts": rows["ts"].values, "status": status, "evict_at": None})
+        end = pd.DataFrame({"_kind": "end", "network": network, segmented.SEG: seg,
+                            "rx_id": None, "client": list(registry), "ts": None,
+                            "status": None, "evict_at": list(registry.values())})
+        return pd.concat([labels, end], ignore_index=True) if registry else labels
     return fold
 
 
+_FOLD_SCHEMA = (f"_kind string, network long, {segmented.SEG} int, rx_id long, client string, "
+                "ts timestamp, status string, evict_at long")
+_PIECE = ["network", segmented.SEG]
+
+
 def admit_clients(hb: DataFrame, capacity: int = CAPACITY, timeout_s: int = TIMEOUT_S,
-                  sweep_s: int = SWEEP_S) -> DataFrame:
+                  sweep_s: int = SWEEP_S, num_segments: int | None = None) -> DataFrame:
     """Label every heartbeat ``admitted``, ``refreshed`` or ``rejected`` under a
     registry of at most ``capacity`` clients per network.
 
     A registered client leaves at its eviction sweep; the fold keeps, per
     registered client, that sweep's time, so it never steps through sweeps
-    one by one. Each network's heartbeats are folded in ``(ts, rx_id)`` order
-    by one task; networks run in parallel.
+    one by one.
+
+    A network's heartbeats are cut into time-range pieces folded in parallel
+    (a network with a large share of the heartbeats spans many pieces).
+    A piece needs the registry left by the piece before it, so the pieces are
+    folded in rounds: the first from an empty registry, and each later round
+    refolds only the pieces whose start registry changed, starting from the
+    end registry of their predecessor. Once no start registry changes, each
+    equals the true one (by induction from each network's first piece), so
+    the labels are exact. Registries hold at most ``capacity`` clients and
+    turn over within a few timeouts, so few rounds are needed; rows are
+    checkpointed once and each round's labels are written once.
     """
     x = hb.select("rx_id", "network", "client", "ts", F.unix_micros("ts").alias("_t"))
-    return x.groupBy("network").applyInPandas(
-        _admission_fold(capacity, timeout_s, sweep_s), ADMISSION_SCHEMA)
+    seg = segmented.segment(x, ["network"], ["_t", "rx_id"], num_segments).drop(segmented.GK)
+    # Fresh column ids, so joining pieces back to their rows is no self-join.
+    pieces = (seg.select(*[F.col(c).alias(c) for c in _PIECE]).distinct()
+              .withColumn("_prev", F.lag(segmented.SEG).over(
+                  Window.partitionBy("network").orderBy(segmented.SEG)))
+              .checkpoint(eager=True))
+    spark = hb.sparkSession
+    start = spark.createDataFrame([], "network long, _seg int, client string, evict_at long")
+    todo = pieces.select(*_PIECE)
+    rounds, folded, ends = [], [], None
+    fold = _admission_fold(capacity, timeout_s, sweep_s)
+    for r in range(pieces.count() + 1):
+        out = (seg.join(todo, _PIECE, "left_semi").groupBy(*_PIECE)
+               .cogroup(start.join(todo, _PIECE, "left_semi").groupBy(*_PIECE))
+               .applyInPandas(fold, _FOLD_SCHEMA)
+               .withColumn("_round", F.lit(r)).checkpoint(eager=True))
+        rounds.append(out.filter(F.col("_kind") == "label"))
+        folded.append(todo.withColumn("_round", F.lit(r)))
+        new_ends = out.filter(F.col("_kind") == "end").select(*_PIECE, "client", "evict_at")
+        ends = new_ends if ends is None else new_ends.unionByName(
+            ends.join(todo, _PIECE, "left_anti"))
+        ends = ends.checkpoint(eager=True)
+        nxt = (ends.withColumnRenamed(segmented.SEG, "_prev")
+               .join(pieces, ["network", "_prev"])
+               .select(*_PIECE, "client", "evict_at").checkpoint(eager=True))
+        changed = (nxt.exceptAll(start).unionByName(start.exceptAll(nxt))
+                   .select(*_PIECE).distinct())
+        if changed.isEmpty():
+            break
+        todo, start = changed.checkpoint(eager=True), nxt
+    labels, last = rounds[0], folded[0]
+    for more, also in zip(rounds[1:], folded[1:]):
+        labels, last = labels.unionByName(more), last.unionByName(also)
+    latest = last.groupBy(*_PIECE).agg(F.max("_round").alias("_round"))
+    return (labels.join(latest, [*_PIECE, "_round"], "left_semi")
+            .select("rx_id", "network", "client", "ts", "status"))
 
 
 def capped_listing(hb: DataFrame, capacity: int = CAPACITY, timeout_s: int = TIMEOUT_S,

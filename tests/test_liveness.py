@@ -91,6 +91,16 @@ def test_admission_and_capped_listing_match_simulation(spark, scale):
     assert uncapped == simulate(rows, 10 ** 9, until)[1]
 
 
+@pytest.mark.parametrize("segments", [3, 40])
+def test_admission_in_many_pieces_matches_simulation(spark, sf, segments):
+    hb = lv._hb(spark, sf)
+    rows = _rows(hb)
+    labels, _ = simulate(rows, 5, max(r["t"] for r in rows))
+    got = {r.rx_id: r.status
+           for r in lv.admit_clients(hb, num_segments=segments).collect()}
+    assert got == labels
+
+
 def test_capacity_worked_example(spark):
     t0 = dt.datetime(2024, 1, 1)
     events = [(10, "A", "R"), (20, "B", "A"), (30, "C", "A"), (60, "B", "R"),
