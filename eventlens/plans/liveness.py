@@ -201,14 +201,14 @@ def _admission_fold(capacity: int, timeout_s: int, sweep_s: int):
                 status.append("rejected")
                 continue
             registry[client] = ((t + timeout) // sweep + 1) * sweep
-        labels = pd.DataFrame({"_kind": "label", "network": rows["network"].values,
-                               segmented.SEG: rows[segmented.SEG].values,
-                               "rx_id": rows["rx_id"].values, "client": rows["client"].values,
-                               "ts": rows["ts"].values, "status": status, "evict_at": None})
-        end = pd.DataFrame({"_kind": "end", "network": network, segmented.SEG: seg,
-                            "rx_id": None, "client": list(registry), "ts": None,
-                            "status": None, "evict_at": list(registry.values())})
-        return pd.concat([labels, end], ignore_index=True) if registry else labels
+        n, k = len(rows), len(registry)
+        return pd.DataFrame({
+            "_kind": ["label"] * n + ["end"] * k, "network": network, segmented.SEG: seg,
+            "rx_id": pd.array(rows["rx_id"].tolist() + [None] * k, dtype="Int64"),
+            "client": rows["client"].tolist() + list(registry),
+            "ts": pd.Series(list(rows["ts"]) + [pd.NaT] * k, dtype=rows["ts"].dtype),
+            "status": status + [None] * k,
+            "evict_at": pd.array([None] * n + list(registry.values()), dtype="Int64")})
     return fold
 
 
