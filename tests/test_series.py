@@ -102,3 +102,20 @@ def test_until_flat_rounds_and_job(spark, sf, scratch):
                                              F.min("value").alias("lo")).collect():
         assert r.r == last.loc[r.series_id, "round"]
         assert r.lo == pytest.approx(last.loc[r.series_id, "min_value"])
+
+
+def test_long_series_rounds_equal_one_task_rounds(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for sid, length in {1: 300, 2: 1, 3: 2, 4: 37, 5: 120}.items():
+        rows += [(sid, 5 * i, i, float(x)) for i, x in enumerate(rng.normal(size=length) * 10)]
+    pts = spark.createDataFrame(rows, "series_id long, position long, idx long, value double")
+    args = dict(per_round=7, tolerance=1.5, max_rounds=4)
+    # block=16 sends the series longer than 16 points through the round loop.
+    split = se.smooth_rounds(pts, block=16, **args)
+    whole = se.smooth_rounds(pts, block=1 << 16, **args)
+    for got, want in zip(split, whole):
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    rounds = {r.series_id: r.rounds for r in split[1].select("series_id", "rounds")
+              .distinct().collect()}
+    assert len(rounds) == 5 and max(rounds.values()) > 1
