@@ -11,7 +11,8 @@ partitioned by ``keys``.
 
 Finding the halos needs only small tables: the last ``before`` and first
 ``after`` rows of every (key, segment) piece, numbered along the key. The
-segment ids are checkpointed, so they cannot change if a task reruns.
+segment ids and the edge rows are checkpointed, so they cannot change if a
+task reruns.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def with_halo(seg: DataFrame, order_by: list[str], before: int = 0,
     for count, last in ((before, True), (after, False)):
         if not count:
             continue
-        edge = _edge(seg, order_by, count, last).persist()
+        edge = _edge(seg, order_by, count, last).checkpoint(eager=True)
         if last:
             anchor = edge.groupBy(GK, SEG).agg(F.min("_pos").alias("_p"))
             span = F.sequence(F.col("_p") - count, F.col("_p") - 1)
