@@ -17,7 +17,8 @@ such an operator into an exactly-once stream with ``foreachBatch``:
   carry and the seen maximum are written as state version ``batch_id``. A
   batch replayed after a crash reads the previous version again and rewrites
   the same files, so nothing is lost or doubled, and a restarted query
-  resumes from the last version.
+  resumes from the last version. Versions older than the previous batch's
+  are deleted as the run goes (only those the same run wrote).
 
 ``flush`` ends a bounded replay: it releases everything still pending with
 the bound at the largest event time seen, writing the result beside the
@@ -123,6 +124,8 @@ def run(spark: SparkSession, stream: DataFrame, run_dir: str, job: OrderedJob,
     """Process everything available on ``stream`` (availableNow), exactly once."""
     p = _paths(run_dir)
 
+    written: list[int] = []
+
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         _, pending, carry, prev_max = _previous(spark, run_dir, job, batch_id)
@@ -137,11 +140,30 @@ def run(spark: SparkSession, stream: DataFrame, run_dir: str, job: OrderedJob,
             f"{p['meta']}/v={batch_id}")
         rows.unpersist()
         batch.unpersist()
+        written.append(batch_id)
+        _prune(spark, run_dir, written, batch_id - 1)
 
     runner.foreach_batch_exactly_once(stream.select(*job.row_schema.fieldNames()), batch_fn,
                                       p["checkpoint"], timeout_s=timeout_s)
 
 
+def _prune(spark: SparkSession, run_dir: str, written: list[int], keep_from: int) -> None:
+    """Delete the state versions below ``keep_from`` that this run wrote.
+
+    When batch B runs, every earlier batch is committed, so a replay of B
+    reads version B - 1 and nothing older is read again. The version's meta
+    row goes first, so a half-deleted version is never taken as the latest.
+    """
+    p = _paths(run_dir)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for v in [v for v in written if v < keep_from]:
+        for part in ("meta", "pending", "carry"):
+            path = hadoop.Path(f"{p[part]}/v={v}")
+            path.getFileSystem(conf).delete(path, True)
+        written.remove(v)
+
+
 def flush(spark: SparkSession, run_dir: str, job: OrderedJob) -> None:
     """Release every pending row of a finished replay (see module notes)."""
     p = _paths(run_dir)

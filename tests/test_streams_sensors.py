@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from compare import assert_same_rows
 from eventlens.plans import sensors as se
 from eventlens.sources.tables import read_table_stream
@@ -21,6 +23,11 @@ def test_moving_average_stream_equals_batch_across_restart(spark, sf, duck, scra
     ordered.replay(spark, stream(), run, job)
     assert_same_rows(ordered.read_output(spark, run, job, "averages"),
                      duck.sql(se.MOVING_AVERAGE_SQL), rel=1e-6)
+    # Each of the two runs keeps only the last two state versions it wrote.
+    for part in ("meta", "pending", "carry"):
+        versions = sorted(int(d[2:]) for d in os.listdir(f"{run}/state/{part}")
+                          if d.startswith("v="))
+        assert versions == [1, 2, 4, 5], (part, versions)
 
 
 def test_coherence_stream_equals_batch(spark, sf, duck, scratch):
