@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.operators import sketches
+from eventlens.operators.sessions import sessionize
 from eventlens.operators.topk import count_by, top_k, top_k_per_group
 from eventlens.operators.windows import windowed_counts
 from eventlens.session import new_run_dir
@@ -30,6 +31,7 @@ TOP_K = 5
 WINDOW_SIZE = "10 seconds"
 WINDOW_SLIDE = "4 seconds"
 LATE_AFTER = "10 minutes"
+SESSION_GAP_S = 30 * 60
 
 
 # ---------------------------------------------------------------- operators
@@ -131,6 +133,24 @@ def approx_distinct_users(log: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("user_id", rsd).alias("users_estimate"))
 
 
+def user_sessions(log: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """Per user and visit session (no idle gap of ``gap_s`` or more): its
+    first and last access, accesses and distinct pages.
+
+    Rows without a user or access time cannot be placed and are left out;
+    repeated lines count as accesses, a null page as an access to no page.
+    Sessions are found over range segments of each user's accesses (see
+    ``operators.sessions``), so a very active user is split over many tasks;
+    the per-session counts are grouped aggregates with partial results.
+    """
+    rows = sessionize(log.select("user_id", "page", "access_time"), ["user_id"],
+                      "access_time", gap_s * 1_000_000)
+    return rows.groupBy("user_id", "session_start").agg(
+        F.max("access_time").alias("session_end"),
+        F.count(F.lit(1)).alias("accesses"),
+        F.countDistinct("page").alias("distinct_pages"))
+
+
 def duration_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile of time on page, per page.
 
@@ -240,6 +260,11 @@ def approx_distinct_users_per_page_query(spark: SparkSession, base_dir: str) ->
     return approx_distinct_users(_log(spark, base_dir))
 
 
+def page_session_counts_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visit sessions of every user: 30 idle minutes end a session."""
+    return user_sessions(_log(spark, base_dir))
+
+
 def page_duration_quantiles_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of time on page."""
     return duration_quantiles(_log(spark, base_dir))
@@ -481,6 +506,21 @@ LATE_PAGE_HITS_SQL = """
         FROM (SELECT DISTINCT hit_id, ts, page FROM page_hits))
     WHERE lateness_us > 600000000"""
 
+PAGE_SESSION_COUNTS_SQL = """
+    WITH a AS (
+        SELECT user_id, page, access_time,
+               access_time - lag(access_time) OVER (PARTITION BY user_id
+                                                    ORDER BY access_time) AS idle
+        FROM web_access WHERE user_id IS NOT NULL AND access_time IS NOT NULL),
+    s AS (
+        SELECT *, sum(CASE WHEN idle IS NULL OR idle >= INTERVAL 30 MINUTE
+                           THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY user_id ORDER BY access_time) AS session_no
+        FROM a)
+    SELECT user_id, min(access_time) AS session_start, max(access_time) AS session_end,
+           count(*) AS accesses, count(DISTINCT page) AS distinct_pages
+    FROM s GROUP BY user_id, session_no"""
+
 ACCESS_LOG_CSV_ROUND_TRIP_SQL = "SELECT * FROM web_access"
 
 ACCESS_LOG_INGEST_SQL = """

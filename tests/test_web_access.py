@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from eventlens.plans import web_access as wa
 from eventlens.sources.tables import PAGE_HITS, WEB_ACCESS
 
 BATCH = [
+    (wa.page_session_counts_query, wa.PAGE_SESSION_COUNTS_SQL),
     (wa.page_counts_query, wa.PAGE_COUNTS_SQL),
     (wa.top_pages_query, wa.TOP_PAGES_SQL),
     (wa.user_top_page_counts_query, wa.USER_TOP_PAGE_COUNTS_SQL),
@@ -30,7 +32,7 @@ def test_batch_matches_sql(spark, sf, duck, query, sql):
     assert_same_rows(query(spark, sf), duck.sql(sql))
 
 
-@pytest.mark.parametrize("query,sql", BATCH[:8], ids=[q.__name__ for q, _ in BATCH[:8]])
+@pytest.mark.parametrize("query,sql", BATCH[:9], ids=[q.__name__ for q, _ in BATCH[:9]])
 def test_batch_matches_sql_on_odd_rows(spark, odd, duck_odd, query, sql):
     assert_same_rows(query(spark, odd), duck_odd.sql(sql))
 
@@ -102,3 +104,46 @@ def test_ingest_law_usable_plus_quarantined(spark, odd):
     assert good.count() + bad.count() == log.count()
     reasons = {r.reason for r in bad.select("reason").distinct().collect()}
     assert reasons <= {"null user_id", "null page", "null access_time"}
+
+
+def test_sessions_worked_example(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    at = lambda minutes, seconds=0: t0 + dt.timedelta(minutes=minutes, seconds=seconds)
+    rows = [
+        (1, 10, at(0), 1.0, None), (1, 11, at(0), 1.0, None),      # tie at the start
+        (1, 10, at(29, 59), 1.0, None),                             # idle under 30 min
+        (1, 12, at(59, 59), 1.0, None),                             # idle exactly 30 min
+        (1, 12, at(59, 59), 1.0, None),                             # repeated line
+        (1, None, at(70), 1.0, None),                               # access to no page
+        (2, 10, at(5), 1.0, None),
+        (None, 10, at(6), 1.0, None), (3, 10, None, 1.0, None),     # cannot be placed
+    ]
+    got = sorted(tuple(r) for r in wa.user_sessions(
+        spark.createDataFrame(rows, WEB_ACCESS)).collect())
+    assert got == [(1, at(0), at(29, 59), 3, 2), (1, at(59, 59), at(70), 3, 1),
+                   (2, at(5), at(5), 1, 1)]
+
+
+def test_sessions_of_a_hot_user_over_many_segments(spark):
+    from eventlens.operators.sessions import sessionize
+    rnd = random.Random(5)
+    t0 = dt.datetime(2024, 1, 1)
+    # User 1 holds most rows; gaps straddle the 30-minute limit.
+    times, rows = {1: t0, 2: t0, 3: t0}, []
+    for i in range(3000):
+        u = 1 if rnd.random() < 0.8 else rnd.choice([2, 3])
+        times[u] += dt.timedelta(seconds=rnd.choice([0, 60, 600, 1799, 1800, 1801, 7200]))
+        rows.append((u, times[u]))
+    df = spark.createDataFrame(rows, "user_id long, access_time timestamp")
+    got = sessionize(df, ["user_id"], "access_time", 1800 * 10**6, num_segments=24)
+    want = {}
+    for u in (1, 2, 3):
+        ts = sorted(t for v, t in rows if v == u)
+        start = None
+        for i, t in enumerate(ts):
+            if i == 0 or (t - ts[i - 1]).total_seconds() >= 1800:
+                start = t
+            want.setdefault((u, t), set()).add(start)
+    for r in got.collect():
+        assert want[(r.user_id, r.access_time)] == {r.session_start}
+    assert got.count() == len(rows)
