@@ -488,6 +488,46 @@ def admission_job(capacity: int = CAPACITY, timeout_s: int = TIMEOUT_S,
                               delay_us)
 
 
+CAPPED_CARRY = T.StructType([
+    T.StructField("_part", T.StringType()), *CLIENT_CARRY.fields,
+    T.StructField("evict_at", T.LongType()),
+])
+
+
+def _tag(df: DataFrame, part: str) -> DataFrame:
+    """``df`` as rows of the combined carry, tagged ``part``."""
+    have = set(df.columns)
+    return df.select(*[F.lit(part).alias(f.name) if f.name == "_part"
+                       else (F.col(f.name) if f.name in have
+                             else F.lit(None).cast(f.dataType).alias(f.name))
+                       for f in CAPPED_CARRY.fields])
+
+
+def capped_liveness_job(capacity: int = CAPACITY, timeout_s: int = TIMEOUT_S,
+                        sweep_s: int = SWEEP_S, delay_us: int = DELAY_US) -> ordered.OrderedJob:
+    """Admission under the cap, then evictions and listings of the accepted
+    heartbeats, over one stream.
+
+    Each release is labelled first; only heartbeats not rejected reach the
+    liveness step, so listings hold registered clients only. The carry holds
+    the registry and the liveness carry side by side, tagged by ``_part``.
+    """
+    admit = admission_job(capacity, timeout_s, sweep_s, delay_us)
+    live = liveness_job(timeout_s, sweep_s, delay_us)
+
+    def step(released, carry, bound, final):
+        registry = carry.filter(F.col("_part") == "registry").select(*REGISTRY.fieldNames())
+        clients = carry.filter(F.col("_part") == "clients").select(*CLIENT_CARRY.fieldNames())
+        admitted, new_registry = admit.step(released, registry, bound, final)
+        kept = admitted["labels"].filter(F.col("status") != "rejected").select("rx_id")
+        accepted = released.join(kept, "rx_id", "left_semi")
+        sweeps, new_clients = live.step(accepted, clients, bound, final)
+        new_carry = _tag(new_registry, "registry").unionByName(_tag(new_clients, "clients"))
+        return {**admitted, **sweeps}, new_carry
+    return ordered.OrderedJob(HEARTBEATS, CAPPED_CARRY,
+                              {**admit.outputs, **live.outputs}, step, ["rx_id"], delay_us)
+
+
 def heartbeat_stream(spark: SparkSession, base_dir: str, max_files: int | None = None):
     """Usable heartbeats from the report stream (stateless filters only)."""
     reports = read_table_stream(spark, base_dir, "node_reports", max_files)
@@ -518,6 +558,20 @@ def stream_admission(spark: SparkSession, base_dir: str, run_dir: str,
     return ordered.read_output(spark, run_dir, job, "labels")
 
 
+def stream_capped_liveness(spark: SparkSession, base_dir: str, run_dir: str, output: str,
+                           max_files: int | None = None) -> DataFrame:
+    job = capped_liveness_job()
+    ordered.replay(spark, heartbeat_stream(spark, base_dir, max_files), run_dir, job)
+    return ordered.read_output(spark, run_dir, job, output)
+
+
+def stream_capped_liveness_monitor_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-sweep listings under the five-client cap over the heartbeat stream
+    (labels and evictions are written beside them)."""
+    return stream_capped_liveness(spark, base_dir, new_run_dir(spark, "stream-capped"),
+                                  "listings")
+
+
 def stream_latest_parent_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each client's current parent, upserted from the heartbeat stream."""
     return stream_latest_parent(spark, heartbeat_stream(spark, base_dir),

@@ -27,6 +27,19 @@ def test_admission_stream_equals_batch(spark, sf, scratch):
     assert_same_rows(got, lv.client_admission_query(spark, sf).toPandas().pipe(_Rel))
 
 
+def test_capped_stream_equals_batch_across_restart(spark, sf, scratch):
+    src, run = f"{scratch}/src", f"{scratch}/run"
+    job = lv.capped_liveness_job()
+    stage(sf, "node_reports", src, 5, 0, 2)
+    ordered.replay(spark, lv.heartbeat_stream(spark, src, 1), run, job)
+    stage(sf, "node_reports", src, 5, 2, 5)
+    ordered.replay(spark, lv.heartbeat_stream(spark, src, 1), run, job)
+    assert_same_rows(ordered.read_output(spark, run, job, "listings"),
+                     lv.capped_liveness_monitor_query(spark, sf).toPandas().pipe(_Rel))
+    assert_same_rows(ordered.read_output(spark, run, job, "labels"),
+                     lv.client_admission_query(spark, sf).toPandas().pipe(_Rel))
+
+
 def test_single_batch_on_odd_rows(spark, odd, duck_odd, scratch):
     assert_same_rows(lv.stream_liveness(spark, odd, f"{scratch}/a", "listings"),
                      duck_odd.sql(lv.LIVE_CLIENTS_SQL))
@@ -35,6 +48,8 @@ def test_single_batch_on_odd_rows(spark, odd, duck_odd, scratch):
                      duck_odd.sql(lv.LATEST_PARENT_SQL))
     assert_same_rows(lv.stream_admission(spark, odd, f"{scratch}/c"),
                      lv.client_admission_query(spark, odd).toPandas().pipe(_Rel))
+    assert_same_rows(lv.stream_capped_liveness(spark, odd, f"{scratch}/d", "listings"),
+                     lv.capped_liveness_monitor_query(spark, odd).toPandas().pipe(_Rel))
 
 
 class _Rel:
