@@ -14,9 +14,14 @@ Without a cap, every client is independent, so evictions and listings are
 window computations per client plus arithmetic on sweep times: a heartbeat at
 ``t`` whose client next reports at ``n`` is listed at the sweeps
 ``t <= T <= t + 180 s`` with ``T < n``, and evicted at
-``E = (floor((t + 180 s) / 60 s) + 1) * 60 s`` unless ``n <= E``. With a cap,
-admission depends on every earlier decision in the network, so it runs as an
-ordered fold per network (``groupBy(network).applyInPandas``).
+``E = (floor((t + 180 s) / 60 s) + 1) * 60 s`` unless ``n <= E``. Those
+windows run over range segments of each client's heartbeats, so a very busy
+client is split over many tasks.
+
+With a cap, admission depends on every earlier decision in the network. It
+is an ordered fold over time pieces of each network, folded in parallel and
+refolded in rounds until every piece starts from the registry its
+predecessor left (see ``admit_clients``).
 """
 
 from __future__ import annotations
