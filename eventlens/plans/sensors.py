@@ -16,7 +16,9 @@ payload) and the polled reference feed (``weather_obs``: JSON payload with
   are set and ``abs(avg - tempk) > threshold``.
 
 Everything is a built-in expression or window; the as-of lookup is a union
-scanned once per site in time order, not a join.
+scanned in time order, not a join. Moving averages and the as-of scan run
+over range segments of ``(site, time)`` (see ``operators.segmented``), so a
+site holding a large share of the messages is split over many tasks.
 """
 
 from __future__ import annotations
