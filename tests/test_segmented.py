@@ -76,3 +76,22 @@ def test_asof_latest_with_hot_key(spark):
     want = (pairs.groupBy("obs_id", "site", "ts").agg(F.max_by("m", F.struct("m.rts", "m.msg_id")).alias("m"))
             .select("obs_id", "site", "ts", "m.msg_id", "m.v"))
     assert_same_rows(got, want, rel=1e-9)
+
+
+def test_halo_reaches_across_segments_smaller_than_it(spark):
+    # About 3 rows per segment, so a 9-row halo spans several earlier pieces.
+    df = _readings(spark, n=900, seed=13)
+    order = ["ts", "msg_id"]
+    seg_w = segmented.segment_window(order).rowsBetween(-9, 4)
+    got = segmented.framed(df, ["site"], order,
+                           {"s": F.sum("temperature").over(seg_w),
+                            "c": F.count(F.lit(1)).over(seg_w),
+                            "p": F.lag("msg_id", 9).over(segmented.segment_window(order)),
+                            "q": F.lead("msg_id", 4).over(segmented.segment_window(order))},
+                           before=9, after=4, num_segments=300)
+    w = Window.partitionBy("site").orderBy(*order)
+    want = (df.withColumn("s", F.sum("temperature").over(w.rowsBetween(-9, 4)))
+            .withColumn("c", F.count(F.lit(1)).over(w.rowsBetween(-9, 4)))
+            .withColumn("p", F.lag("msg_id", 9).over(w))
+            .withColumn("q", F.lead("msg_id", 4).over(w)))
+    assert_same_rows(got, want, rel=1e-9)
