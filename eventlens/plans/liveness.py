@@ -406,9 +406,7 @@ def liveness_job(timeout_s: int = TIMEOUT_S, sweep_s: int = SWEEP_S,
         old = carry.withColumn("_old", F.lit(True))
         new = (released.withColumn("listed_to", F.lit(None).cast("long"))
                .withColumn("evicted", F.lit(False)).withColumn("_old", F.lit(False)))
-        w = Window.partitionBy("network", "client").orderBy("ts", "rx_id")
-        u = (old.unionByName(new).withColumn("_t", F.unix_micros("ts"))
-             .withColumn("_n", F.unix_micros(F.lead("ts").over(w)))).persist()
+        u = _with_next(old.unionByName(new)).persist()
         reach = F.floor((F.col("_t") + timeout) / sweep).cast("bigint") * sweep
         first = F.greatest(F.expr(f"ceil(_t / {sweep}D)").cast("bigint") * sweep,
                            F.coalesce(F.col("listed_to") + sweep, F.lit(-(1 << 62))))

@@ -418,9 +418,11 @@ def _averaged(released: DataFrame, carry: DataFrame, size: int) -> DataFrame:
     old = carry.filter(F.col("kind") == "r").withColumn("_old", F.lit(True))
     new = (released.filter(F.col("kind") == "r").withColumn("avg", F.lit(None).cast("double"))
            .withColumn("_old", F.lit(False)))
-    w = Window.partitionBy("site").orderBy("ts", "id").rowsBetween(1 - size, 0)
-    return old.unionByName(new).withColumn(
-        "avg", F.when(F.col("_old"), F.col("avg")).otherwise(F.avg("value").over(w)))
+    order = ["ts", "id"]
+    w = segmented.segment_window(order).rowsBetween(1 - size, 0)
+    avg = F.when(F.col("_old"), F.col("avg")).otherwise(F.avg("value").over(w))
+    return segmented.framed(old.unionByName(new), ["site"], order, {"avg": avg},
+                            before=size - 1)
 
 
 def _last_readings(averaged: DataFrame, size: int) -> DataFrame:
