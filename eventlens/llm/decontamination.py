@@ -120,6 +120,8 @@ def find_matches(hashes: np.ndarray, at: np.ndarray, tests: Suffixes) -> np.ndar
 
 def _longest(rows: np.ndarray, tests: Suffixes) -> np.ndarray:
     """Join windows of one item that go on word by word: rows (item, word, item word, words)."""
+    if not len(rows):
+        return np.zeros((0, 4), dtype=np.int64)
     word, suffix = rows[:, 0], rows[:, 1]
     item, place, size = tests.item[suffix], tests.item_word[suffix], tests.size[suffix]
     order = np.lexsort((word, word - place, item))

@@ -2,8 +2,9 @@
 
 1. Texts with equal n-gram sets form a class; only one text of a class goes on.
 2. All n-grams get one global order, rare ones first. Two sets as similar as asked must share
-   an n-gram among the first few of each, so only those are shuffled; sets that share one are
-   neighbours, and a chain of neighbours is a neighbourhood. Every link lies inside one.
+   several n-grams among the first ones of each, so only those are shuffled, and sets that
+   share too few with all others are done. Of the rest, sets that share one are neighbours, and
+   a chain of neighbours is a neighbourhood. Every link lies inside one.
 3. Each neighbourhood is cut vertically: the global order is divided into fragments, the
    n-grams that sets share are counted in each fragment on its own by a matrix product, and
    the counts are summed for each pair. Large neighbourhoods are cut into blocks by set size
@@ -91,8 +92,9 @@ def _describe(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
 
 
 def _signatures(docs: DataFrame, text: str, words: int, percent: int, rank: np.ndarray) -> DataFrame:
-    """``gram`` and ``set_a`` for the first n-grams of every set, as many as a similar set must
-    share one of. Equal sets appear once a task."""
+    """``gram`` and ``set_a`` for the first n-grams of every set: as many as a similar set can
+    lack, and an eighth of the set more, so that similar sets share an eighth of the smaller one
+    among them. Equal sets appear once a task."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -102,7 +104,7 @@ def _signatures(docs: DataFrame, text: str, words: int, percent: int, rank: np.n
             own = _set_keys(plain, plain_at)[0]
             size = np.diff(at)
             new = np.array([not (k in seen or seen.add(k)) for k in own.tolist()], dtype=bool)
-            take = np.where(new & (size > 0), size + (-percent * size // 100) + 1, 0)
+            take = np.where(new & (size > 0), size + (-percent * size // 100) + np.maximum(size // 8, 1), 0)
             index = np.arange(take.sum()) + np.repeat(at[:-1] - (np.cumsum(take) - take), take)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(grams[index].view(np.int64)), pa.array(np.repeat(own, take))],
@@ -111,6 +113,23 @@ def _signatures(docs: DataFrame, text: str, words: int, percent: int, rank: np.n
     return docs.select(text).mapInArrow(sign, "gram long, set_a long")
 
 
+def _neighbours(signatures: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets (``a``, ``b``) that chain all sets together which may be similar."""
+    all_sets = Window.partitionBy("gram")
+    shared = signatures
+    least = F.greatest(F.floor(F.ceil(F.col("n") * percent / 100) / 8), F.lit(1))
+    sizes = classes.select("set_a", "n")
+    for _ in range(2):  # sets that leave may take the last n-gram that others shared
+        shared = (shared.withColumns({"low": F.min("set_a").over(all_sets),
+                                      "high": F.max("set_a").over(all_sets)})
+                  .filter("low != high").select("gram", "set_a").distinct().checkpoint())
+        enough = (shared.groupBy("set_a").agg(F.count(F.lit(1)).alias("held"))
+                  .join(sizes, "set_a").filter(F.col("held") >= least))
+        shared = shared.join(enough.select("set_a"), "set_a", "left_semi")
+    return (shared.select(F.min("set_a").over(all_sets).alias("a"), F.col("set_a").alias("b"))
+            .filter("a != b").distinct())
+
+
 def link_sets(ids: np.ndarray, sizes: np.ndarray, grams: np.ndarray, percent: int) -> np.ndarray:
     """For each set the smallest id that it reaches by links. ``grams`` holds the sets one after
     the other. Shared n-grams are counted fragment by fragment and summed for each pair."""
@@ -180,10 +199,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     sets = found.filter("slot is null").select(F.col(key).alias("doc"), "n", "set_a", "set_b")
     classes = sets.filter("n > 0").groupBy("set_a", "set_b", "n").agg(F.min("doc").alias("doc"))
-    sharing = Window.partitionBy("gram").orderBy("set_a").rowsBetween(Window.unboundedPreceding, 0)
-    near = (_signatures(docs, text, words, percent, rank)
-            .select(F.first("set_a").over(sharing).alias("a"), F.col("set_a").alias("b"))
-            .filter("a != b").distinct())
+    near = _neighbours(_signatures(docs, text, words, percent, rank), classes, percent)
     areas = connected_components(near).select(F.col("node").alias("set_a"),
                                               F.col("component").alias("area"))
     tasks = _blocks(classes.join(areas, "set_a").select("area", "doc", "n"), percent,
