@@ -28,7 +28,7 @@ from eventlens.llm.word_arrays import byte_class, mix, text_blocks, word_hashes
 _VALUES = byte_class(b"\t\n\v\f\r ")
 _SLOTS = 1 << 16
 _LOW = np.uint64((1 << 48) - 1)
-_FRAGMENT = 4096
+_FRAGMENT = 1024
 _BROADCAST_ROWS = 500_000
 
 
@@ -137,21 +137,30 @@ def link_sets(ids: np.ndarray, sizes: np.ndarray, grams: np.ndarray, percent: in
     row = np.repeat(np.arange(n), sizes)
     order = np.argsort(grams, kind="stable")
     grams, row = grams[order], row[order]
-    new = np.ones(len(grams), dtype=bool)
-    new[1:] = grams[1:] != grams[:-1]
-    place = np.cumsum(new) - 1
-    shared = np.bincount(place) > 1  # what one set alone has adds to no overlap
-    place, row = (np.cumsum(shared) - 1)[place[shared[place]]], row[shared[place]]
+    while True:  # what one set alone has adds to no overlap; a set with too much of it has no link
+        new = np.ones(len(grams), dtype=bool)
+        new[1:] = grams[1:] != grams[:-1]
+        held = np.bincount(np.cumsum(new) - 1) if len(grams) else np.zeros(0, np.int64)
+        shared = np.repeat(held > 1, held)
+        able = 100 * np.bincount(row[shared], minlength=n) >= percent * sizes
+        keep = shared & able[row]
+        if keep.all():
+            break
+        grams, row = grams[keep], row[keep]
+    # Frequent n-grams apart, the others by the first set that has them: then a fragment concerns
+    # few sets, and its product is small.
+    rank = np.empty(len(held), dtype=np.int64)
+    rank[np.lexsort((row[new], held > 50))] = np.arange(len(held))
+    place = np.repeat(rank, held)
+    order = np.argsort(place, kind="stable")
+    place, row = place[order], row[order]
     overlap = np.zeros((n, n), dtype=np.float32)
-    for begin in range(0, int(shared.sum()), _FRAGMENT):
+    for begin in range(0, len(held), _FRAGMENT):
         a, b = np.searchsorted(place, [begin, begin + _FRAGMENT])
         rows, inner = np.unique(row[a:b], return_inverse=True)
-        part = np.zeros((len(rows), min(_FRAGMENT, int(shared.sum()) - begin)), dtype=np.float32)
+        part = np.zeros((len(rows), min(_FRAGMENT, len(held) - begin)), dtype=np.float32)
         part[inner, place[a:b] - begin] = 1
-        if len(rows) == n:
-            overlap += part @ part.T
-        else:
-            overlap[np.ix_(rows, rows)] += part @ part.T
+        overlap[np.ix_(rows, rows)] += part @ part.T
     linked = (100 + percent) * overlap >= percent * (sizes[:, None] + sizes[None, :])
     smallest, open_ = ids.copy(), np.ones(n, dtype=bool)
     for first in np.argsort(ids):
