@@ -65,20 +65,23 @@ def address_text(b: str | Column) -> Column:
 
 def decimal_number(text: str | Column) -> Column:
     """Text trimmed of white space read as a decimal number; else null."""
-    t = F.trim(_col(text))
+    t = F.btrim(_col(text), F.lit(" \t\n\v\f\r"))
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
 def json_number(payload: str | Column, path: str, allow_numeric_string: bool = False) -> Column:
     """The JSON number at ``path`` (e.g. ``$.fields.temperature``) as a double.
 
-    Payloads that do not parse, a missing or null field, and non-numeric values
+    Payloads that are not one whole JSON object, a missing or null field, and non-numeric values
     give null. A JSON string holding a decimal number counts only when
     ``allow_numeric_string`` is set. Parsing goes through Spark's variant type,
     which keeps the JSON type of every value.
     """
-    v = F.try_parse_json(_col(payload))
-    field = F.try_variant_get(v, path, "variant")
+    # The parser stops after the first value; inside brackets, text after it is an error.
+    text = F.when(_col(payload).rlike(r"\}\s*$"), F.concat(F.lit("["), _col(payload), F.lit("]")))
+    v = F.try_parse_json(text)
+    alone = F.try_variant_get(v, "$[1]", "variant").isNull()
+    field = F.when(alone, F.try_variant_get(v, path.replace("$", "$[0]", 1), "variant"))
     kind = F.schema_of_variant(field)
     number = F.when(kind.isin(*_JSON_NUMBER_TYPES) | kind.startswith("DECIMAL"),
                     F.try_variant_get(field, "$", "double"))

@@ -157,9 +157,3 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out
-
-
-def fill_forward(col: str | Column, partition: list[str], order: list[str]) -> Column:
-    """The latest non-null value of ``col`` up to the current row."""
-    w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.last(col, ignorenulls=True).over(w)

@@ -86,8 +86,7 @@ def _with_next(hb: DataFrame) -> DataFrame:
 
 
 def _until_us(hb: DataFrame) -> int:
-    until = hb.agg(F.max("ts")).first()[0]
-    return 0 if until is None else int(pd.Timestamp(until).value // 1000)
+    return hb.agg(F.max(F.unix_micros("ts"))).first()[0] or 0
 
 
 def expired_clients(hb: DataFrame, timeout_s: int = TIMEOUT_S, sweep_s: int = SWEEP_S,
@@ -281,20 +280,6 @@ def admit_clients(hb: DataFrame, capacity: int = CAPACITY, timeout_s: int = TIME
             .select("rx_id", "network", "client", "ts", "status"))
 
 
-def capped_listing(hb: DataFrame, capacity: int = CAPACITY, timeout_s: int = TIMEOUT_S,
-                   sweep_s: int = SWEEP_S) -> DataFrame:
-    """Per-sweep listings of registered clients under the cap.
-
-    A rejected heartbeat leaves no trace, so the registry at any sweep is the
-    uncapped listing of the accepted heartbeats alone.
-    """
-    until = _until_us(hb)
-    labels = admit_clients(hb, capacity, timeout_s, sweep_s)
-    accepted = hb.join(labels.filter(F.col("status") != "rejected").select("rx_id"), "rx_id",
-                       "left_semi")
-    return live_clients(accepted, timeout_s, sweep_s, until)
-
-
 # ------------------------------------------------------------------ queries
 
 def _hb(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -184,6 +184,7 @@ def write_csv(log: DataFrame, path: str) -> None:
     (log.write.mode("overwrite").option("header", True)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .option("emptyValue", '""').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
@@ -344,11 +345,14 @@ def watermarked_page_counts(log: DataFrame, hits_stream: DataFrame, run_dir: str
     """Closed sliding windows per top page under a watermark, append mode.
 
     State is bounded by the watermark; hits behind it are dropped, and each
-    window is written once, after the watermark passes its end.
+    window is written once, after the watermark passes its end. Hits without a
+    page advance the watermark too: they get a page number that no log has, as
+    Spark would otherwise filter them out before it reads their time.
     """
     top = top_pages(log).cache()
     top.count()
-    counts = sliding_page_counts(hits_stream.withWatermark("ts", delay), top)
+    timed = hits_stream.withColumn("page", F.coalesce("page", F.lit(-1))).withWatermark("ts", delay)
+    counts = sliding_page_counts(timed, top)
     runner.append_to_table(counts, f"{run_dir}/windows", f"{run_dir}/checkpoint")
     top.unpersist()
 
@@ -382,7 +386,7 @@ def web_access_analysis(spark: SparkSession, log_csv_or_table: DataFrame,
     """The whole web access job: write the top pages and per-user visits, then
     count hits per top page in sliding windows as a stream, with each page's
     log count and the signed difference."""
-    log = log_csv_or_table.cache()
+    log = log_csv_or_table
     top = top_pages(log)
     top.write.mode("overwrite").parquet(f"{run_dir}/top_pages")
     top = spark.read.parquet(f"{run_dir}/top_pages")
@@ -391,7 +395,6 @@ def web_access_analysis(spark: SparkSession, log_csv_or_table: DataFrame,
     counts = baseline_difference(
         windowed_counts(hits, ["page"], "ts", WINDOW_SIZE, WINDOW_SLIDE), top)
     runner.upsert_changelog(counts, f"{run_dir}/windows", f"{run_dir}/checkpoint")
-    log.unpersist()
     return runner.read_latest(spark, f"{run_dir}/windows", ["page", "window_start"]).select(
         "page", "window_start", "window_end", "visits", "baseline", "comparison")
 

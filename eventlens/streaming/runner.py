@@ -70,14 +70,6 @@ def upsert_changelog(df: DataFrame, path: str, checkpoint: str,
                                output_mode="update", timeout_s=timeout_s)
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All rows written by ``write_batch`` with their ``batch_id``."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The current table of a changelog: per key, the row of the latest batch."""
     log = spark.read.parquet(path)
