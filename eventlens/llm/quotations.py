@@ -42,19 +42,19 @@ def _passages(lines: Column) -> Column:
 
 
 def _trees(links: DataFrame) -> DataFrame:
-    """``id``, its ``root`` and ``depth`` for every linked message; each round doubles the steps
-    taken towards the root."""
-    steps = links.select("id", F.col("parent").alias("root"), F.lit(1).alias("depth")).checkpoint()
-    while True:
+    """``id``, its ``root`` and ``depth`` for every linked message. Each round doubles the steps
+    taken towards the root; messages that have reached it take no part in later rounds."""
+    steps = links.select("id", F.col("parent").alias("root"), F.lit(1).alias("depth"),
+                         F.lit(False).alias("done")).checkpoint()
+    while not steps.filter("not done").isEmpty():
         up = steps.select(F.col("id").alias("root"), F.col("root").alias("next"),
-                          F.col("depth").alias("more"))
-        steps = (steps.join(up, "root", "left")
+                          F.col("depth").alias("more"), F.col("done").alias("last"))
+        moved = (steps.filter("not done").drop("done").join(up, "root", "left")
                  .select("id", F.coalesce("next", "root").alias("root"),
                          (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                         F.col("next").isNotNull().alias("moved")).checkpoint())
-        if steps.filter("moved").isEmpty():
-            return steps.drop("moved")
-        steps = steps.drop("moved")
+                         F.coalesce("last", F.lit(True)).alias("done")))
+        steps = steps.filter("done").unionByName(moved).checkpoint()
+    return steps.drop("done")
 
 
 def link_quotations(messages: DataFrame, scope: str, order: str, text: str = "text") -> DataFrame:
