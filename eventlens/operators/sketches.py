@@ -73,25 +73,17 @@ def summary(df: DataFrame, col: str, k: int = COUNTERS) -> DataFrame:
 def merge(partial: DataFrame, k: int = COUNTERS) -> DataFrame:
     """Merge summaries (rows of ``item, count, seen``) into one of ``k`` items.
 
-    The input holds at most ``k`` items per summary merged, so the ranking
-    window below runs over a table whose size is bounded by the number of
-    summaries times ``k``, not by the data.
+    The cut is the count of item ``k + 1`` by size. Every task finds its own largest items for it,
+    so no task ranks all summaries.
     """
     summed = partial.groupBy("item").agg(F.sum("count").alias("count"),
                                          F.sum("seen").alias("seen"))
-    everything = Window.partitionBy().rowsBetween(Window.unboundedPreceding,
-                                                  Window.unboundedFollowing)
-    ranked = summed.withColumn("_r", F.when(
-        F.col("item").isNotNull(),
-        F.row_number().over(Window.orderBy(F.col("item").isNull(), F.col("count").desc(),
-                                           F.col("item")))))
-    cut = F.coalesce(F.max(F.when(F.col("_r") == k + 1, F.col("count"))).over(everything),
-                     F.lit(0))
-    return (ranked.withColumn("count", F.when(F.col("item").isNotNull(), F.col("count") - cut)
-                              .otherwise(F.lit(0)))
-            .filter(F.col("item").isNull() | (F.col("count") > 0))
-            .select("item", F.col("count").cast("long").alias("count"),
-                    F.col("seen").cast("long").alias("seen")))
+    largest = (summed.filter(F.col("item").isNotNull()).select("count")
+               .orderBy(F.col("count").desc()).limit(k + 1))
+    n, least = largest.agg(F.count("count"), F.min("count")).first()
+    left = F.when(F.col("item").isNull(), 0).otherwise(F.col("count") - (least if n > k else 0))
+    return (summed.filter(F.col("item").isNull() | (left > 0))
+            .select("item", left.cast("long").alias("count"), "seen"))
 
 
 def report(merged: DataFrame, col: str, dtype, threshold: float, estimate: str,

@@ -241,6 +241,18 @@ def admit_clients(hb: DataFrame, capacity: int = CAPACITY, timeout_s: int = TIME
     turn over within a few timeouts, so few rounds are needed; rows are
     checkpointed once and each round's labels are written once.
     """
+    nobody = hb.sparkSession.createDataFrame([], "network long, client string, evict_at long")
+    return admit_from(nobody, hb, capacity, timeout_s, sweep_s, num_segments)[0]
+
+
+def admit_from(registry: DataFrame, hb: DataFrame, capacity: int = CAPACITY,
+               timeout_s: int = TIMEOUT_S, sweep_s: int = SWEEP_S,
+               num_segments: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """``admit_clients`` for networks that already have clients registered.
+
+    ``registry`` holds network, client and the time of the sweep that evicts it. Returns the
+    labels and the registry that the heartbeats leave.
+    """
     x = hb.select("rx_id", "network", "client", "ts", F.unix_micros("ts").alias("_t"))
     seg = segmented.segment(x, ["network"], ["_t", "rx_id"], num_segments).drop(segmented.GK)
     # Fresh column ids, so joining pieces back to their rows is no self-join.
@@ -248,8 +260,9 @@ def admit_clients(hb: DataFrame, capacity: int = CAPACITY, timeout_s: int = TIME
               .withColumn("_prev", F.lag(segmented.SEG).over(
                   Window.partitionBy("network").orderBy(segmented.SEG)))
               .checkpoint(eager=True))
-    spark = hb.sparkSession
-    start = spark.createDataFrame([], "network long, _seg int, client string, evict_at long")
+    opening = (registry.join(pieces.filter(F.col("_prev").isNull()), "network")
+               .select(*_PIECE, "client", "evict_at").checkpoint(eager=True))
+    start = opening
     todo = pieces.select(*_PIECE)
     rounds, folded, ends = [], [], None
     fold = _admission_fold(capacity, timeout_s, sweep_s)
@@ -266,7 +279,8 @@ def admit_clients(hb: DataFrame, capacity: int = CAPACITY, timeout_s: int = TIME
         ends = ends.checkpoint(eager=True)
         nxt = (ends.withColumnRenamed(segmented.SEG, "_prev")
                .join(pieces, ["network", "_prev"])
-               .select(*_PIECE, "client", "evict_at").checkpoint(eager=True))
+               .select(*_PIECE, "client", "evict_at").unionByName(opening)
+               .checkpoint(eager=True))
         changed = (nxt.exceptAll(start).unionByName(start.exceptAll(nxt))
                    .select(*_PIECE).distinct())
         if changed.isEmpty():
@@ -276,8 +290,12 @@ def admit_clients(hb: DataFrame, capacity: int = CAPACITY, timeout_s: int = TIME
     for more, also in zip(rounds[1:], folded[1:]):
         labels, last = labels.unionByName(more), last.unionByName(also)
     latest = last.groupBy(*_PIECE).agg(F.max("_round").alias("_round"))
-    return (labels.join(latest, [*_PIECE, "_round"], "left_semi")
-            .select("rx_id", "network", "client", "ts", "status"))
+    labels = (labels.join(latest, [*_PIECE, "_round"], "left_semi")
+              .select("rx_id", "network", "client", "ts", "status"))
+    final = pieces.groupBy("network").agg(F.max(segmented.SEG).alias(segmented.SEG))
+    left = ends.join(final, _PIECE, "left_semi").select("network", "client", "evict_at")
+    idle = registry.join(final, "network", "left_anti").select("network", "client", "evict_at")
+    return labels, left.unionByName(idle)
 
 
 # ------------------------------------------------------------------ queries
@@ -329,19 +347,6 @@ def client_admission_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return admit_clients(_hb(spark, base_dir))
 
 
-def capped_liveness_monitor_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The capped liveness job: labels written as a table, listings returned."""
-    run = new_run_dir(spark, "capped-liveness")
-    hb = _hb(spark, base_dir)
-    admit_clients(hb).write.mode("overwrite").parquet(f"{run}/labels")
-    labels = spark.read.parquet(f"{run}/labels")
-    accepted = hb.join(labels.filter(F.col("status") != "rejected").select("rx_id"), "rx_id",
-                       "left_semi")
-    live_clients(accepted, until_us=_until_us(hb)).write.mode("overwrite").parquet(
-        f"{run}/listings")
-    return spark.read.parquet(f"{run}/listings")
-
-
 # ------------------------------------------------------------------ streams
 
 HEARTBEATS = T.StructType([
@@ -386,12 +391,12 @@ def liveness_job(timeout_s: int = TIMEOUT_S, sweep_s: int = SWEEP_S,
     """
     sweep, timeout = sweep_s * _US, timeout_s * _US
 
-    def step(released, carry, bound, final):
+    def step(released, carry, bound, keep):
         horizon = bound // sweep * sweep
         old = carry.withColumn("_old", F.lit(True))
         new = (released.withColumn("listed_to", F.lit(None).cast("long"))
                .withColumn("evicted", F.lit(False)).withColumn("_old", F.lit(False)))
-        u = _with_next(old.unionByName(new)).persist()
+        u = keep(_with_next(old.unionByName(new)))
         reach = F.floor((F.col("_t") + timeout) / sweep).cast("bigint") * sweep
         first = F.greatest(F.expr(f"ceil(_t / {sweep}D)").cast("bigint") * sweep,
                            F.coalesce(F.col("listed_to") + sweep, F.lit(-(1 << 62))))
@@ -421,57 +426,13 @@ def liveness_job(timeout_s: int = TIMEOUT_S, sweep_s: int = SWEEP_S,
                               delay_us)
 
 
-def _admission_with_registry(capacity: int, timeout_s: int, sweep_s: int):
-    sweep, timeout = sweep_s * _US, timeout_s * _US
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        reg_rows = pdf[pdf["_kind"] == "reg"]
-        hb = pdf[pdf["_kind"] == "hb"].sort_values(["_t", "rx_id"], kind="mergesort")
-        registry = dict(zip(reg_rows["client"].tolist(), reg_rows["evict_at"].tolist()))
-        status = []
-        for client, t in zip(hb["client"].tolist(), hb["_t"].tolist()):
-            for c in [c for c, e in registry.items() if e < t]:
-                del registry[c]
-            if client in registry:
-                status.append("refreshed")
-            elif len(registry) < capacity:
-                status.append("admitted")
-            else:
-                status.append("rejected")
-                continue
-            registry[client] = ((t + timeout) // sweep + 1) * sweep
-        net = pdf["network"].iloc[0]
-        labels = pd.DataFrame({"_kind": "label", "rx_id": hb["rx_id"].values, "network": net,
-                               "client": hb["client"].values, "ts": hb["ts"].values,
-                               "status": status, "evict_at": None})
-        reg = pd.DataFrame({"_kind": "reg", "rx_id": None, "network": net,
-                            "client": list(registry), "ts": None, "status": None,
-                            "evict_at": list(registry.values())})
-        return pd.concat([labels, reg], ignore_index=True)
-    return fold
-
-
 def admission_job(capacity: int = CAPACITY, timeout_s: int = TIMEOUT_S,
                   sweep_s: int = SWEEP_S, delay_us: int = DELAY_US) -> ordered.OrderedJob:
     """Admission labels over a heartbeat stream; the carry is each network's
     registry (client and eviction sweep), pruned of clients already due."""
-    schema = ("_kind string, rx_id long, network long, client string, ts timestamp, "
-              "status string, evict_at long")
-
-    def step(released, carry, bound, final):
-        hb = released.select(F.lit("hb").alias("_kind"), "rx_id", "network", "client", "ts",
-                             F.unix_micros("ts").alias("_t"),
-                             F.lit(None).cast("long").alias("evict_at"))
-        reg = carry.select(F.lit("reg").alias("_kind"), F.lit(None).cast("long").alias("rx_id"),
-                           "network", "client", F.lit(None).cast("timestamp").alias("ts"),
-                           F.lit(None).cast("long").alias("_t"), "evict_at")
-        folded = (hb.unionByName(reg).groupBy("network")
-                  .applyInPandas(_admission_with_registry(capacity, timeout_s, sweep_s), schema)
-                  .persist())
-        labels = folded.filter(F.col("_kind") == "label").select(*LABELS.fieldNames())
-        registry = (folded.filter((F.col("_kind") == "reg") & (F.col("evict_at") > bound))
-                    .select(*REGISTRY.fieldNames()))
-        return {"labels": labels}, registry
+    def step(released, carry, bound, keep):
+        labels, registry = admit_from(carry, released, capacity, timeout_s, sweep_s)
+        return {"labels": labels}, registry.filter(F.col("evict_at") > bound)
     return ordered.OrderedJob(HEARTBEATS, REGISTRY, {"labels": LABELS}, step, ["rx_id"],
                               delay_us)
 
@@ -503,13 +464,13 @@ def capped_liveness_job(capacity: int = CAPACITY, timeout_s: int = TIMEOUT_S,
     admit = admission_job(capacity, timeout_s, sweep_s, delay_us)
     live = liveness_job(timeout_s, sweep_s, delay_us)
 
-    def step(released, carry, bound, final):
+    def step(released, carry, bound, keep):
         registry = carry.filter(F.col("_part") == "registry").select(*REGISTRY.fieldNames())
         clients = carry.filter(F.col("_part") == "clients").select(*CLIENT_CARRY.fieldNames())
-        admitted, new_registry = admit.step(released, registry, bound, final)
+        admitted, new_registry = admit.step(released, registry, bound, keep)
         kept = admitted["labels"].filter(F.col("status") != "rejected").select("rx_id")
         accepted = released.join(kept, "rx_id", "left_semi")
-        sweeps, new_clients = live.step(accepted, clients, bound, final)
+        sweeps, new_clients = live.step(accepted, clients, bound, keep)
         new_carry = _tag(new_registry, "registry").unionByName(_tag(new_clients, "clients"))
         return {**admitted, **sweeps}, new_carry
     return ordered.OrderedJob(HEARTBEATS, CAPPED_CARRY,
@@ -553,7 +514,7 @@ def stream_capped_liveness(spark: SparkSession, base_dir: str, run_dir: str, out
     return ordered.read_output(spark, run_dir, job, output)
 
 
-def stream_capped_liveness_monitor_query(spark: SparkSession, base_dir: str) -> DataFrame:
+def capped_liveness_monitor_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-sweep listings under the five-client cap over the heartbeat stream
     (labels and evictions are written beside them)."""
     return stream_capped_liveness(spark, base_dir, new_run_dir(spark, "stream-capped"),

@@ -13,6 +13,8 @@ the keyed form numbers each key's records by ``(partition, offset)``. Sums are
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,12 +22,14 @@ from pyspark.sql import types as T
 from eventlens.functions.codecs import int32_from_bytes, int32_to_bytes, utf8_bytes, utf8_text
 from eventlens.operators import sketches
 from eventlens.operators.count_windows import window_sums
-from eventlens.operators.ordered import global_row_index, keyed_row_index
+from eventlens.operators.ordered import asof_latest, global_row_index, keyed_row_index
 from eventlens.session import new_run_dir
+from eventlens.sources.files import is_written
 from eventlens.sources.tables import RECORD_LOG, read_table, read_table_stream
 from eventlens.streaming import ordered, runner
 
 WINDOW = 10
+REPLAY_SINCE = "2024-03-05 00:00:00+00:00"
 GLOBAL_KEY = "sum"
 
 
@@ -107,6 +111,42 @@ def pending_window_sums(raw: DataFrame, size: int = WINDOW) -> DataFrame:
                     F.col("total").alias("pending_total")))
 
 
+def offsets_since(raw: DataFrame, moment: str) -> DataFrame:
+    """Per partition, the lowest offset of a record stamped at or after ``moment``.
+
+    Partitions without such a record are left out: their replay starts at their end, as does
+    that of any partition that a table of starting offsets does not name.
+    """
+    return (raw.filter(F.col("ts") >= F.lit(moment).cast("timestamp"))
+            .groupBy("partition").agg(F.min("offset").alias("start")))
+
+
+def replay_from(raw: DataFrame, starts: DataFrame) -> DataFrame:
+    """Every record at or past its partition's starting offset, once, with all columns.
+
+    ``starts`` holds ``partition`` and ``start``, one row per partition of the log, and is
+    small enough for every task. An empty one starts at the newest end and returns nothing.
+    """
+    chosen = raw.join(F.broadcast(starts), "partition").filter(F.col("offset") >= F.col("start"))
+    return chosen.select(*raw.columns).dropDuplicates(["partition", "offset"])
+
+
+def committed_records(log: DataFrame) -> DataFrame:
+    """Data records that were written outside a transaction or in a committed one.
+
+    A transaction ends at the next marker of its producer in the same partition. Records of
+    aborted transactions are left out, and those of open ones until their marker arrives.
+    """
+    back = log.withColumn("_back", -F.col("offset"))
+    records = back.filter("kind = 0").dropDuplicates(["partition", "offset"])
+    ends = back.filter("kind != 0").select("partition", "producer_id", "_back", "offset",
+                                           F.col("kind").alias("ending"))
+    ended = asof_latest(records.filter("transactional"), {"marker": ends},
+                        ["partition", "producer_id"], "_back", "offset", "offset")
+    committed = ended.filter("marker.ending = 1").select(*log.columns)
+    return committed.unionByName(records.filter("not transactional").select(*log.columns))
+
+
 def publishable(sums: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split window sums into records to publish and totals that do not fit
     32 bits. Published records carry the key as UTF-8 bytes and the total as
@@ -158,6 +198,17 @@ def pending_window_sums_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return pending_window_sums(_raw(spark, base_dir))
 
 
+def record_log_replay_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The record log since the start of ``REPLAY_SINCE``, to reprocess it."""
+    raw = _raw(spark, base_dir)
+    return replay_from(raw, offsets_since(raw, REPLAY_SINCE))
+
+
+def read_committed_records_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of the transactional log without those of aborted and open transactions."""
+    return committed_records(read_table(spark, base_dir, "txn_log"))
+
+
 def approx_key_frequencies_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys holding at least 1% of all records, from a bounded summary."""
     once = distinct_records(_raw(spark, base_dir)).select(utf8_text("key").alias("key"))
@@ -217,6 +268,20 @@ PUBLISHED_WINDOW_SUMS_SQL = f"""
            unhex(lpad(hex(CAST(total AS BIGINT) & 4294967295), 8, '0')) AS value
     FROM ({KEYED_COUNT_SUM_SQL}) WHERE total BETWEEN -2147483648 AND 2147483647"""
 
+RECORD_LOG_REPLAY_SQL = f"""
+    SELECT DISTINCT r.* FROM record_log r JOIN (
+        SELECT "partition", min("offset") AS start FROM record_log
+        WHERE ts >= TIMESTAMPTZ '{REPLAY_SINCE}' GROUP BY 1) s
+    ON r."partition" = s."partition" AND r."offset" >= s.start"""
+
+READ_COMMITTED_RECORDS_SQL = """
+    WITH d AS (SELECT DISTINCT * FROM txn_log WHERE kind = 0),
+         m AS (SELECT DISTINCT "partition", producer_id, "offset" AS ended_at, kind AS ending
+               FROM txn_log WHERE kind <> 0)
+    SELECT d.* FROM d ASOF LEFT JOIN m ON d."partition" = m."partition"
+        AND d.producer_id = m.producer_id AND d."offset" <= m.ended_at
+    WHERE NOT d.transactional OR m.ending = 1"""
+
 RECORD_LOG_LANDING_SQL = "SELECT DISTINCT * FROM record_log"
 
 
@@ -227,9 +292,8 @@ RECORD_ROWS = T.StructType([
     T.StructField("ts", T.TimestampType()), T.StructField("key", T.StringType()),
     T.StructField("value", T.IntegerType()), T.StructField("reason", T.StringType()),
 ])
+# The rows of the open window, and one row without a value that holds the number of records seen.
 COUNT_CARRY = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("key", T.StringType()),
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
     T.StructField("row_index", T.LongType()), T.StructField("value", T.LongType()),
 ])
 SUMS = T.StructType([
@@ -240,13 +304,6 @@ QUARANTINE = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
     T.StructField("reason", T.StringType()),
 ])
-PUBLISHED = T.StructType([
-    T.StructField("key", T.BinaryType()), T.StructField("window_index", T.LongType()),
-    T.StructField("value", T.BinaryType()),
-])
-REJECTED = SUMS
-
-
 def record_rows(raw: DataFrame) -> DataFrame:
     """Raw records (batch or stream) as typed rows with a quarantine reason."""
     reason = (F.when(F.col("value").isNull(), F.lit("null value"))
@@ -255,26 +312,6 @@ def record_rows(raw: DataFrame) -> DataFrame:
                       int32_from_bytes("value").alias("value"), reason.alias("reason"))
 
 
-def _carry_rows(df: DataFrame, kind: str) -> DataFrame:
-    cols = {c: F.col(c) if c in df.columns else F.lit(None).cast(COUNT_CARRY[c].dataType)
-            for c in COUNT_CARRY.fieldNames() if c != "kind"}
-    return df.select(F.lit(kind).alias("kind"),
-                     *[cols[c].cast(COUNT_CARRY[c].dataType).alias(c) for c in cols])
-
-
-def _split_windows(u: DataFrame, keys: list[str], seen: DataFrame, size: int, gap: int):
-    """Complete window sums of ``u`` and its rows still in an open window."""
-    sums = window_sums(u, keys, "row_index", "value", size, gap)
-    done = sums.filter(F.col("complete"))
-    period = size + gap
-    gk = F.struct(*keys) if keys else F.lit(0)
-    start = seen.select(gk.alias("_gk"),
-                        (F.expr(f"`seen` div {period}") * period).alias("_open_from"))
-    open_rows = (u.withColumn("_gk", gk).join(start, "_gk")
-                 .filter(F.col("row_index") >= F.col("_open_from")).drop("_gk", "_open_from"))
-    return done, open_rows
-
-
 def global_count_job(size: int = WINDOW, gap: int = 0,
                      delay_us: int = 6 * 3600 * 1_000_000) -> ordered.OrderedJob:
     """Global count windows over a record stream.
@@ -284,150 +321,109 @@ def global_count_job(size: int = WINDOW, gap: int = 0,
     the rows of the open window, so windows spanning micro-batches are summed
     once, when they fill.
     """
-    def step(released, carry, bound, final):
-        base_row = carry.filter(F.col("kind") == "seen").select("row_index").first()
-        base = base_row[0] if base_row else 0
+    period = size + gap
+
+    def step(released, carry, bound, keep):
         valid = released.filter(F.col("reason").isNull())
-        numbered = global_row_index(valid.select("ts", "partition", "offset", "value"),
-                                    ["ts", "partition", "offset"])
-        numbered = numbered.select((F.col("row_index") + base).alias("row_index"),
-                                   F.col("value").cast("long").alias("value"))
-        u = carry.filter(F.col("kind") == "open").select("row_index", "value").unionByName(
-            numbered)
-        seen_n = base + valid.count()
-        seen = valid.sparkSession.createDataFrame([(seen_n,)], "seen long")
-        done, open_rows = _split_windows(u, [], seen, size, gap)
-        sums = done.select(F.lit(GLOBAL_KEY).alias("key"), "window_index", "total")
+        before = carry.filter(F.col("value").isNull()).agg(F.max("row_index")).first()[0] or 0
+        seen = before + valid.count()
+        order = ["ts", "partition", "offset"]
+        new = global_row_index(valid.select(*order, "value"), order).select(
+            (F.col("row_index") + before).alias("row_index"), F.col("value").cast("long"))
+        counted = carry.filter(F.col("value").isNotNull()).unionByName(new)
+        sums = (window_sums(counted, [], "row_index", "value", size, gap).filter("complete")
+                .select(F.lit(GLOBAL_KEY).alias("key"), "window_index", "total"))
         quarantine = released.filter(F.col("reason").isNotNull()).select(
             "partition", "offset", "reason")
-        new_carry = _carry_rows(open_rows, "open").unionByName(
-            _carry_rows(seen.select(F.col("seen").alias("row_index")), "seen"))
-        return {"sums": sums, "quarantine": quarantine}, new_carry
+        still_open = counted.filter(F.col("row_index") >= seen // period * period)
+        total = carry.sparkSession.createDataFrame([(seen, None)], COUNT_CARRY)
+        return {"sums": sums, "quarantine": quarantine}, still_open.unionByName(total)
     return ordered.OrderedJob(RECORD_ROWS, COUNT_CARRY,
                               {"sums": SUMS, "quarantine": QUARANTINE}, step,
                               ["partition", "offset"], delay_us)
 
 
-def keyed_count_job(size: int = WINDOW) -> ordered.OrderedJob:
-    """Per-key count windows over a record stream, published as records.
+def land_records(records_stream: DataFrame, run_dir: str) -> None:
+    """Land each ``(partition, offset)`` once, however late a copy comes; invalid values are
+    kept as bytes."""
+    runner.foreach_batch_exactly_once(
+        records_stream,
+        lambda batch, i: runner.land_once(batch, f"{run_dir}/records", i, ["partition", "offset"]),
+        f"{run_dir}/checkpoint")
 
-    Within a partition, offsets arrive in order, so records are released as
-    they arrive and numbered per key by ``(partition, offset)``. The carry
-    holds, per partition, the highest offset already counted (a redelivered
-    record at or below it is dropped) and, per key, the records seen, the rows
-    of its open window and its lead partition: the lowest partition it was
-    seen in. A key's records in higher partitions sort after all of its
-    lead-partition records, which keep arriving, so they are held and
-    numbered when the replay ends.
-    """
-    def step(released, carry, bound, final):
-        high = carry.filter(F.col("kind") == "part").select(
-            "partition", F.col("offset").alias("_high"))
-        fresh = (released.join(high, "partition", "left")
-                 .filter(F.col("_high").isNull() | (F.col("offset") > F.col("_high")))
-                 .drop("_high").persist())
-        valid = fresh.filter(F.col("reason").isNull()).select(
-            F.struct("key").alias("_gk"), "key", "partition", "offset",
-            F.col("value").cast("long").alias("value"))
-        lead = (carry.filter(F.col("kind") == "lead").select(
-            F.struct("key").alias("_gk"), "key", "partition")
-            .unionByName(valid.select("_gk", "key", "partition"))
-            .groupBy("_gk").agg(F.first("key").alias("key"), F.min("partition").alias("_lead")))
-        held = carry.filter(F.col("kind") == "hold").select(
-            F.struct("key").alias("_gk"), "key", "partition", "offset", "value")
-        pool = valid.unionByName(held).join(lead.select("_gk", "_lead"), "_gk")
-        now = pool if final else pool.filter(F.col("partition") <= F.col("_lead"))
-        hold = pool.limit(0) if final else pool.filter(F.col("partition") > F.col("_lead"))
-        local = keyed_row_index(now.select("key", "partition", "offset", "value"), ["key"],
-                                ["partition", "offset"])
-        before = carry.filter(F.col("kind") == "seen").select(
-            F.struct("key").alias("_gk"), F.col("row_index").alias("_base"))
-        numbered = (local.withColumn("_gk", F.struct("key")).join(before, "_gk", "left")
-                    .select("key", (F.col("row_index") + F.coalesce("_base", F.lit(0)))
-                            .alias("row_index"), "value"))
-        u = carry.filter(F.col("kind") == "open").select("key", "row_index", "value") \
-            .unionByName(numbered).persist()
-        seen = (carry.filter(F.col("kind") == "seen").select("key", "row_index")
-                .unionByName(u.select("key", (F.col("row_index") + 1).alias("row_index")))
-                .groupBy(F.struct("key").alias("_gk")).agg(F.max("row_index").alias("seen"))
-                .select(F.col("_gk.key").alias("key"), "seen"))
-        done, open_rows = _split_windows(u, ["key"], seen, size, 0)
-        sums = done.select("key", "window_index", "total")
-        published, rejected = publishable(sums)
-        quarantine = fresh.filter(F.col("reason").isNotNull()).select(
-            "partition", "offset", "reason")
-        parts = (carry.filter(F.col("kind") == "part").select("partition", "offset")
-                 .unionByName(fresh.select("partition", "offset"))
-                 .groupBy("partition").agg(F.max("offset").alias("offset")))
-        new_carry = (_carry_rows(open_rows, "open")
-                     .unionByName(_carry_rows(seen.withColumnRenamed("seen", "row_index"),
-                                              "seen"))
-                     .unionByName(_carry_rows(parts, "part"))
-                     .unionByName(_carry_rows(lead.select("key", F.col("_lead")
-                                                          .alias("partition")), "lead"))
-                     .unionByName(_carry_rows(hold.drop("_gk", "_lead"), "hold")))
-        return ({"sums": sums, "published": published, "rejected": rejected,
-                 "quarantine": quarantine}, new_carry)
-    return ordered.OrderedJob(RECORD_ROWS, COUNT_CARRY,
-                              {"sums": SUMS, "published": PUBLISHED, "rejected": REJECTED,
-                               "quarantine": QUARANTINE}, step,
-                              ["partition", "offset"], None)
 
+def landed_records(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The table that ``land_records`` fills."""
+    return runner.landed(spark, f"{run_dir}/records", RECORD_LOG).select(*RECORD_LOG.fieldNames())
 
-def _record_stream(spark: SparkSession, base_dir: str, max_files: int | None = None):
-    return record_rows(read_table_stream(spark, base_dir, "record_log", max_files))
 
+def record_log_landing_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the record log, read as a stream, holding each record once."""
+    run = new_run_dir(spark, "record-log-landing")
+    land_records(read_table_stream(spark, base_dir, "record_log"), run)
+    return landed_records(spark, run)
 
-def stream_count_windows(spark: SparkSession, base_dir: str, run_dir: str, keyed: bool,
-                         output: str = "sums", max_files: int | None = None) -> DataFrame:
-    """Replay the record log as a stream through a count-window job."""
-    job = keyed_count_job() if keyed else global_count_job()
-    ordered.replay(spark, _record_stream(spark, base_dir, max_files), run_dir, job)
-    return ordered.read_output(spark, run_dir, job, output)
 
+def stream_global_windows(spark: SparkSession, base_dir: str, run_dir: str,
+                          max_files: int | None = None) -> DataFrame:
+    """Replay the record log as a stream through the global count windows."""
+    job = global_count_job()
+    stream = record_rows(read_table_stream(spark, base_dir, "record_log", max_files))
+    ordered.replay(spark, stream, run_dir, job)
+    return ordered.read_output(spark, run_dir, job, "sums")
 
-def land_records(records_stream: DataFrame, run_dir: str, horizon: str = "1 hour") -> None:
-    """Land each record once: redelivered ``(partition, offset)`` pairs are
-    dropped within an arrival-time horizon, invalid values kept as bytes."""
-    once = (records_stream.withColumn("_arrived", F.current_timestamp())
-            .withWatermark("_arrived", horizon)
-            .dropDuplicatesWithinWatermark(["partition", "offset"]).drop("_arrived"))
-    runner.append_to_table(once, f"{run_dir}/records", f"{run_dir}/checkpoint")
 
+def stream_keyed_windows(spark: SparkSession, base_dir: str, run_dir: str, output: str = "sums",
+                         max_files: int | None = None) -> DataFrame:
+    """Per-key count windows over the record log, read as a stream.
 
-def record_log_landing_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land the record log, read as a stream, holding each record once."""
-    run = new_run_dir(spark, "record-log-landing")
-    land_records(read_table_stream(spark, base_dir, "record_log"), run)
-    return spark.read.schema(RECORD_LOG).parquet(f"{run}/records")
+    A key can occur in several partitions, and a record of a lower one moves the windows of all
+    higher ones. So no window is settled before the available log is read: the stream lands the
+    records, and the windows are then counted from the landed table and written as one edition
+    per last micro-batch. A run without new records finds its edition and publishes nothing.
+    The outputs are ``sums``, ``pending`` (open windows), ``published``, ``rejected`` (totals
+    beyond 32 bits) and ``quarantine`` (records without a usable value).
+    """
+    land_records(read_table_stream(spark, base_dir, "record_log", max_files), run_dir)
+    records = runner.landed(spark, f"{run_dir}/records", RECORD_LOG)
+    last = records.agg(F.max(runner.BATCH_COL)).first()[0]
+    edition = f"{run_dir}/editions/{-1 if last is None else last}"
+
+    def write(name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        if not is_written(spark, f"{edition}/{name}"):
+            make().write.mode("overwrite").parquet(f"{edition}/{name}")
+        return spark.read.parquet(f"{edition}/{name}")
+    windows = write("windows", lambda: keyed_windows(records))
+    sums = write("sums", lambda: windows.filter("complete").select("key", "window_index", "total"))
+    results = {"sums": sums}
+    results["pending"] = write("pending", lambda: windows.filter("not complete"))
+    for name, part in zip(("published", "rejected"), publishable(sums)):
+        results[name] = write(name, lambda part=part: part)
+    results["quarantine"] = write("quarantine", lambda: record_rows(records).filter(
+        F.col("reason").isNotNull()).select("partition", "offset", "reason"))
+    return results[output]
 
 
 def stream_global_count_sum_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Global count-window sums computed over the record stream."""
-    return stream_count_windows(spark, base_dir, new_run_dir(spark, "stream-global-count"),
-                                keyed=False)
+    return stream_global_windows(spark, base_dir, new_run_dir(spark, "stream-global-count"))
 
 
 def global_count_window_job_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """The global count-window job: sums published once under key ``sum``."""
-    return stream_count_windows(spark, base_dir, new_run_dir(spark, "global-count-job"),
-                                keyed=False)
+    return stream_global_windows(spark, base_dir, new_run_dir(spark, "global-count-job"))
 
 
 def stream_keyed_count_sum_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-key count-window sums computed over the record stream."""
-    return stream_count_windows(spark, base_dir, new_run_dir(spark, "stream-keyed-count"),
-                                keyed=True)
+    return stream_keyed_windows(spark, base_dir, new_run_dir(spark, "stream-keyed-count"))
 
 
 def keyed_count_window_job_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """The keyed count-window job: each key's sums published once."""
-    return stream_count_windows(spark, base_dir, new_run_dir(spark, "keyed-count-job"),
-                                keyed=True)
+    return stream_keyed_windows(spark, base_dir, new_run_dir(spark, "keyed-count-job"))
 
 
 def published_window_sums_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-key sums published as 4-byte records; out-of-range totals rejected."""
-    return stream_count_windows(spark, base_dir, new_run_dir(spark, "published-sums"),
-                                keyed=True, output="published").select(
-        "key", "window_index", "value")
+    return stream_keyed_windows(spark, base_dir, new_run_dir(spark, "published-sums"), "published")

@@ -366,7 +366,7 @@ STREAM_LATEST_THRESHOLD_SQL = LATEST_THRESHOLD_SQL
 
 # ------------------------------------------------------------------ streams
 # Readings, thresholds and observations flow as one stream of tagged rows
-# (kind r, t or o) keyed by site, through the ordered-release engine.
+# (kind r, t or o) keyed by site, through an ordered job.
 
 TAGGED = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("id", T.LongType()),
@@ -435,8 +435,8 @@ def moving_average_job(size: int = QUEUE, delay_us: int = 6 * 3600 * 1_000_000)
         -> ordered.OrderedJob:
     """Per-site moving average over a stream; the carry is each site's last
     ``size - 1`` readings with their averages."""
-    def step(released, carry, bound, final):
-        avg = _averaged(released, carry, size)
+    def step(released, carry, bound, keep):
+        avg = keep(_averaged(released, carry, size))
         out = avg.filter(~F.col("_old")).select(
             F.col("id").alias("msg_id"), "site", "ts", F.col("value").alias("temperature"),
             F.col("avg").alias("avg_temperature"))
@@ -452,8 +452,8 @@ def coherence_job(size: int = QUEUE, delay_us: int = 6 * 3600 * 1_000_000) \
     The carry per site is its last ``size - 1`` readings (with averages) and
     its latest threshold row, whose value may be null.
     """
-    def step(released, carry, bound, final):
-        avg = _averaged(released, carry, size)
+    def step(released, carry, bound, keep):
+        avg = keep(_averaged(released, carry, size))
         thr = carry.filter(F.col("kind") == "t").select(*TAGGED.fieldNames()).unionByName(
             released.filter(F.col("kind") == "t"))
         obs = released.filter(F.col("kind") == "o").select(
@@ -464,13 +464,13 @@ def coherence_job(size: int = QUEUE, delay_us: int = 6 * 3600 * 1_000_000) \
                        F.col("avg").alias("avg_temperature")),
             thr.select("site", "ts", F.col("id").alias("msg_id"),
                        F.col("value").alias("threshold")))
-        alarms = coherence_alarms(ctx)
+        alarms = keep(coherence_alarms(ctx))
         latest_thr = (latest_by_key(thr, ["site"], ["ts", "id"], ["kind", "value"])
                       .withColumn("avg", F.lit(None).cast("double")).select(*CARRY.fieldNames()))
         carry_out = _last_readings(avg, size).unionByName(latest_thr)
         return {"alarms": alarms, "published": alarm_messages(alarms)}, carry_out
     return ordered.OrderedJob(TAGGED, CARRY, {"alarms": ALARMS, "published": PUBLISHED},
-                              step, ["kind", "id"], delay_us)
+                              step, ["kind", "id"], delay_us, ("kind != 'o'", "kind = 'o'"))
 
 
 def _sensor_streams(spark: SparkSession, base_dir: str, with_obs: bool,

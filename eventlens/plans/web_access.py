@@ -24,8 +24,9 @@ from eventlens.operators.sessions import sessionize
 from eventlens.operators.topk import count_by, top_k, top_k_per_group
 from eventlens.operators.windows import windowed_counts
 from eventlens.session import new_run_dir
-from eventlens.sources.tables import WEB_ACCESS, read_table, read_table_stream
-from eventlens.streaming import ordered, runner
+from eventlens.sources.files import is_written
+from eventlens.sources.tables import PAGE_HITS, WEB_ACCESS, read_table, read_table_stream
+from eventlens.streaming import runner
 
 TOP_K = 5
 WINDOW_SIZE = "10 seconds"
@@ -289,39 +290,34 @@ def access_log_ingest_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ streams
 
-def arrival_deduped_hits(hits_stream: DataFrame, horizon: str = "1 hour") -> DataFrame:
-    """Drop replayed hits on a stream without ever dropping a hit as late.
+WINDOW_COUNTS = "page int, window_start timestamp, window_end timestamp, visits long"
 
-    The dedupe state is bounded by arrival time, not event time: a hit_id is
-    remembered for ``horizon`` of processing time after it first arrives
-    (copies are redelivered shortly after the original). Event time plays no
-    part, so arbitrarily late hits still count.
-    """
-    return (hits_stream.withColumn("_arrived", F.current_timestamp())
-            .withWatermark("_arrived", horizon)
-            .dropDuplicatesWithinWatermark(["hit_id"])
-            .drop("_arrived"))
+def fixed_top_pages(spark: SparkSession, log: DataFrame, run_dir: str) -> DataFrame:
+    """The top pages of a run: found once, and read again when the run resumes."""
+    path = f"{run_dir}/top_pages"
+    if not is_written(spark, path):
+        top_pages(log).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def stream_sliding_page_counts(spark: SparkSession, log: DataFrame, hits_stream: DataFrame,
-                               run_dir: str, dedupe_horizon: str = "1 hour",
-                               with_baseline: bool = False) -> DataFrame:
-    """Sliding window counts per top page over a hit stream, in update mode.
-
-    The top pages are computed once from the log and fixed for the run. No
-    hit is dropped as late, so window state is kept for the whole run; it
-    grows with the time span covered (pages x windows), not with the number
-    of hits. Returns the current table read from the changelog sink.
+                               run_dir: str, with_baseline: bool = False) -> DataFrame:
+    """Sliding window counts per top page over a hit stream.
+
+    Every micro-batch lands its new hits and writes their window counts; the table is the sum
+    of those. So a hit counts however late it is, a copy never does, and no state grows.
     """
-    top = top_pages(log).cache()
-    top.count()
-    hits = arrival_deduped_hits(restrict_to_pages(hits_stream, top), dedupe_horizon)
-    counts = windowed_counts(hits, ["page"], "ts", WINDOW_SIZE, WINDOW_SLIDE)
-    if with_baseline:
-        counts = baseline_difference(counts, top)
-    runner.upsert_changelog(counts, f"{run_dir}/counts", f"{run_dir}/checkpoint")
-    top.unpersist()
-    return runner.read_latest(spark, f"{run_dir}/counts", ["page", "window_start"])
+    top = fixed_top_pages(spark, log, run_dir)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        new = runner.land_once(restrict_to_pages(batch, top), f"{run_dir}/hits", batch_id,
+                               ["hit_id"])
+        runner.write_batch(windowed_counts(new, ["page"], "ts", WINDOW_SIZE, WINDOW_SLIDE),
+                           f"{run_dir}/counts", batch_id)
+    runner.foreach_batch_exactly_once(hits_stream, count, f"{run_dir}/checkpoint")
+    counts = (spark.read.schema(WINDOW_COUNTS).parquet(f"{run_dir}/counts")
+              .groupBy("page", "window_start", "window_end").agg(F.sum("visits").alias("visits")))
+    return baseline_difference(counts, top) if with_baseline else counts
 
 
 def stream_sliding_page_counts_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -365,37 +361,34 @@ def watermarked_page_counts_query(spark: SparkSession, base_dir: str) -> DataFra
     return spark.read.parquet(f"{run}/windows")
 
 
-def land_hits(hits_stream: DataFrame, run_dir: str, horizon: str = "1 hour") -> None:
-    """Land each hit once, in a parquet table with exactly-once commits.
+def land_hits(hits_stream: DataFrame, run_dir: str) -> None:
+    """Land each hit once by ``hit_id``, however late it or a copy of it comes."""
+    runner.foreach_batch_exactly_once(
+        hits_stream, lambda batch, i: runner.land_once(batch, f"{run_dir}/hits", i, ["hit_id"]),
+        f"{run_dir}/checkpoint")
 
-    Replayed copies are dropped by ``hit_id`` within an arrival-time horizon,
-    so dedupe state stays bounded and no hit is ever dropped as late."""
-    once = arrival_deduped_hits(hits_stream, horizon)
-    runner.append_to_table(once, f"{run_dir}/hits", f"{run_dir}/checkpoint")
+
+def landed_hits(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The table that ``land_hits`` fills."""
+    return runner.landed(spark, f"{run_dir}/hits", PAGE_HITS).select(*PAGE_HITS.fieldNames())
 
 
 def page_hit_ingest_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the hit stream, drop replayed hits and land each hit once."""
     run = new_run_dir(spark, "page-hit-ingest")
     land_hits(read_table_stream(spark, base_dir, "page_hits"), run)
-    return spark.read.parquet(f"{run}/hits")
+    return landed_hits(spark, run)
 
 
-def web_access_analysis(spark: SparkSession, log_csv_or_table: DataFrame,
-                        hits_stream: DataFrame, run_dir: str) -> DataFrame:
+def web_access_analysis(spark: SparkSession, log: DataFrame, hits_stream: DataFrame,
+                        run_dir: str) -> DataFrame:
     """The whole web access job: write the top pages and per-user visits, then
     count hits per top page in sliding windows as a stream, with each page's
     log count and the signed difference."""
-    log = log_csv_or_table
-    top = top_pages(log)
-    top.write.mode("overwrite").parquet(f"{run_dir}/top_pages")
-    top = spark.read.parquet(f"{run_dir}/top_pages")
-    user_top_page_counts(log, top).write.mode("overwrite").parquet(f"{run_dir}/user_visits")
-    hits = arrival_deduped_hits(restrict_to_pages(hits_stream, top))
-    counts = baseline_difference(
-        windowed_counts(hits, ["page"], "ts", WINDOW_SIZE, WINDOW_SLIDE), top)
-    runner.upsert_changelog(counts, f"{run_dir}/windows", f"{run_dir}/checkpoint")
-    return runner.read_latest(spark, f"{run_dir}/windows", ["page", "window_start"]).select(
+    if not is_written(spark, f"{run_dir}/user_visits"):
+        user_top_page_counts(log, fixed_top_pages(spark, log, run_dir)).write.mode(
+            "overwrite").parquet(f"{run_dir}/user_visits")
+    return stream_sliding_page_counts(spark, log, hits_stream, run_dir, with_baseline=True).select(
         "page", "window_start", "window_end", "visits", "baseline", "comparison")
 
 
@@ -406,36 +399,23 @@ def web_access_analysis_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return web_access_analysis(spark, log, read_table_stream(spark, base_dir, "page_hits"), run)
 
 
-HOT_ROWS = T.StructType([T.StructField("hit_id", T.LongType()),
-                         T.StructField("ts", T.TimestampType()),
-                         T.StructField("page", T.IntegerType())])
-SUMMARY = T.StructType([T.StructField("item", T.StringType()),
-                        T.StructField("count", T.LongType()),
-                        T.StructField("seen", T.LongType())])
-HOT_PAGES = T.StructType([T.StructField("page", T.IntegerType()),
-                          T.StructField("hits_estimate", T.LongType())])
-
-
-def hot_pages_job(threshold: float = 0.01, k: int = sketches.COUNTERS) -> ordered.OrderedJob:
-    """Pages with at least ``threshold`` of all hits, from a stream, in bounded
-    memory: the carry is one merged Misra-Gries summary of at most ``k``
-    counters, and every micro-batch folds its own summary into it. Each batch
-    writes the current report; the flush writes the final one."""
-    def step(released, carry, bound, final):
-        batch = sketches.summary(released.filter(F.col("page").isNotNull()), "page", k)
-        merged = sketches.merge(carry.unionByName(batch), k).persist()
-        report = sketches.report(merged, "page", T.IntegerType(), threshold, "hits_estimate", k)
-        return {("hot" if final else "current"): report}, merged
-    return ordered.OrderedJob(HOT_ROWS, SUMMARY, {"hot": HOT_PAGES, "current": HOT_PAGES},
-                              step, ["hit_id"], None)
-
-
-def approx_hot_pages_stream(spark: SparkSession, hits_stream: DataFrame,
-                            run_dir: str) -> DataFrame:
-    """Replay a hit stream through ``hot_pages_job`` and return the final report."""
-    job = hot_pages_job()
-    ordered.replay(spark, arrival_deduped_hits(hits_stream), run_dir, job)
-    return ordered.read_output(spark, run_dir, job, "hot")
+SUMMARY = "item string, count long, seen long"
+
+
+def approx_hot_pages_stream(spark: SparkSession, hits_stream: DataFrame, run_dir: str,
+                            threshold: float = 0.01, k: int = sketches.COUNTERS) -> DataFrame:
+    """Pages with at least ``threshold`` of all hits, from a stream.
+
+    Every micro-batch writes a Misra-Gries summary of its new hits, of at most ``k`` counters;
+    the report merges the summaries.
+    """
+    def summarise(batch: DataFrame, batch_id: int) -> None:
+        new = runner.land_once(batch.filter(F.col("page").isNotNull()), f"{run_dir}/hits",
+                               batch_id, ["hit_id"])
+        runner.write_batch(sketches.summary(new, "page", k), f"{run_dir}/summaries", batch_id)
+    runner.foreach_batch_exactly_once(hits_stream, summarise, f"{run_dir}/checkpoint")
+    merged = sketches.merge(spark.read.schema(SUMMARY).parquet(f"{run_dir}/summaries"), k)
+    return sketches.report(merged, "page", T.IntegerType(), threshold, "hits_estimate", k)
 
 
 def approx_hot_pages_stream_query(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from eventlens.sources.files import is_file
+
 PAGE_HITS = T.StructType([
     T.StructField("hit_id", T.LongType()),
     T.StructField("ts", T.TimestampType()),
@@ -68,6 +70,13 @@ TEMP_SERIES = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+TXN_LOG = T.StructType([
+    *[f for f in RECORD_LOG.fields if f.name != "timestamp_type"],
+    T.StructField("producer_id", T.LongType()),
+    T.StructField("transactional", T.BooleanType()),
+    T.StructField("kind", T.IntegerType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "page_hits": PAGE_HITS,
     "web_access": WEB_ACCESS,
@@ -76,6 +85,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "weather_obs": WEATHER_OBS,
     "node_reports": NODE_REPORTS,
     "temp_series": TEMP_SERIES,
+    "txn_log": TXN_LOG,
 }
 
 
@@ -101,12 +111,7 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_single_file(path):
+    if is_file(spark, path):
         return (reader.option("pathGlobFilter", os.path.basename(path))
                 .parquet(os.path.dirname(path)))
     return reader.parquet(path)
-
-
-def _is_single_file(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.isfile(local)

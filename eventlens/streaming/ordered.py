@@ -1,31 +1,23 @@
-"""Order-dependent streams: event-time release with versioned state tables.
-
-Moving averages, count windows and liveness sweeps depend on the order of a
-key's rows, but a stream delivers them late and in pieces. This engine turns
-such an operator into an exactly-once stream with ``foreachBatch``:
-
-* every micro-batch is joined to the rows still pending from earlier batches;
-* the release bound is the largest event time seen so far minus ``delay``;
-  rows at or before it are final in order (a row arriving later than that is
-  too late and is dropped, as a watermark would), rows after it stay pending;
-  with ``delay`` None every row is released at once, for operators whose
-  order is arrival order (the step then drops redelivered rows itself);
-* the operator's ``step`` gets the released rows and the carry it left last
-  time (a few rows per key: the last readings, the open window, the last
-  heartbeat), emits output for the released rows and returns the new carry;
-* outputs are written under ``batch_id`` with overwrite, and pending rows,
-  carry and the seen maximum are written as state version ``batch_id``. A
-  batch replayed after a crash reads the previous version again and rewrites
-  the same files, so nothing is lost or doubled, and a restarted query
-  resumes from the last version. Versions older than the previous batch's
-  are deleted as the run goes (only those the same run wrote).
-
-``flush`` ends a bounded replay: it releases everything still pending with
-the bound at the largest event time seen, writing the result beside the
-committed batches without committing a state version, so a later resume
-with more input is still exact and simply supersedes the flush.
-
-All steps are DataFrame code; state lives in the shared folder as parquet.
+"""Order-dependent streams: results that follow event time, whatever arrives when.
+
+Moving averages, count windows and liveness sweeps depend on the order of their rows, but a
+stream delivers them late and in pieces. ``run`` turns such an operator into a stream:
+
+* Every micro-batch is appended to a table of landed rows, kept by day of event time. No
+  row is ever dropped for being late.
+* The bound is the newest event time less ``delay_us``, taken per input and then the smallest,
+  so that a fast input waits for a slow one. It only decides when a result first appears.
+* The operator's ``step`` gets the rows between the last bound and the new one, and the carry
+  that it left at the last bound (a few rows per key). Its output and new carry form a revision.
+* If a batch brings rows at or before the last bound, the step starts again from the newest
+  revision that ends before them. The later revisions no longer count.
+
+A revision is written under its ``batch_id`` and can be written again after a crash. It is
+committed with the list of revisions that still count, which ``read_output`` follows. Copies
+share their event time, so the step's rows hold all copies of a row, and one is kept.
+
+``flush`` ends a replay: it also works out the rows past the bound. Its result counts until the
+next micro-batch is committed.
 """
 
 from __future__ import annotations
@@ -37,9 +29,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.sources.files import written_numbers
 from eventlens.streaming import runner
 
-Step = Callable[[DataFrame, DataFrame, int, bool], tuple[dict[str, DataFrame], DataFrame]]
+Keep = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame, DataFrame, int, Keep], tuple[dict[str, DataFrame], DataFrame]]
+
+START = -(1 << 62)
+_DAY_US = 86_400_000_000
+_PROGRESS = "revisions array<struct<id:long,bound:long>>, newest array<long>"
 
 
 @dataclass
@@ -47,155 +45,130 @@ class OrderedJob:
     """An order-dependent operator run over a stream.
 
     ``row_schema``: the input rows (must hold ``ts`` and ``id_cols``).
-    ``carry_schema``: the operator's carried rows between batches.
+    ``carry_schema``: the operator's carried rows between revisions.
     ``outputs``: output name -> schema.
-    ``step(released, carry, bound_us, final)``: see module notes; ``final`` is
-    set on the flush that ends a replay.
+    ``step(rows, carry, bound_us, keep)``: returns the outputs and the new carry. ``keep`` holds a
+    frame that the step uses more than once in memory until the revision is written.
+    ``inputs``: one SQL condition per input stream that the rows come from.
     """
     row_schema: T.StructType
     carry_schema: T.StructType
     outputs: dict[str, T.StructType]
     step: Step
     id_cols: list[str]
-    delay_us: int | None = 6 * 3600 * 1_000_000
-
-
-def _paths(run_dir: str) -> dict[str, str]:
-    return {"pending": f"{run_dir}/state/pending", "carry": f"{run_dir}/state/carry",
-            "meta": f"{run_dir}/state/meta", "out": f"{run_dir}/out",
-            "flush": f"{run_dir}/flush", "checkpoint": f"{run_dir}/checkpoint"}
+    delay_us: int = 6 * 3600 * 1_000_000
+    inputs: tuple[str, ...] = ("true",)
 
 
-_META = T.StructType([T.StructField("max_ts_us", T.LongType())])
-_FOREVER = (1 << 62)
-
+@dataclass
+class _Progress:
+    """The revisions that count, oldest first, and the newest event time of every input."""
+    revisions: list[tuple[int, int]]
+    newest: list[int | None]
+
+    @property
+    def bound(self) -> int:
+        return self.revisions[-1][1] if self.revisions else START
+
+
+def _progress(spark: SparkSession, run_dir: str, job: OrderedJob, batch_id: int) -> _Progress:
+    """What was committed with ``batch_id``; before the first batch, nothing."""
+    if batch_id < 0:
+        return _Progress([], [None] * len(job.inputs))
+    row = spark.read.schema(_PROGRESS).parquet(f"{run_dir}/progress/v={batch_id}").first()
+    return _Progress([(r.id, r.bound) for r in row.revisions], list(row.newest))
+
+
+def _last_batch(spark: SparkSession, run_dir: str) -> int:
+    return max(written_numbers(spark, f"{run_dir}/progress", "v="), default=-1)
+
+
+def _revise(spark: SparkSession, run_dir: str, job: OrderedJob, base: list[tuple[int, int]],
+            bound: int, write: Callable[[str, DataFrame], None]) -> None:
+    """Run the step from the last revision of ``base`` up to ``bound``."""
+    carry, since = spark.createDataFrame([], job.carry_schema), START
+    if base:
+        carry = spark.read.schema(job.carry_schema).parquet(f"{run_dir}/carry/v={base[-1][0]}")
+        since = base[-1][1]
+    at = F.unix_micros("ts")
+    rows = (runner.landed(spark, f"{run_dir}/rows", job.row_schema)
+            .filter(F.col(runner.PART_COL).between(since // _DAY_US, bound // _DAY_US))
+            .filter((at > since) & (at <= bound))
+            .select(*job.row_schema.fieldNames()).dropDuplicates(job.id_cols))
+    kept: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept.append(df.persist())
+        return kept[-1]
 
-def _previous(spark: SparkSession, run_dir: str, job: OrderedJob, before: int | None):
-    """State of the latest committed version below ``before`` (or the latest)."""
-    p = _paths(run_dir)
     try:
-        versions = spark.read.parquet(p["meta"]).select("v", "max_ts_us")
-    except Exception:  # no version written yet
-        versions = None
-    if versions is not None and before is not None:
-        versions = versions.filter(F.col("v") < before)
-    latest = versions.orderBy(F.col("v").desc()).limit(1).collect() if versions else []
-    if not latest:
-        empty_rows = spark.createDataFrame([], job.row_schema)
-        return None, empty_rows, spark.createDataFrame([], job.carry_schema), None
-    v, max_ts = latest[0]["v"], latest[0]["max_ts_us"]
-    pending = spark.read.schema(job.row_schema).parquet(f"{p['pending']}/v={v}")
-    carry = spark.read.schema(job.carry_schema).parquet(f"{p['carry']}/v={v}")
-    return v, pending, carry, max_ts
-
-
-def _advance(spark: SparkSession, job: OrderedJob, pending: DataFrame, batch: DataFrame,
-             prev_max: int | None, flush: bool):
-    new = batch.select(*job.row_schema.fieldNames())
-    if job.delay_us is None:
-        return pending.unionByName(new).dropDuplicates(job.id_cols), prev_max or 0, _FOREVER
-    if prev_max is not None and not flush:
-        prev_bound = prev_max - job.delay_us
-        new = new.filter(F.unix_micros("ts") > prev_bound)
-    rows = pending.unionByName(new).dropDuplicates(job.id_cols)
-    seen = new.agg(F.max(F.unix_micros("ts"))).first()[0]
-    max_ts = max(x for x in (prev_max, seen, -(1 << 62)) if x is not None)
-    bound = max_ts if flush else max_ts - job.delay_us
-    return rows, max_ts, bound
-
-
-def _write_step(job: OrderedJob, rows: DataFrame, carry: DataFrame, bound: int,
-                out_root: str, batch_id: int | None, final: bool = False):
-    """Run the step on the released rows and write its outputs; returns the
-    new carry and the (cached) released rows, to be unpersisted by the caller."""
-    released = rows.filter(F.unix_micros("ts") <= bound).persist()
-    outputs, new_carry = job.step(released, carry, bound, final)
-    for name, df in outputs.items():
-        target = f"{out_root}/{name}"
-        if batch_id is not None:
-            runner.write_batch(df, target, batch_id)
-        else:
-            df.write.mode("overwrite").parquet(target)
-    return new_carry, released
+        outputs, new_carry = job.step(keep(rows), carry, bound, keep)
+        for name, df in outputs.items():
+            write(name, df)
+        write("", new_carry)
+    finally:
+        for df in kept:
+            df.unpersist()
 
 
 def run(spark: SparkSession, stream: DataFrame, run_dir: str, job: OrderedJob,
         timeout_s: float | None = None) -> None:
-    """Process everything available on ``stream`` (availableNow), exactly once."""
-    p = _paths(run_dir)
-
-    written: list[int] = []
+    """Process everything available on ``stream``, then stop; a later call resumes."""
+    at = F.unix_micros("ts")
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _, pending, carry, prev_max = _previous(spark, run_dir, job, batch_id)
-        rows, max_ts, bound = _advance(spark, job, pending, batch, prev_max, flush=False)
-        rows = rows.persist()
-        new_carry, released = _write_step(job, rows, carry, bound, p["out"], batch_id)
-        new_carry.write.mode("overwrite").parquet(f"{p['carry']}/v={batch_id}")
-        released.unpersist()
-        rows.filter(F.unix_micros("ts") > bound).write.mode("overwrite").parquet(
-            f"{p['pending']}/v={batch_id}")
-        spark.createDataFrame([(max_ts,)], _META).write.mode("overwrite").parquet(
-            f"{p['meta']}/v={batch_id}")
-        rows.unpersist()
-        batch.unpersist()
-        written.append(batch_id)
-        _prune(spark, run_dir, written, batch_id - 1)
+        runner.land(batch, f"{run_dir}/rows", batch_id, F.floor(at / _DAY_US))
+        new = runner.landed(spark, f"{run_dir}/rows", job.row_schema).filter(
+            F.col(runner.BATCH_COL) == batch_id)
+        first, *newest = new.agg(F.min(at), *[F.max(F.when(F.expr(i), at))
+                                              for i in job.inputs]).first()
+        before = _progress(spark, run_dir, job, batch_id - 1)
+        newest = [max((t for t in pair if t is not None), default=None)
+                  for pair in zip(before.newest, newest)]
+        bound = before.bound
+        if None not in newest:
+            bound = max(bound, min(newest) - job.delay_us)
+        revisions = [r for r in before.revisions if first is None or r[1] < first]
+        if bound > (revisions[-1][1] if revisions else START):
+            def write(name: str, df: DataFrame) -> None:
+                if name:
+                    runner.write_batch(df, f"{run_dir}/out/{name}", batch_id)
+                else:
+                    df.write.mode("overwrite").parquet(f"{run_dir}/carry/v={batch_id}")
+            _revise(spark, run_dir, job, revisions, bound, write)
+            revisions = [*revisions, (batch_id, bound)]
+        spark.createDataFrame([(revisions, newest)], _PROGRESS).coalesce(1).write.mode(
+            "overwrite").parquet(f"{run_dir}/progress/v={batch_id}")
 
     runner.foreach_batch_exactly_once(stream.select(*job.row_schema.fieldNames()), batch_fn,
-                                      p["checkpoint"], timeout_s=timeout_s)
+                                      f"{run_dir}/checkpoint", timeout_s=timeout_s)
 
 
-def _prune(spark: SparkSession, run_dir: str, written: list[int], keep_from: int) -> None:
-    """Delete the state versions below ``keep_from`` that this run wrote.
+def flush(spark: SparkSession, run_dir: str, job: OrderedJob) -> None:
+    """Work out the rows past the bound at the end of a replay."""
+    last = _last_batch(spark, run_dir)
+    done = _progress(spark, run_dir, job, last)
+    bound = max((t for t in done.newest if t is not None), default=START)
 
-    When batch B runs, every earlier batch is committed, so a replay of B
-    reads version B - 1 and nothing older is read again. The version's meta
-    row goes first, so a half-deleted version is never taken as the latest.
-    """
-    p = _paths(run_dir)
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for v in [v for v in written if v < keep_from]:
-        for part in ("meta", "pending", "carry"):
-            path = hadoop.Path(f"{p[part]}/v={v}")
-            path.getFileSystem(conf).delete(path, True)
-        written.remove(v)
+    def write(name: str, df: DataFrame) -> None:
+        if name:
+            df.write.mode("overwrite").parquet(f"{run_dir}/flush/{name}/v={last}")
+    if bound > done.bound:
+        _revise(spark, run_dir, job, done.revisions, bound, write)
 
 
-def flush(spark: SparkSession, run_dir: str, job: OrderedJob) -> None:
-    """Release every pending row of a finished replay (see module notes)."""
-    p = _paths(run_dir)
-    v, pending, carry, prev_max = _previous(spark, run_dir, job, None)
-    rows, _, bound = _advance(spark, job, pending, spark.createDataFrame([], job.row_schema),
-                              prev_max, flush=True)
-    _, released = _write_step(job, rows, carry, bound, p["flush"], None, final=True)
-    released.unpersist()
-
-
-def read_output(spark: SparkSession, run_dir: str, job: OrderedJob, name: str,
-                flushed: bool = True) -> DataFrame:
-    """Everything emitted under ``name``: committed batches plus the last flush."""
-    p = _paths(run_dir)
+def read_output(spark: SparkSession, run_dir: str, job: OrderedJob, name: str) -> DataFrame:
+    """The current result ``name``: all revisions that count, and the flush if it is the latest."""
     schema = job.outputs[name]
-    parts = []
-    try:
-        logged = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-        parts.append(spark.read.schema(logged)
-                     .parquet(f"{p['out']}/{name}").drop("batch_id"))
-    except Exception:  # nothing committed yet
-        pass
-    if flushed:
-        try:
-            parts.append(spark.read.schema(job.outputs[name]).parquet(f"{p['flush']}/{name}"))
-        except Exception:  # no flush yet
-            pass
-    if not parts:
-        return spark.createDataFrame([], job.outputs[name])
-    out = parts[0]
-    for extra in parts[1:]:
-        out = out.unionByName(extra)
+    last = _last_batch(spark, run_dir)
+    ids = [i for i, _ in _progress(spark, run_dir, job, last).revisions]
+    out = spark.createDataFrame([], schema)
+    if ids:
+        logged = T.StructType([*schema.fields, T.StructField(runner.BATCH_COL, T.LongType())])
+        out = (spark.read.schema(logged).parquet(f"{run_dir}/out/{name}")
+               .filter(F.col(runner.BATCH_COL).isin(ids)).drop(runner.BATCH_COL))
+    if last in written_numbers(spark, f"{run_dir}/flush/{name}", "v="):
+        out = out.unionByName(spark.read.schema(schema).parquet(f"{run_dir}/flush/{name}/v={last}"))
     return out
 
 

@@ -1,6 +1,6 @@
 """Running streaming queries into checkpointed sinks.
 
-Three sink shapes cover every stream in the library:
+Four sink shapes cover every stream in the library:
 
 * ``append_to_table`` - Spark's file sink. Its commit log under the checkpoint
   makes every micro-batch land exactly once, also after a crash and restart.
@@ -8,6 +8,7 @@ Three sink shapes cover every stream in the library:
   values). Each micro-batch's changed rows are written under their own
   ``batch_id`` folder with overwrite, so a replayed batch replaces itself; the
   current table is the latest row per key across batches (``read_latest``).
+* ``land_once`` - for tables that hold every id once, however late a copy comes.
 * ``foreach_batch_exactly_once`` - for jobs that need custom per-batch logic;
   the batch function receives ``batch_id`` and writes idempotently.
 
@@ -20,11 +21,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 BATCH_COL = "batch_id"
+PART_COL = "part"
+ID_BLOCK = 1 << 24
 
 
 def until_done(writer: DataStreamWriter, timeout_s: float | None = None) -> None:
@@ -63,6 +67,39 @@ def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
 
 
+def land(batch: DataFrame, path: str, batch_id: int, part: Column) -> None:
+    """Append a micro-batch to a table kept by ``part``, replacing an earlier try."""
+    (batch.withColumn(PART_COL, part.cast("long")).withColumn(BATCH_COL, F.lit(batch_id))
+     .write.partitionBy(PART_COL, BATCH_COL).option("partitionOverwriteMode", "dynamic")
+     .mode("overwrite").parquet(path))
+
+
+def landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table that ``land`` writes, with its part and batch columns."""
+    return spark.read.schema(T.StructType([
+        *schema.fields, T.StructField(PART_COL, T.LongType()),
+        T.StructField(BATCH_COL, T.LongType())])).parquet(path)
+
+
+def land_once(batch: DataFrame, path: str, batch_id: int, ids: list[str]) -> DataFrame:
+    """Append the rows whose ``ids`` have not landed before, and return them.
+
+    The last of ``ids`` is a rising counter. The table is kept by blocks of it, and only the
+    blocks that the batch touches are searched, so a copy is found after any pause.
+    """
+    spark, counter = batch.sparkSession, F.col(ids[-1])
+    block = F.floor(counter / ID_BLOCK)
+    fresh = batch.dropDuplicates(ids)
+    if batch_id > 0:
+        low, high = batch.agg(F.min(block), F.max(block)).first()
+        before = landed(spark, path, batch.schema).filter(
+            F.col(PART_COL).between(low, high) & (F.col(BATCH_COL) < batch_id))
+        fresh = fresh.join(before.select(*ids), ids, "left_anti").select(batch.columns)
+    land(fresh, path, batch_id, block)
+    return (landed(spark, path, batch.schema).filter(F.col(BATCH_COL) == batch_id)
+            .select(batch.columns))
+
+
 def upsert_changelog(df: DataFrame, path: str, checkpoint: str,
                      timeout_s: float | None = None) -> None:
     """Write an update-mode stream as a changelog of per-batch row versions."""

@@ -11,7 +11,7 @@ import pytest
 from eventlens.session import build_session
 
 TABLES = ["page_hits", "web_access", "record_log", "sensor_messages",
-          "weather_obs", "node_reports", "temp_series"]
+          "weather_obs", "node_reports", "temp_series", "txn_log"]
 
 
 def data_dir(scale: str) -> str:

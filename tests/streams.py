@@ -24,3 +24,12 @@ def stage(src_dir: str, name: str, dest_dir: str, pieces: int, first: int = 0,
         pq.write_table(table.slice(bounds[i], bounds[i + 1] - bounds[i]), path)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     return dest_dir
+
+
+def stage_order(src_dir: str, name: str, dest_dir: str, pieces: int, order: list[int]) -> str:
+    """Stage all ``pieces`` of a table, delivered in the given order."""
+    stage(src_dir, name, dest_dir, pieces)
+    for at, i in enumerate(order):
+        os.utime(f"{dest_dir}/{name}.parquet/part-{i:04d}.parquet",
+                 (1_700_000_000 + at, 1_700_000_000 + at))
+    return dest_dir

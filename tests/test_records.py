@@ -20,6 +20,8 @@ BATCH = [
     (rec.global_count_sum_gap_query, rec.GLOBAL_COUNT_SUM_GAP_SQL),
     (rec.keyed_count_sum_query, rec.KEYED_COUNT_SUM_SQL),
     (rec.pending_window_sums_query, rec.PENDING_WINDOW_SUMS_SQL),
+    (rec.record_log_replay_query, rec.RECORD_LOG_REPLAY_SQL),
+    (rec.read_committed_records_query, rec.READ_COMMITTED_RECORDS_SQL),
 ]
 
 

@@ -4,41 +4,48 @@ from __future__ import annotations
 
 from compare import assert_same_rows
 from eventlens.plans import records as rec
-from eventlens.streaming import ordered
-from streams import stage
+from eventlens.sources.tables import read_table_stream
+from streams import stage, stage_order
 
 
-def _resumed(spark, sf, scratch, job):
+def test_global_stream_equals_batch_across_restart(spark, odd, duck_odd, scratch):
     src, run = f"{scratch}/src", f"{scratch}/run"
-    stage(sf, "record_log", src, 5, 0, 2)
-    ordered.replay(spark, rec._record_stream(spark, src, 1), run, job)
-    stage(sf, "record_log", src, 5, 2, 5)
-    ordered.replay(spark, rec._record_stream(spark, src, 1), run, job)
-    return run
+    stage(odd, "record_log", src, 3, 0, 2)
+    rec.stream_global_windows(spark, src, run, 1)
+    stage(odd, "record_log", src, 3, 2, 3)
+    assert_same_rows(rec.stream_global_windows(spark, src, run, 1),
+                     duck_odd.sql(rec.GLOBAL_COUNT_SUM_SQL))
 
 
-def test_global_stream_equals_batch_across_restart(spark, sf, duck, scratch):
-    job = rec.global_count_job()
-    run = _resumed(spark, sf, scratch, job)
-    assert_same_rows(ordered.read_output(spark, run, job, "sums"),
-                     duck.sql(rec.GLOBAL_COUNT_SUM_SQL))
+def test_keyed_stream_equals_batch_across_restart(spark, odd, duck_odd, scratch):
+    src, run = f"{scratch}/src", f"{scratch}/run"
+    stage(odd, "record_log", src, 3, 0, 2)
+    rec.stream_keyed_windows(spark, src, run, max_files=1)
+    stage(odd, "record_log", src, 3, 2, 3)
+    assert_same_rows(rec.stream_keyed_windows(spark, src, run, max_files=1),
+                     duck_odd.sql(rec.KEYED_COUNT_SUM_SQL))
+    assert_same_rows(rec.stream_keyed_windows(spark, src, run, "published"),
+                     duck_odd.sql(rec.PUBLISHED_WINDOW_SUMS_SQL))
 
 
-def test_keyed_stream_equals_batch_across_restart(spark, sf, duck, scratch):
-    job = rec.keyed_count_job()
-    run = _resumed(spark, sf, scratch, job)
-    assert_same_rows(ordered.read_output(spark, run, job, "sums"),
-                     duck.sql(rec.KEYED_COUNT_SUM_SQL))
-    assert_same_rows(ordered.read_output(spark, run, job, "published"),
-                     duck.sql(rec.PUBLISHED_WINDOW_SUMS_SQL))
+def test_lower_partition_may_arrive_last(spark, scratch):
+    # Records made up for this test: one key in two partitions, the lower one delivered last.
+    schema = "partition int, offset long, key binary, value binary, topic string, ts timestamp, " \
+             "timestamp_type int"
+    src = f"{scratch}/src"
+    for partition in (1, 0):
+        rows = [(partition, i, b"k", (partition + 1).to_bytes(4, "big"), "t", None, 0)
+                for i in range(10)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
+            f"{src}/record_log.parquet")
+        got = rec.stream_keyed_windows(spark, src, f"{scratch}/run").collect()
+    assert {(r.window_index, r.total) for r in got} == {(0, 10), (1, 20)}
 
 
-def test_single_batch_and_landing_on_odd_rows(spark, odd, duck_odd, scratch):
-    assert_same_rows(rec.stream_count_windows(spark, odd, f"{scratch}/g", keyed=False),
-                     duck_odd.sql(rec.GLOBAL_COUNT_SUM_SQL))
-    assert_same_rows(rec.stream_count_windows(spark, odd, f"{scratch}/k", keyed=True),
-                     duck_odd.sql(rec.KEYED_COUNT_SUM_SQL))
-    from eventlens.sources.tables import read_table_stream
-    rec.land_records(read_table_stream(spark, odd, "record_log"), f"{scratch}/l")
-    assert_same_rows(spark.read.parquet(f"{scratch}/l/records"),
-                     duck_odd.sql(rec.RECORD_LOG_LANDING_SQL))
+def test_landing_drops_copies_of_earlier_runs(spark, odd, duck_odd, scratch):
+    src, run = f"{scratch}/src", f"{scratch}/run"
+    stage(odd, "record_log", src, 1)
+    rec.land_records(read_table_stream(spark, src, "record_log"), run)
+    stage_order(odd, "record_log", src, 2, [1, 0])
+    rec.land_records(read_table_stream(spark, src, "record_log", 1), run)
+    assert_same_rows(rec.landed_records(spark, run), duck_odd.sql(rec.RECORD_LOG_LANDING_SQL))

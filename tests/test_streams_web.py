@@ -42,7 +42,7 @@ def test_hit_landing_is_exactly_once(spark, odd, duck_odd, scratch):
     wa.land_hits(read_table_stream(spark, src, "page_hits", 1), f"{scratch}/run")
     stage(odd, "page_hits", src, 5, 2, 5)
     wa.land_hits(read_table_stream(spark, src, "page_hits", 1), f"{scratch}/run")
-    assert_same_rows(spark.read.parquet(f"{scratch}/run/hits"),
+    assert_same_rows(wa.landed_hits(spark, f"{scratch}/run"),
                      duck_odd.sql(wa.PAGE_HIT_INGEST_SQL))
 
 
