@@ -29,6 +29,7 @@ _VALUES = byte_class(b"\t\n\v\f\r ")
 _SLOTS = 1 << 16
 _LOW = np.uint64((1 << 48) - 1)
 _FRAGMENT = 1024
+_ROWS = 256  # rows of the overlap matrix that are worked on at a time
 _BROADCAST_ROWS = 500_000
 
 
@@ -160,8 +161,12 @@ def link_sets(ids: np.ndarray, sizes: np.ndarray, grams: np.ndarray, percent: in
         rows, inner = np.unique(row[a:b], return_inverse=True)
         part = np.zeros((len(rows), min(_FRAGMENT, len(held) - begin)), dtype=np.float32)
         part[inner, place[a:b] - begin] = 1
-        overlap[np.ix_(rows, rows)] += part @ part.T
-    linked = (100 + percent) * overlap >= percent * (sizes[:, None] + sizes[None, :])
+        for some in range(0, len(rows), _ROWS):
+            overlap[np.ix_(rows[some:some + _ROWS], rows)] += part[some:some + _ROWS] @ part.T
+    linked = np.empty((n, n), dtype=bool)
+    for some in range(0, n, _ROWS):
+        both = sizes[some:some + _ROWS, None] + sizes[None, :]
+        linked[some:some + _ROWS] = (100 + percent) * overlap[some:some + _ROWS].astype(np.int64) >= percent * both
     smallest, open_ = ids.copy(), np.ones(n, dtype=bool)
     for first in np.argsort(ids):
         if open_[first]:
