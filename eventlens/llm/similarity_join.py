@@ -131,11 +131,17 @@ def _neighbours(signatures: DataFrame, classes: DataFrame, percent: int) -> Data
             .filter("a != b").distinct())
 
 
-def link_sets(ids: np.ndarray, sizes: np.ndarray, grams: np.ndarray, percent: int) -> np.ndarray:
+def link_sets(ids: np.ndarray, sizes: np.ndarray, grams: np.ndarray, left: np.ndarray,
+              percent: int) -> np.ndarray:
     """For each set the smallest id that it reaches by links. ``grams`` holds the sets one after
-    the other. Shared n-grams are counted fragment by fragment and summed for each pair."""
-    n = len(ids)
-    row = np.repeat(np.arange(n), sizes)
+    the other. Sets marked in ``left`` are compared with the others only; if all are marked, with
+    each other. Shared n-grams are counted fragment by fragment and summed for each pair."""
+    n, across = len(ids), not left.all()
+    row_sets = np.flatnonzero(left)
+    column_sets = np.flatnonzero(~left) if across else row_sets
+    at = np.empty(n, dtype=np.int64)
+    at[column_sets], at[row_sets] = np.arange(len(column_sets)), np.arange(len(row_sets))
+    row = np.repeat(np.arange(n, dtype=np.int32), sizes)
     order = np.argsort(grams, kind="stable")
     grams, row = grams[order], row[order]
     while True:  # what one set alone has adds to no overlap; a set with too much of it has no link
@@ -155,17 +161,21 @@ def link_sets(ids: np.ndarray, sizes: np.ndarray, grams: np.ndarray, percent: in
     place = np.repeat(rank, held)
     order = np.argsort(place, kind="stable")
     place, row = place[order], row[order]
-    overlap = np.zeros((n, n), dtype=np.float32)
+    overlap = np.zeros((len(row_sets), len(column_sets)), dtype=np.float32)
     for begin in range(0, len(held), _FRAGMENT):
         a, b = np.searchsorted(place, [begin, begin + _FRAGMENT])
-        rows, inner = np.unique(row[a:b], return_inverse=True)
-        part = np.zeros((len(rows), min(_FRAGMENT, len(held) - begin)), dtype=np.float32)
+        sets, inner = np.unique(row[a:b], return_inverse=True)
+        part = np.zeros((len(sets), min(_FRAGMENT, len(held) - begin)), dtype=np.float32)
         part[inner, place[a:b] - begin] = 1
-        for some in range(0, len(rows), _ROWS):
-            overlap[np.ix_(rows[some:some + _ROWS], rows)] += part[some:some + _ROWS] @ part.T
-    linked = np.empty((n, n), dtype=bool)
-    for some in range(0, n, _ROWS):
-        both = sizes[some:some + _ROWS, None] + sizes[None, :]
+        mine = np.flatnonzero(left[sets])
+        others = np.flatnonzero(~left[sets]) if across else mine
+        columns, theirs = at[sets[others]], part[others].T
+        for some in range(0, len(mine), _ROWS):
+            rows = mine[some:some + _ROWS]
+            overlap[np.ix_(at[sets[rows]], columns)] += part[rows] @ theirs
+    linked = np.empty(overlap.shape, dtype=bool)
+    for some in range(0, len(row_sets), _ROWS):
+        both = sizes[row_sets[some:some + _ROWS], None] + sizes[None, column_sets]
         linked[some:some + _ROWS] = (100 + percent) * overlap[some:some + _ROWS].astype(np.int64) >= percent * both
     smallest, open_ = ids.copy(), np.ones(n, dtype=bool)
     for first in np.argsort(ids):
@@ -174,13 +184,18 @@ def link_sets(ids: np.ndarray, sizes: np.ndarray, grams: np.ndarray, percent: in
             while len(front):
                 open_[front] = False
                 smallest[front] = ids[first]
-                front = np.flatnonzero(linked[front].any(axis=0) & open_)
+                reached = np.zeros(n, dtype=bool)
+                reached[column_sets] = linked[at[front[left[front]]]].any(axis=0)
+                if across:
+                    reached[row_sets] = linked[:, at[front[~left[front]]]].any(axis=1)
+                front = np.flatnonzero(reached & open_)
     return smallest
 
 
 def _blocks(members: DataFrame, percent: int, block_grams: int, block_sets: int) -> DataFrame:
     """Give each set of a neighbourhood the tasks (``task``) it goes to. Neighbourhoods are cut by
-    set size; two blocks meet unless all sets of one are too small for those of the other."""
+    set size; two blocks meet unless all sets of one are too small for those of the other. Sets of
+    a task's first block are marked in ``left``."""
     order = Window.partitionBy("area").orderBy("n", "doc")
     cut = members.withColumn("block", F.greatest(
         F.floor((F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n"))
@@ -192,7 +207,8 @@ def _blocks(members: DataFrame, percent: int, block_grams: int, block_sets: int)
                      & (100 * F.col("high") >= percent * F.col("next_low"))))
     pairs = pairs.select("area", F.array_distinct(F.array("block", "next")).alias("both"),
                          F.struct("area", "block", "next").alias("task"))
-    return cut.join(pairs.select("area", "task", F.explode("both").alias("block")), ["area", "block"])
+    return (cut.join(pairs.select("area", "task", F.explode("both").alias("block")), ["area", "block"])
+            .select("doc", "task", (F.col("block") == F.col("task.block")).alias("left")))
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
@@ -217,7 +233,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     areas = connected_components(near).select(F.col("node").alias("set_a"),
                                               F.col("component").alias("area"))
     tasks = _blocks(classes.join(areas, "set_a").select("area", "doc", "n"), percent,
-                    block_grams, block_sets).select("doc", "task").checkpoint()
+                    block_grams, block_sets).checkpoint()
     if tasks.count() <= _BROADCAST_ROWS:
         tasks = F.broadcast(tasks)
 
@@ -226,18 +242,20 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
             grams, at = ngram_sets(b.column(1), words, rank)
             lists = pa.LargeListArray.from_arrays(pa.array(at), pa.array(grams.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), lists.cast(pa.list_(pa.int64())), b.column(2)], ["doc", "grams", "task"])
+                [b.column(0), lists.cast(pa.list_(pa.int64())), b.column(2), b.column(3)],
+                ["doc", "grams", "task", "left"])
 
     def link(group: pa.Table) -> pa.Table:
         ids = group["doc"].to_numpy()
         lists = group["grams"].combine_chunks()
         smallest = link_sets(ids, pa.compute.list_value_length(lists).to_numpy().astype(np.int64),
-                             lists.flatten().to_numpy().view(np.uint64), percent)
+                             lists.flatten().to_numpy().view(np.uint64),
+                             group["left"].to_numpy(), percent)
         return pa.table({"a": smallest, "b": ids})
 
-    wanted = docs.select(F.col(key).cast("long").alias("doc"), text).join(tasks, "doc").select("doc", text, "task")
+    wanted = docs.select(F.col(key).cast("long").alias("doc"), text).join(tasks, "doc").select("doc", text, "task", "left")
     task = "task struct<area: long, block: long, next: long>"
-    links = (wanted.mapInArrow(to_sets, f"doc long, grams array<long>, {task}")
+    links = (wanted.mapInArrow(to_sets, f"doc long, grams array<long>, {task}, left boolean")
              .groupBy("task").applyInArrow(link, "a long, b long").filter("a != b"))
     groups = connected_components(links).select(F.col("node").alias("doc"), "component")
     classes = classes.join(groups, "doc", "left").select(
