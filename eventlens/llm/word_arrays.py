@@ -16,7 +16,7 @@ import pyarrow.compute
 
 _STEP = 0x9E3779B97F4A7C15
 _BASE = 0xD6E8FEB86659FD93
-_BLOCK = 1 << 22
+_BLOCK = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
