@@ -132,11 +132,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
              pa.array(ids, pa.binary())], names)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, np.array([end_id], dtype="<u4")
+        words, end = encoder(tokenizer), np.array([end_id], dtype="<u4")
         sequence = TaskContext.get().partitionId() << 32
         rest_keys, rest, skip = None, [], 0  # documents whose end has no full window yet
         for b in text_blocks(batches, 1, _SHARD_BYTES):
-            docs = [np.concatenate([ids, end]) for ids in encode(b.column(1).to_pylist())]
+            docs = [np.concatenate([ids, end]) for ids in words.encode(b.column(1).to_pylist())]
             order = np.fromiter(reading_order(docs, window), dtype=np.int64) + len(rest)
             keys = pa.concat_arrays([rest_keys, b.column(0)]) if rest else b.column(0)
             docs, order = rest + docs, np.concatenate([np.arange(len(rest)), order])
@@ -149,6 +149,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
             left = order[np.searchsorted(size, done, side="right"):]
             before = int(size[-1]) - sum(len(docs[i]) for i in left)
             rest_keys, rest, skip = keys.take(pa.array(left)), [docs[i] for i in left], done - before
+        words.forget()  # the worker lives on and other steps need its memory
         if rest:
             lengths = _windows(sum(map(len, rest)) - skip, window)
             yield pieces(rest_keys, rest, np.arange(len(rest)), lengths, skip, sequence)

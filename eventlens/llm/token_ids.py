@@ -82,6 +82,11 @@ class WordEncoder:
                 else np.frombuffer(b"".join([known[w] for w in words]), dtype="<u4")
                 for t, words in zip(texts, split, strict=True)]
 
+    def forget(self) -> None:
+        """Free the memory of known words."""
+        self._known.clear()
+        self._bare.clear()
+
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
