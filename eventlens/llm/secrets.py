@@ -33,7 +33,8 @@ CLASSES = [(re.compile(r"[0-9]+"), None), (re.compile(r"[0-9A-Fa-f]+"), 2.9),
 #: Runs that only look random: example values, paths, identifiers in words, version ids.
 ALLOWED = [re.compile(p) for p in (
     r"(?i).*(example|sample|dummy|placeholder|changeme|xxxx).*",
-    r"[A-Za-z]?[a-z]*([/_=+-]+[A-Za-z]?[a-z]*)*[0-9]{0,4}",
+    # Possessive repeats: with others a failing match tries every way to split a run of signs.
+    r"[A-Za-z]?+[a-z]*+([/_=+-]++[A-Za-z]?+[a-z]*+)*+[0-9]{0,4}",
     r"(/?[A-Za-z]+[0-9]{0,4})(/[A-Za-z]*[0-9]{0,4})+",
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")]
 
