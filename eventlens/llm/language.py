@@ -4,14 +4,16 @@ Two texts are as alike as the byte n-grams (of one to four bytes) that both cont
 kernel is the number of shared n-grams over the geometric mean of both numbers. N-grams are
 hashed into a fixed number of places. A few hundred landmark texts span the feature space
 (Nystroem), a ridge regression for each language against the rest is solved there, and
-whole batches of texts are scored by matrix products.
+whole batches of texts are scored by matrix products. A long text would fill nearly all places
+in any language, so it is scored in blocks over its whole length, and their mean counts.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,26 +23,35 @@ from pyspark.sql import functions as F
 from eventlens.llm.quality_ranking import in_fold
 
 PLACES = 4096
+_BLOCK = 8192  # characters
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 
 
-def presence(texts: list[str | None]) -> np.ndarray:
+def presence(texts: Sequence[str | None]) -> np.ndarray:
     """One row for each text with 1 at the place of every n-gram it contains, 0 elsewhere."""
     out = np.zeros((len(texts), PLACES), dtype=np.float32)
     for row, text in zip(out, texts, strict=True):
         raw = np.frombuffer((text or "").lower().encode("utf-8", "surrogatepass"), dtype=np.uint8)
-        for at in range(0, len(raw), 1 << 20):  # whole text, in pieces that overlap by three bytes
-            x = raw[at:at + (1 << 20) + 3].astype(np.uint32)
-            gram = np.zeros(len(x), dtype=np.uint32)
-            for n in range(1, 5):
-                if len(x) < n:
-                    break
-                gram = gram[:len(x) - n + 1] * np.uint32(257) + x[n - 1:] + np.uint32(1)
-                row[(gram * np.uint32(2654435761)) >> np.uint32(20)] = 1
+        x = raw.astype(np.uint32)
+        gram = np.zeros(len(x), dtype=np.uint32)
+        for n in range(1, 5):
+            if len(x) < n:
+                break
+            gram = gram[:len(x) - n + 1] * np.uint32(257) + x[n - 1:] + np.uint32(1)
+            row[(gram * np.uint32(2654435761)) >> np.uint32(20)] = 1
     return out
 
 
+def _blocks(texts: list[str | None]) -> Iterator[tuple[int, str]]:
+    """Every text's number with each of its blocks, which are of about equal length."""
+    for i, text in enumerate(texts):
+        text = text or ""
+        n = max(1, -(-len(text) // _BLOCK))
+        for k in range(n):
+            yield i, text[len(text) * k // n:len(text) * (k + 1) // n]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``landmarks`` holds normalised presence rows, ``weights`` a column for each language."""
@@ -52,7 +63,13 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The language of each text and a score from 0 to 1. A text that is null or has no
         letter is ``und`` with score 0; of equal languages the alphabetically first wins."""
-        values = _kernel(presence(texts), self.landmarks) @ self.weights
+        values, count = np.zeros((len(texts), len(self.languages))), np.zeros((len(texts), 1))
+        blocks = _blocks(texts)
+        while some := list(islice(blocks, 256)):
+            at, parts = zip(*some, strict=True)
+            np.add.at(values, list(at), _kernel(presence(parts), self.landmarks) @ self.weights)
+            np.add.at(count, list(at), 1)
+        values /= np.maximum(count, 1)
         share = np.exp(4 * (values - values.max(axis=1, keepdims=True)))
         share /= share.sum(axis=1, keepdims=True)
         best = values.argmax(axis=1)
@@ -76,7 +93,12 @@ def fit_language_model(texts: list[str], languages: list[str], landmarks: int =
     names = sorted(set(languages))
     if not names:
         return LanguageModel([UNKNOWN], np.zeros((1, PLACES), np.float32), np.zeros((1, 1)))
-    rows, label = presence(texts), np.array([names.index(x) for x in languages])
+    at, parts = zip(*_blocks(texts), strict=True)
+    own = np.array(at)  # the text of each block
+    nth = np.arange(len(own)) - np.searchsorted(own, own)
+    first = np.argsort(nth, kind="stable")  # first blocks lead, so many texts give landmarks
+    rows, own = presence([parts[i] for i in first]), own[first]
+    label = np.array([names.index(x) for x in languages])[own]
     turn = np.zeros(len(label), dtype=int)
     for i in range(len(names)):
         turn[label == i] = np.arange((label == i).sum())
@@ -85,10 +107,11 @@ def fit_language_model(texts: list[str], languages: list[str], landmarks: int =
     use = value > 1e-6 * value.max()
     root = vector[:, use] / np.sqrt(value[use])  # to coordinates whose products are the kernel
     x = _kernel(rows, marks) @ root
-    # Each language weighs the same, however many texts it has.
-    weight = 1 / np.bincount(label)[label] / len(names)
+    # Each language weighs the same, however many texts it has, and so does each of its texts.
+    weight = 1 / np.bincount(own)[own]
+    weight /= np.bincount(label, weight)[label] * len(names)
     y = np.eye(len(names))[label]
-    ridge = (x * weight[:, None]).T @ x + penalty / len(label) * np.eye(x.shape[1])
+    ridge = (x * weight[:, None]).T @ x + penalty / len(texts) * np.eye(x.shape[1])
     return LanguageModel(names, marks, (root @ np.linalg.solve(
         ridge, (x * weight[:, None]).T @ y)).astype(np.float32))
 
