@@ -3,8 +3,9 @@
 A message's lines are split by quote level (the number of leading ``>``), and lines of one
 level that follow each other form a passage. Passages are compared by a hash of their
 lower-case words. A quoted passage belongs to the latest earlier message that wrote it
-itself; of the passages quoted once, the newest such message is the one replied to. Replies
-then form trees, which are returned in order and without the quotes.
+itself; of the passages quoted once, the newest such message is the one replied to. Where none
+of them has an original, quotes within quotes count, the shallowest level first. Replies then
+form trees, which are returned in order and without the quotes.
 """
 
 from __future__ import annotations
@@ -72,12 +73,12 @@ def link_quotations(messages: DataFrame, scope: str, order: str, text: str = "te
                            _lines(F.col(text)).alias("lines"))
     known = rows.filter(F.col("scope").isNotNull() & F.col("at").isNotNull())
     parts = (known.select("scope", "at", F.explode(_passages(F.col("lines"))).alias("p"))
-             .filter("p.level <= 1").select("scope", "at", "p.level", "p.hash").distinct())
+             .select("scope", "at", "p.level", "p.hash").distinct())
     earlier = (Window.partitionBy("scope", "hash").orderBy("at")
                .rangeBetween(Window.unboundedPreceding, -1))
     links = (parts.withColumn("parent", F.max(F.when(F.col("level") == 0, F.col("at"))).over(earlier))
-             .filter("level = 1 and parent is not null")
-             .groupBy("scope", "at").agg(F.max("parent").alias("parent")))
+             .filter("level > 0 and parent is not null")
+             .groupBy("scope", "at").agg(F.max(F.struct(-F.col("level"), "parent"))["parent"].alias("parent")))
     links = links.select(F.struct("scope", "at").alias("id"),
                          F.struct("scope", F.col("parent").alias("at")).alias("parent")).checkpoint()
     trees = _trees(links).join(links, "id").select(

@@ -63,3 +63,12 @@ def test_replies_follow_their_quotes(spark):
     assert found["b", 1, "Other list."] == (None, 1, 0, 0)
     assert found[None, 3, "x"] == (None, None, 0, 0)
     assert quotations.link_quotations(messages.limit(0), "list", "sent").count() == 0
+
+
+def test_nested_quotes_find_a_parent(spark):
+    rows = [(1, "First."), (2, "Second."), (3, "Third."), (4, ">> First.\nOnly nested."),
+            (5, ">>> Third.\n>> First.\n>>\n>> Second.\n> Lost.\nShallowest."),
+            (6, ">> Third.\n> First.\nLevel one."), (7, ">>> Third.\nDeep.")]
+    messages = spark.createDataFrame([("a", *r) for r in rows], "list string, sent int, text string")
+    found = {r.sent: r.parent for r in quotations.link_quotations(messages, "list", "sent").collect()}
+    assert found == {1: None, 2: None, 3: None, 4: 1, 5: 2, 6: 1, 7: 3}
