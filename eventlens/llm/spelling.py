@@ -1,6 +1,6 @@
 """Spelling variants: words one letter apart, found over a reduced alphabet.
 
-Letters are hashed to a few symbols, so all strings one edit away from a reduced word are few.
+Letters are hashed to a few symbols, so the strings one edit away from a reduced word are few.
 They are joined with the reduced vocabulary, and the pairs found are checked on the words
 themselves. An edit leaves one half of a word as it is, so pairs must also share the letters of
 that half; this keeps the words that meet in one key few, however large the vocabulary.
@@ -12,6 +12,7 @@ check more and no result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -64,56 +65,38 @@ class ReducedWords:
         return mix(reduced + mix(letters + shape))
 
     def own(self) -> tuple[np.ndarray, np.ndarray]:
-        """(word, key) of every word, for partners of its own length or one more or less."""
-        word = np.arange(len(self.size))
-        whole = self._reduced[self._begin + self.size] - self._reduced[self._begin]
-        out = []
-        for less in (0, 1):
-            half = (self.size - less) // 2
-            use = word if not less else word[half != self.size // 2]
-            for first in (True, False):
-                out.append((use, self._key(use, whole[use], self.size[use], half[use],
-                                           np.full(len(use), first))))
-        return np.concatenate([w for w, _ in out]), np.concatenate([k for _, k in out])
+        """(word, key) of every word, with the letters of its first and of its last half."""
+        word = np.concatenate([np.arange(len(self.size))] * 2)
+        size, begin = self.size[word], self._begin[word]
+        return word, self._key(word, self._reduced[begin + size] - self._reduced[begin], size, size // 2,
+                               np.arange(len(word)) < len(self.size))
 
     def neighbours(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(word, key) of everything within one edit of every reduced word, in bounded parts."""
-        last = np.cumsum(self.size + 1)
-        for begin in range(0, int(last[-1]) if len(last) else 0, _LETTERS):
-            spot = np.arange(begin, min(begin + _LETTERS, int(last[-1])))
-            word = np.searchsorted(last, spot, side="right")
-            yield self._edits(word, spot - (last - self.size - 1)[word])
-
-    def _edits(self, word: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All edits at ``place`` in ``word``; at the end of a word, letters can only be added.
+        """(word, key) of what is one edit away from every reduced word, in bounded parts.
 
-        Taking out either of two equal symbols side by side gives the same string, and so does
-        adding one before or after its equal: only the last such edit of each half is kept.
+        Two words are near each other, so one of them has to reach the other: the longer one by a
+        deletion, and of equally long ones that with the lower symbol by a replacement.
         """
-        size, at = self.size[word], self._begin[word] + place
-        inside = place < size
-        symbols = np.append(self._symbol, np.uint64(len(self.value)))
-        here = np.where(inside, symbols[at], len(self.value)).astype(np.int64)
-        after = np.where(place + 1 < size, symbols[np.minimum(at + 1, len(symbols) - 1)],
-                         len(self.value)).astype(np.int64)
+        last = np.cumsum(self.size)
+        for begin in range(0, int(last[-1]) if len(last) else 0, _LETTERS):
+            at = np.arange(begin, min(begin + _LETTERS, int(last[-1])))
+            yield self._edits(np.searchsorted(last, at, side="right"), at)
+
+    def _edits(self, word: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All edits of the letters ``at``. Taking out either of two equal symbols side by side
+        gives the same string: only the last such edit of each half is kept."""
+        size, place = self.size[word], at - self._begin[word]
+        here = self._symbol[at]
         begin, end = self._reduced[self._begin[word]], self._reduced[self._begin[word] + size]
-        before, whole, up = self._reduced[at] - begin, end - begin, self._up[place]
-        found = []
-
-        def add(keep: np.ndarray, reduced: np.ndarray, longer: int, side: np.ndarray | None = None) -> None:
-            half = (size + min(longer, 0)) // 2
-            first = place >= half if side is None else side
-            found.append((word[keep], self._key(word[keep], reduced[keep], (size + longer)[keep],
-                                                half[keep], first[keep])))
-        for side in (True, False):  # a letter may change and keep its symbol
-            add(place == 0, whole, 0, np.full(len(word), side))
-        short = (size - 1) // 2
-        rest = end - self._reduced[np.minimum(at + 1, len(self._reduced) - 1)]
-        add(inside & ((here != after) | (place + 1 == short)), before + rest * self._down[1], -1)
+        half = (size - 1) // 2
+        new = (place + 1 == size) | (here != np.append(self._symbol, here[-1:])[at + 1]) | (place + 1 == half)
+        shorter = self._reduced[at] - begin + (end - self._reduced[at + 1]) * self._down[1]
+        found = [(word[new], self._key(word[new], shorter[new], size[new] - 1, half[new], (place >= half)[new]))]
+        half = size // 2
         for s, value in enumerate(self.value):
-            old = self.value[np.minimum(here, len(self.value) - 1)]
-            add(inside & (here != s), whole + (value - old) * up, 0)
-            add((here != s) | (place + 1 == size // 2), before + value * up + (whole - before) * self._up[1], 1)
+            new = here < s
+            other = (end - begin + (value - self.value[here]) * self._up[place])[new]
+            found.append((word[new], self._key(word[new], other, size[new], half[new], (place >= half)[new])))
         return np.concatenate([w for w, _ in found]), np.concatenate([k for _, k in found])
 
 
@@ -142,7 +125,8 @@ def near_words(vocabulary: DataFrame, symbols: int = 6) -> DataFrame:
             for b in batches:
                 words = ReducedWords(b.column(0), symbols)
                 ids = np.array(b.column(1))
-                for word, key in words.neighbours() if around else [words.own()]:
+                own = words.own()  # a letter may change and keep its symbol
+                for word, key in chain([own], words.neighbours() if around else []):
                     yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(ids[word])],
                                                      ["key", "id"])
 
@@ -154,11 +138,15 @@ def near_words(vocabulary: DataFrame, symbols: int = 6) -> DataFrame:
     rows = vocabulary.select("word", "id")
     around = rows.mapInArrow(lambda b: keys(b, True), "key long, id long")
     own = rows.mapInArrow(lambda b: keys(b, False), "key long, near_id long")
-    pairs = around.join(own, "key").filter("id != near_id").select("id", "near_id").distinct()
+    pairs = around.join(own, "key").filter("id != near_id").select(
+        F.least("id", "near_id").alias("id"), F.greatest("id", "near_id").alias("near_id")).distinct()
     near = vocabulary.select(F.col("id").alias("near_id"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return (pairs.join(vocabulary.select("id", "word", "n"), "id").join(near, "near_id")
-            .select("word", "n", "near", "near_n")
-            .mapInArrow(check, "word string, n long, near string, near_n long"))
+    checked = (pairs.join(vocabulary.select("id", "word", "n"), "id").join(near, "near_id")
+               .select("word", "n", "near", "near_n")
+               .mapInArrow(check, "word string, n long, near string, near_n long"))
+    back = F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"),
+                    F.col("n").alias("near_n"))
+    return checked.select(F.inline(F.array(F.struct("word", "n", "near", "near_n"), back)))
 
 
 def _roots(forms: DataFrame) -> DataFrame:
