@@ -2,8 +2,8 @@
 
 Letters are hashed to a few symbols, so the strings one edit away from a reduced word are few.
 They are joined with the reduced vocabulary, and the pairs found are checked on the words
-themselves. An edit leaves one half of a word as it is, so pairs must also share the letters of
-that half; this keeps the words that meet in one key few, however large the vocabulary.
+themselves. An edit changes one quarter of a word, so pairs must also share all letters of the
+other three; this keeps the words that meet in one key few, however large the vocabulary.
 
 Rows between the steps carry 64-bit hashes instead of words. Words whose hashes clash cost a
 check more and no result.
@@ -24,6 +24,7 @@ from eventlens.llm.word_arrays import mix
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BASE = 0xD6E8FEB86659FD93
+_PARTS = 4  # an edit changes one part of a word
 _LETTERS = 1 << 17  # positions whose neighbours are made at once
 
 
@@ -37,8 +38,8 @@ def letter_runs(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 class ReducedWords:
-    """The words of one Arrow column as hashes over ``symbols`` symbols, with hashes of their
-    halves over all letters. All arithmetic is modulo 2**64."""
+    """The words of one Arrow column as hashes over ``symbols`` symbols and over all letters. All
+    arithmetic is modulo 2**64."""
 
     def __init__(self, words: pa.Array, symbols: int):
         self.size = np.array(pa.compute.utf8_length(words), dtype=np.int64)
@@ -54,25 +55,25 @@ class ReducedWords:
         self._reduced = np.append(np.uint64(0), np.cumsum(self.value[self._symbol] * self._up[place]))
         self._exact = np.append(np.uint64(0), np.cumsum(letter * self._up[place]))
 
-    def _key(self, word: np.ndarray, reduced: np.ndarray, size: np.ndarray, half: np.ndarray,
-             first: np.ndarray) -> np.ndarray:
-        """The join key of a ``reduced`` word with ``size`` letters: it also holds the ``half``
-        letters at the beginning (``first``) or end of ``word``."""
-        at = np.where(first, 0, self.size[word] - half)
-        begin = self._begin[word] + at
-        letters = (self._exact[begin + half] - self._exact[begin]) * self._down[at]
-        shape = (size * 4 + first).astype(np.uint64) * np.uint64(_BASE) + half.astype(np.uint64)
-        return mix(reduced + mix(letters + shape))
+    def _key(self, word: np.ndarray, reduced: np.ndarray, size: np.ndarray, part: np.ndarray) -> np.ndarray:
+        """The join key of a ``reduced`` word with ``size`` letters. It also holds all letters of
+        ``word`` before and after the ``part`` that may differ."""
+        begin = self._begin[word]
+        first, last = part * size // _PARTS, size - (part + 1) * size // _PARTS
+        end = begin + self.size[word]
+        before = self._exact[begin + first] - self._exact[begin]
+        after = (self._exact[end] - self._exact[end - last]) * self._down[self.size[word] - last]
+        return mix(reduced + mix(before + mix(after + mix((size * _PARTS + part).astype(np.uint64)))))
 
     def own(self) -> tuple[np.ndarray, np.ndarray]:
-        """(word, key) of every word, with the letters of its first and of its last half."""
-        word = np.concatenate([np.arange(len(self.size))] * 2)
+        """(word, key) of every word and every part of it that may differ."""
+        word = np.repeat(np.arange(len(self.size)), _PARTS)
         size, begin = self.size[word], self._begin[word]
-        return word, self._key(word, self._reduced[begin + size] - self._reduced[begin], size, size // 2,
-                               np.arange(len(word)) < len(self.size))
+        return word, self._key(word, self._reduced[begin + size] - self._reduced[begin], size,
+                               np.arange(len(word)) % _PARTS)
 
     def neighbours(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(word, key) of what is one edit away from every reduced word, in bounded parts.
+        """(word, key) of what is one edit away from every reduced word, in bounded portions.
 
         Two words are near each other, so one of them has to reach the other: the longer one by a
         deletion, and of equally long ones that with the lower symbol by a replacement.
@@ -84,19 +85,24 @@ class ReducedWords:
 
     def _edits(self, word: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All edits of the letters ``at``. Taking out either of two equal symbols side by side
-        gives the same string: only the last such edit of each half is kept."""
+        gives the same string: only the last such edit of each part is kept."""
         size, place = self.size[word], at - self._begin[word]
         here = self._symbol[at]
         begin, end = self._reduced[self._begin[word]], self._reduced[self._begin[word] + size]
-        half = (size - 1) // 2
-        new = (place + 1 == size) | (here != np.append(self._symbol, here[-1:])[at + 1]) | (place + 1 == half)
+
+        def part(place: np.ndarray, size: np.ndarray) -> np.ndarray:
+            return (_PARTS * (np.minimum(place, size - 1) + 1) - 1) // size
+        less = np.maximum(size - 1, 1)
+        mine = part(place, less)
+        new = (size > 1) & ((place + 1 == size) | (mine != part(place + 1, less))
+                            | (here != np.append(self._symbol, here[-1:])[at + 1]))
         shorter = self._reduced[at] - begin + (end - self._reduced[at + 1]) * self._down[1]
-        found = [(word[new], self._key(word[new], shorter[new], size[new] - 1, half[new], (place >= half)[new]))]
-        half = size // 2
+        found = [(word[new], self._key(word[new], shorter[new], size[new] - 1, mine[new]))]
+        mine = part(place, size)
         for s, value in enumerate(self.value):
             new = here < s
             other = (end - begin + (value - self.value[here]) * self._up[place])[new]
-            found.append((word[new], self._key(word[new], other, size[new], half[new], (place >= half)[new])))
+            found.append((word[new], self._key(word[new], other, size[new], mine[new])))
         return np.concatenate([w for w, _ in found]), np.concatenate([k for _, k in found])
 
 
@@ -114,7 +120,7 @@ def one_edit(a: str, b: str) -> bool:
     return a[same + (len(a) >= len(b)):] == b[same + (len(b) >= len(a)):]
 
 
-def near_words(vocabulary: DataFrame, symbols: int = 6) -> DataFrame:
+def near_words(vocabulary: DataFrame, symbols: int = 3) -> DataFrame:
     """All pairs ``word``, ``near`` of ``vocabulary`` that differ by one inserted, deleted or
     replaced letter, in both directions, with their counts ``n`` and ``near_n``.
 
@@ -166,7 +172,7 @@ def _roots(forms: DataFrame) -> DataFrame:
 
 
 def group_spellings(words: DataFrame, shortest: int = 7, least: int = 2, factor: int = 10,
-                    symbols: int = 6) -> DataFrame:
+                    symbols: int = 3) -> DataFrame:
     """The vocabulary of ``words`` (a row for each time that a ``word`` occurs) with the usual
     form of each rare variant.
 
