@@ -13,8 +13,6 @@ the keyed form numbers each key's records by ``(partition, offset)``. Sums are
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,8 +22,9 @@ from eventlens.operators import sketches
 from eventlens.operators.count_windows import window_sums
 from eventlens.operators.ordered import asof_latest, global_row_index, keyed_row_index
 from eventlens.session import new_run_dir
-from eventlens.sources.files import is_written
+from eventlens.sources.files import written_numbers
 from eventlens.sources.tables import RECORD_LOG, read_table, read_table_stream
+from eventlens.streaming import keyed_windows as keyed_windows_state
 from eventlens.streaming import ordered, runner
 
 WINDOW = 10
@@ -373,35 +372,55 @@ def stream_global_windows(spark: SparkSession, base_dir: str, run_dir: str,
     return ordered.read_output(spark, run_dir, job, "sums")
 
 
+PUBLISHED = "key binary, window_index long, value binary, edition long"
+
+
 def stream_keyed_windows(spark: SparkSession, base_dir: str, run_dir: str, output: str = "sums",
                          max_files: int | None = None) -> DataFrame:
     """Per-key count windows over the record log, read as a stream.
 
     A key can occur in several partitions, and a record of a lower one moves the windows of all
     higher ones. So no window is settled before the available log is read: the stream lands the
-    records, and the windows are then counted from the landed table and written as one edition
-    per last micro-batch. A run without new records finds its edition and publishes nothing.
-    The outputs are ``sums``, ``pending`` (open windows), ``published``, ``rejected`` (totals
-    beyond 32 bits) and ``quarantine`` (records without a usable value).
+    records, then the windows are brought up to date (see ``streaming.keyed_windows``). New and
+    changed sums are published once, totals beyond 32 bits are set aside as ``rejected``, and
+    records without a usable value as ``quarantine``.
+
+    ``output`` is the current ``sums``, ``pending`` (open windows) or ``published`` records.
     """
     land_records(read_table_stream(spark, base_dir, "record_log", max_files), run_dir)
-    records = runner.landed(spark, f"{run_dir}/records", RECORD_LOG)
-    last = records.agg(F.max(runner.BATCH_COL)).first()[0]
-    edition = f"{run_dir}/editions/{-1 if last is None else last}"
-
-    def write(name: str, make: Callable[[], DataFrame]) -> DataFrame:
-        if not is_written(spark, f"{edition}/{name}"):
-            make().write.mode("overwrite").parquet(f"{edition}/{name}")
-        return spark.read.parquet(f"{edition}/{name}")
-    windows = write("windows", lambda: keyed_windows(records))
-    sums = write("sums", lambda: windows.filter("complete").select("key", "window_index", "total"))
-    results = {"sums": sums}
-    results["pending"] = write("pending", lambda: windows.filter("not complete"))
-    for name, part in zip(("published", "rejected"), publishable(sums)):
-        results[name] = write(name, lambda part=part: part)
-    results["quarantine"] = write("quarantine", lambda: record_rows(records).filter(
-        F.col("reason").isNotNull()).select("partition", "offset", "reason"))
-    return results[output]
+    landed = runner.landed(spark, f"{run_dir}/records", RECORD_LOG)
+    valid = landed.filter(F.length("value") == 4).select(
+        "partition", "offset", utf8_text("key").alias("key"), int32_from_bytes("value").alias("value"),
+        runner.PART_COL, runner.BATCH_COL)
+    windows = f"{run_dir}/windows"
+    keyed_windows_state.update(valid, windows, WINDOW)
+    keyed_windows_state.publish(spark, windows, "published", lambda sums: publishable(sums)[0])
+    keyed_windows_state.publish(spark, windows, "rejected", lambda sums: publishable(sums)[1])
+    _quarantine_new(landed, f"{run_dir}/quarantine")
+    if output == "pending":
+        return keyed_windows_state.current(spark, windows, "pending").filter("records > 0").select(
+            "key", "window_index", "records", "total")
+    sums = keyed_windows_state.current(spark, windows, "sums")
+    if output == "sums":
+        return sums.select("key", "window_index", "total")
+    # A window that changed was published again: its newest record counts, if it has one.
+    newest = sums.select(utf8_bytes("key").alias("k"), F.col("window_index").alias("w"), F.col("edition").alias("e"))
+    if not keyed_windows_state.editions(spark, windows):
+        return spark.createDataFrame([], PUBLISHED).drop("edition")
+    return (spark.read.schema(PUBLISHED).parquet(f"{windows}/published")
+            .join(newest, F.col("key").eqNullSafe(F.col("k")) & (F.col("window_index") == F.col("w"))
+                  & (F.col("edition") == F.col("e")), "left_semi").drop("edition"))
+
+
+def _quarantine_new(landed: DataFrame, path: str) -> None:
+    """Add the unusable records of micro-batches that ``path`` does not cover yet."""
+    spark = landed.sparkSession
+    done = written_numbers(spark, path, "upto=")
+    new = landed.filter(F.col(runner.BATCH_COL) > (done[-1] if done else -1))
+    last = new.agg(F.max(runner.BATCH_COL)).first()[0]
+    if last is not None:
+        record_rows(new).filter(F.col("reason").isNotNull()).select(
+            "partition", "offset", "reason").write.mode("overwrite").parquet(f"{path}/upto={last}")
 
 
 def stream_global_count_sum_query(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,6 +42,43 @@ def test_lower_partition_may_arrive_last(spark, scratch):
     assert {(r.window_index, r.total) for r in got} == {(0, 10), (1, 20)}
 
 
+def test_keyed_stream_in_any_order(spark, odd, duck_odd, scratch):
+    run = f"{scratch}/run"
+    for i in (2, 0, 3, 1):  # one piece a run, so that most records arrive late
+        pieces = f"{scratch}/{i}"
+        stage(odd, "record_log", pieces, 4, i, i + 1)
+        spark.read.parquet(f"{pieces}/record_log.parquet").coalesce(1).write.mode("append").parquet(
+            f"{scratch}/log/record_log.parquet")
+        rec.stream_keyed_windows(spark, f"{scratch}/log", run)
+    for output, sql in (("sums", rec.KEYED_COUNT_SUM_SQL), ("published", rec.PUBLISHED_WINDOW_SUMS_SQL)):
+        assert_same_rows(rec.stream_keyed_windows(spark, f"{scratch}/log", run, output), duck_odd.sql(sql))
+    assert_same_rows(
+        rec.stream_keyed_windows(spark, f"{scratch}/log", run, "pending"),
+        duck_odd.sql(f"SELECT key, window_index, CAST(pending_count AS BIGINT) AS records, "
+                     f"pending_total AS total FROM ({rec.PENDING_WINDOW_SUMS_SQL})"))
+
+
+def test_only_new_and_changed_sums_are_published(spark, scratch):
+    # Records made up for this test: key a grows at its end, b gets a record in front.
+    def deliver(rows):
+        schema = "partition int, offset long, key binary, value binary, topic string, ts timestamp, " \
+                 "timestamp_type int"
+        spark.createDataFrame([(p, o, k, (1).to_bytes(4, "big"), "t", None, 0) for p, o, k in rows],
+                              schema).coalesce(1).write.mode("append").parquet(f"{scratch}/src/record_log.parquet")
+        rec.stream_keyed_windows(spark, f"{scratch}/src", f"{scratch}/run")
+
+    def editions():
+        rows = spark.read.parquet(f"{scratch}/run/windows/sums").collect()
+        found = sorted({r.edition for r in rows})
+        return [sorted((r.key, r.window_index) for r in rows if r.edition == e) for e in found]
+    deliver([(1, i, b"a") for i in range(25)] + [(1, 100 + i, b"b") for i in range(20)])
+    assert editions() == [[("a", 0), ("a", 1), ("b", 0), ("b", 1)]]
+    deliver([(1, 25 + i, b"a") for i in range(5)] + [(0, 7, b"b")])
+    assert editions()[1:] == [[("a", 2)]]  # the sums of b are as before, and one record is left over
+    rec.stream_keyed_windows(spark, f"{scratch}/src", f"{scratch}/run")
+    assert len(editions()) == 2
+
+
 def test_landing_drops_copies_of_earlier_runs(spark, odd, duck_odd, scratch):
     src, run = f"{scratch}/src", f"{scratch}/run"
     stage(odd, "record_log", src, 1)
