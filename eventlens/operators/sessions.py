@@ -1,45 +1,25 @@
 """Activity sessions: runs of a key's events with no idle gap of ``gap`` or more.
 
-A session starts at an event whose previous event of the same key is at
-least ``gap`` earlier (or that has none). Each event belongs to the latest
-start at or before it. Both steps run over range segments of ``(keys, ts)``
-(see ``segmented``): the previous event comes from a one-row halo, and the
-latest start is a running maximum inside the segment, completed by the
-latest start of the key's earlier segments (one row per segment piece). A
-key with a large share of the events is therefore spread over many tasks.
-Events at equal times share a segment and a session.
+A session starts at an event whose previous event of the same key is at least ``gap`` earlier
+(or that has none). Events at equal times share a session. See ``runs`` for how a key with a
+large share of the events is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators import segmented
+from eventlens.operators.runs import label_runs
 
 
 def sessionize(df: DataFrame, keys: list[str], ts: str, gap_us: int,
                out: str = "session_start", num_segments: int | None = None) -> DataFrame:
     """``df`` (rows with a null key or time removed) with the start time of
     each row's session in ``out``."""
-    rows = df.filter(F.col(ts).isNotNull())
-    for k in keys:
-        rows = rows.filter(F.col(k).isNotNull())
-    seg = segmented.segment(rows, keys, [ts], num_segments)
-    w = segmented.segment_window([ts])
-    prev = F.lag(ts).over(w)
+    rows = df.dropna(subset=[*keys, ts])
+    prev = F.lag(ts).over(segmented.segment_window([ts]))
     idle = F.unix_micros(ts) - F.unix_micros(prev)
-    marked = (segmented.with_halo(seg, [ts], before=1)
-              .withColumn("_start", F.when(prev.isNull() | (idle >= gap_us), F.col(ts)))
-              .filter(~F.col(segmented.HALO)).drop(segmented.HALO))
-    # Range frame: rows at equal times see the start among them.
-    upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    piece = [segmented.GK, segmented.SEG]
-    earlier = (Window.partitionBy(segmented.GK).orderBy(segmented.SEG)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carry = (marked.groupBy(*piece).agg(F.max("_start").alias("_last"))
-             .select(*piece, F.max("_last").over(earlier).alias("_in")))
-    return (marked.withColumn("_own", F.max("_start").over(upto))
-            .join(carry, piece)
-            .withColumn(out, F.greatest("_own", "_in"))
-            .drop(segmented.GK, segmented.SEG, "_start", "_own", "_in"))
+    return (label_runs(rows, keys, [ts], prev.isNull() | (idle >= gap_us), out, num_segments)
+            .withColumn(out, F.col(out).getField(ts)))

@@ -13,7 +13,7 @@ the keyed form numbers each key's records by ``(partition, offset)``. Sums are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,6 +146,50 @@ def committed_records(log: DataFrame) -> DataFrame:
     return committed.unionByName(records.filter("not transactional").select(*log.columns))
 
 
+def transaction_delays(log: DataFrame, block: int = 1 << 17) -> DataFrame:
+    """Every transaction of every partition with its outcome and the data records it holds back.
+
+    A producer's transactional records up to its next marker in the partition form one
+    transaction; without a marker it is open. Readers of committed data wait at the first record
+    of an open transaction, so a transaction holds back the other data records between its first
+    one and its end, or the partition's end.
+
+    How many data records lie before an offset is the sum of earlier blocks and a rank inside one
+    block, so no task scans a partition.
+    """
+    back = log.withColumn("_back", -F.col("offset"))
+    records = back.filter("kind = 0").dropDuplicates(["partition", "offset"])
+    ends = back.filter("kind != 0").select("partition", "producer_id", "_back", "offset",
+                                           F.col("kind").alias("ending"))
+    marked = asof_latest(records.filter("transactional").select("partition", "producer_id", "offset", "_back"),
+                         {"marker": ends}, ["partition", "producer_id"], "_back", "offset", "offset")
+    found = marked.groupBy("partition", "producer_id", F.col("marker.offset").alias("end_offset"),
+                           F.col("marker.ending").alias("ending")).agg(
+        F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("records")).checkpoint()
+    # Data records, firsts and ends in one order: each first and end learns how many came before.
+    points = records.select("partition", "offset", F.lit(1).alias("is_record"), F.lit(None).cast("long").alias("first"))
+    for at in ("first_offset", "end_offset"):
+        points = points.unionByName(found.filter(F.col(at).isNotNull()).select(
+            "partition", F.col(at).alias("offset"), F.lit(0).alias("is_record"), F.col("first_offset").alias("first")))
+    points = points.withColumn("block", F.floor(F.col("offset") / block))
+    sizes = points.groupBy("partition", "block").agg(F.sum("is_record").alias("n"))
+    along = Window.partitionBy("partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select("partition", "block", F.coalesce(F.sum("n").over(along), F.lit(0)).alias("earlier"))
+    within = Window.partitionBy("partition", "block").orderBy("offset", "is_record").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    counted = (points.withColumn("seen", F.sum("is_record").over(within)).filter("is_record = 0")
+               .join(sizes, ["partition", "block"])
+               .groupBy("partition", F.col("first").alias("first_offset"))
+               .agg(F.min(F.col("earlier") + F.col("seen")).alias("before_first"),
+                    F.max(F.col("earlier") + F.col("seen")).alias("before_end")))
+    whole = records.groupBy("partition").agg(F.count(F.lit(1)).alias("in_partition"))
+    upto = F.when(F.col("end_offset").isNull(), F.col("in_partition")).otherwise(F.col("before_end"))
+    outcome = (F.when(F.col("ending") == 1, "committed").when(F.col("ending") == 2, "aborted").otherwise("open"))
+    return (found.join(counted, ["partition", "first_offset"]).join(whole, "partition")
+            .select("partition", "producer_id", "first_offset", "end_offset", outcome.alias("outcome"),
+                    "records", (upto - F.col("before_first") - F.col("records")).alias("held_back")))
+
+
 def publishable(sums: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split window sums into records to publish and totals that do not fit
     32 bits. Published records carry the key as UTF-8 bytes and the total as
@@ -208,6 +252,11 @@ def read_committed_records_query(spark: SparkSession, base_dir: str) -> DataFram
     return committed_records(read_table(spark, base_dir, "txn_log"))
 
 
+def transaction_delays_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Slow, aborted and open transactions with the records that they hold back."""
+    return transaction_delays(read_table(spark, base_dir, "txn_log"))
+
+
 def approx_key_frequencies_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys holding at least 1% of all records, from a bounded summary."""
     once = distinct_records(_raw(spark, base_dir)).select(utf8_text("key").alias("key"))
@@ -281,6 +330,21 @@ READ_COMMITTED_RECORDS_SQL = """
         AND d.producer_id = m.producer_id AND d."offset" <= m.ended_at
     WHERE NOT d.transactional OR m.ending = 1"""
 
+TRANSACTION_DELAYS_SQL = """
+    WITH d AS (SELECT DISTINCT "partition", "offset", producer_id, transactional FROM txn_log WHERE kind = 0),
+         m AS (SELECT DISTINCT "partition", producer_id, "offset" AS ended_at, kind FROM txn_log WHERE kind <> 0),
+         t AS (SELECT d."partition", d.producer_id, min("offset") AS first_offset, ended_at AS end_offset,
+                      kind, count(*) AS records
+               FROM d ASOF LEFT JOIN m ON d."partition" = m."partition"
+                   AND d.producer_id = m.producer_id AND d."offset" <= m.ended_at
+               WHERE transactional GROUP BY 1, 2, 4, 5)
+    SELECT t."partition", t.producer_id, first_offset, end_offset,
+           CASE kind WHEN 1 THEN 'committed' WHEN 2 THEN 'aborted' ELSE 'open' END AS outcome, records,
+           count(d."offset") - records AS held_back
+    FROM t JOIN d ON d."partition" = t."partition" AND d."offset" >= first_offset
+                 AND (end_offset IS NULL OR d."offset" < end_offset)
+    GROUP BY 1, 2, 3, 4, kind, records"""
+
 RECORD_LOG_LANDING_SQL = "SELECT DISTINCT * FROM record_log"
 
 

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from eventlens.functions.codecs import decimal_number, json_number
 from eventlens.operators import segmented
 from eventlens.operators.ordered import asof_latest, latest_by_key
+from eventlens.operators.runs import label_runs
 from eventlens.session import new_run_dir
 from eventlens.sources.tables import read_table, read_table_stream
 from eventlens.streaming import ordered, runner
@@ -119,8 +120,12 @@ def is_checked() -> F.Column:
     return F.col("avg_temperature").isNotNull() & F.col("threshold").isNotNull()
 
 
+def deviation() -> F.Column:
+    return F.abs(F.col("avg_temperature") - F.col("tempk"))
+
+
 def is_alarm() -> F.Column:
-    return is_checked() & (F.abs(F.col("avg_temperature") - F.col("tempk")) > F.col("threshold"))
+    return is_checked() & (deviation() > F.col("threshold"))
 
 
 def coherence_alarms(context: DataFrame) -> DataFrame:
@@ -134,6 +139,44 @@ def alarm_messages(alarms: DataFrame) -> DataFrame:
                          "site", F.lit(ALARM_TEXT).alias("payload"))
 
 
+def alarm_incidents(context: DataFrame, num_segments: int | None = None) -> DataFrame:
+    """Unbroken runs of alarming observations of a site, with their start, end, number of alarms
+    and largest deviation. Any observation without an alarm ends an incident."""
+    order = ["ts", "obs_id"]
+    flagged = context.withColumn("alarm", F.coalesce(is_alarm(), F.lit(False)))
+    before = F.lag("alarm").over(segmented.segment_window(order))
+    runs = label_runs(flagged, ["site"], order, F.col("alarm") & ~F.coalesce(before, F.lit(False)),
+                      "first", num_segments)
+    return (runs.filter("alarm").groupBy("site", "first")
+            .agg(F.max("ts").alias("ended_at"), F.count(F.lit(1)).alias("alarms"),
+                 F.max(deviation()).alias("max_deviation"))
+            .select("site", F.col("first.obs_id").alias("first_obs_id"), F.col("first.ts").alias("started_at"),
+                    "ended_at", "alarms", "max_deviation"))
+
+
+def threshold_advice(context: DataFrame, tolerated: float = 0.05,
+                     num_segments: int | None = None) -> DataFrame:
+    """Per site, the smallest threshold that at most a ``tolerated`` share of its observations
+    exceed. The thresholds that the site has used play no part.
+
+    Deviations are sorted into range segments. From their sizes follows which segment of a site
+    holds the wanted one, and only those segments are ranked.
+    """
+    rows = context.filter(F.col("avg_temperature").isNotNull()).select("site", deviation().alias("threshold"))
+    seg = segmented.segment(rows, ["site"], ["threshold"], num_segments)
+    piece = [segmented.GK, segmented.SEG]
+    site = Window.partitionBy(segmented.GK)
+    before = F.sum("n").over(site.orderBy(segmented.SEG).rowsBetween(Window.unboundedPreceding, -1))
+    allowed = F.floor(F.col("observations") * F.lit(tolerated).cast("decimal(9,8)"))
+    wanted = (seg.groupBy(*piece).agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("observations", F.sum("n").over(site))
+              .withColumn("place", F.col("observations") - allowed - F.coalesce(before, F.lit(0)))
+              .filter(F.col("place").between(1, F.col("n"))))
+    place = F.row_number().over(segmented.segment_window(["threshold"]))
+    return (seg.join(wanted, piece).withColumn("own_place", place).filter("own_place = place")
+            .select("site", "observations", "threshold"))
+
+
 def daily_alarm_counts(context: DataFrame) -> DataFrame:
     """Per site and UTC day: observations, checked ones and alarms."""
     utc_day = F.date_from_unix_date(F.expr("unix_micros(ts) div 86400000000").cast("int"))
@@ -250,6 +293,21 @@ def coherence_alarms_query(spark: SparkSession, base_dir: str) -> DataFrame:
                                                 _obs(spark, base_dir)))
 
 
+def alarm_incidents_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lasting disturbances per site, each reported once."""
+    return alarm_incidents(context_from_tables(_messages(spark, base_dir), _obs(spark, base_dir)))
+
+
+def threshold_advice_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The smallest threshold per site that keeps alarms to 5% of its observations."""
+    context = asof_latest(
+        reference_observations(_obs(spark, base_dir)),
+        {"avg": moving_average(readings(_messages(spark, base_dir))).select(
+            "site", "ts", "msg_id", "avg_temperature")},
+        keys=["site"], ts="ts", tie="msg_id", left_tie="obs_id")
+    return threshold_advice(context.select("site", "tempk", "avg.avg_temperature"))
+
+
 def site_alarm_daily_counts_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observations, checks and alarms per site and day."""
     return daily_alarm_counts(context_from_tables(_messages(spark, base_dir),
@@ -328,6 +386,22 @@ COHERENCE_ALARMS_SQL = f"""
     WHERE avg_temperature IS NOT NULL AND threshold IS NOT NULL
       AND abs(avg_temperature - tempk) > threshold"""
 
+ALARM_INCIDENTS_SQL = f"""
+    WITH c AS (SELECT *, COALESCE(abs(avg_temperature - tempk) > threshold, FALSE) AS alarm
+               FROM ({_CONTEXT_SQL})),
+         r AS (SELECT *, sum(CASE WHEN alarm THEN 0 ELSE 1 END)
+                         OVER (PARTITION BY site ORDER BY ts, obs_id) AS quiet FROM c)
+    SELECT site, arg_min(obs_id, (ts, obs_id)) AS first_obs_id, min(ts) AS started_at,
+           max(ts) AS ended_at, count(*) AS alarms, max(abs(avg_temperature - tempk)) AS max_deviation
+    FROM r WHERE alarm GROUP BY site, quiet"""
+
+THRESHOLD_ADVICE_SQL = f"""
+    WITH d AS (SELECT site, abs(avg_temperature - tempk) AS d FROM ({_CONTEXT_SQL})
+               WHERE avg_temperature IS NOT NULL),
+         r AS (SELECT site, d, row_number() OVER (PARTITION BY site ORDER BY d DESC) AS place,
+                      count(*) OVER (PARTITION BY site) AS n FROM d)
+    SELECT site, n AS observations, d AS threshold FROM r WHERE place = n * 5 // 100 + 1"""
+
 PUBLISHED_ALARMS_SQL = f"""
     SELECT 'sensors/alarm' AS topic, obs_id AS msg_id, site,
            'temperature not coherent' AS payload FROM ({COHERENCE_ALARMS_SQL})"""

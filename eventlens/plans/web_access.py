@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.operators import sketches
+from eventlens.operators import segmented, sketches
 from eventlens.operators.sessions import sessionize
 from eventlens.operators.topk import count_by, top_k, top_k_per_group
 from eventlens.operators.windows import windowed_counts
@@ -152,6 +152,99 @@ def user_sessions(log: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
         F.countDistinct("page").alias("distinct_pages"))
 
 
+def page_transitions(log: DataFrame, within_s: int = SESSION_GAP_S,
+                     num_segments: int | None = None) -> DataFrame:
+    """How often users go from one page to another, and the share of all moves from the first.
+
+    A move is an access to another page than the user's access before it, at most ``within_s``
+    earlier. Accesses are ordered by time, then page, so a repeated line stands beside its copy
+    and adds no move. Rows without a user, page or time are left out.
+    """
+    order = ["access_time", "page"]
+    w = segmented.segment_window(order)
+    rows = segmented.framed(
+        log.select("user_id", *order).dropna(), ["user_id"], order,
+        {"from_page": F.lag("page").over(w), "_before": F.lag("access_time").over(w)}, before=1,
+        num_segments=num_segments)
+    soon = F.unix_micros("access_time") - F.unix_micros("_before") <= within_s * 1_000_000
+    moves = count_by(rows.filter((F.col("page") != F.col("from_page")) & soon)
+                     .withColumnRenamed("page", "to_page"), ["from_page", "to_page"], "moves")
+    return _with_share(moves, "from_page", "moves")
+
+
+def _with_share(counts: DataFrame, group: str, count: str) -> DataFrame:
+    """``counts`` with each row's ``share`` of its group's total."""
+    total = F.sum(count).over(Window.partitionBy(group))
+    return counts.withColumn("share", F.col(count) / total)
+
+
+def related_pages(log: DataFrame, k: int = 10, least: int = 3, block: int = 64) -> DataFrame:
+    """For every page, the ``k`` pages whose visitors overlap most with its own.
+
+    Two pages are related when at least ``least`` users visited both; ``similarity`` is the shared
+    part of all their users. Every user counts. The pages of a user are cut into blocks and each
+    pair of blocks is worked out by itself, so a user who visited very many pages is spread over
+    many tasks, and pairs are counted before they are shuffled.
+    """
+    visits = log.select("user_id", "page").dropna().distinct()
+    users = count_by(visits, ["page"], "users")
+    lists = (visits.withColumn("block", F.pmod(F.xxhash64("page"), F.lit(block)))
+             .groupBy("user_id", "block").agg(F.array_sort(F.collect_list("page")).alias("pages")))
+    other = lists.select("user_id", F.col("block").alias("other_block"), F.col("pages").alias("other_pages"))
+    pairs = (lists.join(other, "user_id").filter("block <= other_block")
+             .select(F.explode("pages").alias("a"), "other_pages", (F.col("block") == F.col("other_block")).alias("same"))
+             .select("a", "same", F.explode("other_pages").alias("b")).filter("not same or a < b"))
+    shared = count_by(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
+                      ["a", "b"], "shared_users").filter(F.col("shared_users") >= least)
+    sized = (shared.join(users.select(F.col("page").alias("a"), F.col("users").alias("users_a")), "a")
+             .join(users.select(F.col("page").alias("b"), F.col("users").alias("users_b")), "b"))
+    union = F.col("users_a") + F.col("users_b") - F.col("shared_users")
+    sized = sized.withColumn("similarity", F.col("shared_users") / union)
+    both = sized.select(F.inline(F.array(*(
+        F.struct(F.col(x).alias("page"), F.col(y).alias("related_page"), "shared_users", "similarity")
+        for x, y in (("a", "b"), ("b", "a"))))))
+    ranked = top_k_per_group(both, ["page"], [F.col("similarity").desc(), F.col("related_page").asc()], k)
+    return ranked.select("page", "rank", "related_page", "shared_users", "similarity")
+
+
+def traffic_sources(log: DataFrame) -> DataFrame:
+    """Accesses per page and referring host, with the share of all accesses of the page.
+
+    The host stands between ``://`` and the next ``/``, ``?``, ``#`` or end, without user name and
+    port, in lower case. A blank referrer is ``(direct)``, one without a host ``(unknown)``.
+    """
+    place = F.regexp_extract("referrer", "(?s)^.*?://([^/?#]*)", 1)
+    host = F.lower(F.regexp_replace(F.regexp_replace(place, "(?s)^.*@", ""), r"(?s):[^\]]*$", ""))
+    source = (F.when(F.coalesce(F.col("referrer"), F.lit("")).rlike(r"^\s*$"), F.lit("(direct)"))
+              .when(host == "", F.lit("(unknown)")).otherwise(host))
+    return _with_share(count_by(log.select("page", source.alias("source")), ["page", "source"]),
+                       "page", "visits")
+
+
+def user_retention(log: DataFrame) -> DataFrame:
+    """Per day of first access, how many of its users are active again on each later day.
+
+    One row per cohort and day up to the latest day of the log, also where nobody came back. Days
+    are UTC dates; rows without a user or time are left out.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("access_time") / 86_400_000_000).cast("int"))
+    rows = log.filter("user_id is not null and access_time is not null").select("user_id", day.alias("day"))
+    active = rows.distinct()
+    first = rows.groupBy("user_id").agg(F.min("day").alias("cohort_day"))
+    number = F.datediff("day", "cohort_day").alias("day_number")
+    back = active.join(first, "user_id").groupBy("cohort_day", number).agg(
+        F.count(F.lit(1)).alias("active_users"))
+    cohorts = back.filter("day_number = 0").select("cohort_day", F.col("active_users").alias("cohort_users"))
+    last = F.lit(rows.agg(F.max("day")).first()[0]).cast("date")
+    days = cohorts.select(
+        "cohort_day", "cohort_users",
+        F.explode(F.sequence(F.lit(0), F.datediff(last, "cohort_day"))).alias("day_number"))
+    users = F.coalesce("active_users", F.lit(0))
+    return days.join(back, ["cohort_day", "day_number"], "left").select(
+        "cohort_day", "day_number", "cohort_users", users.cast("long").alias("active_users"),
+        (users / F.col("cohort_users")).alias("retention"))
+
+
 def duration_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile of time on page, per page.
 
@@ -267,6 +360,26 @@ def page_session_counts_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return user_sessions(_log(spark, base_dir))
 
 
+def page_transitions_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages users open next, from every page."""
+    return page_transitions(_log(spark, base_dir))
+
+
+def related_pages_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten pages most related to every page."""
+    return related_pages(_log(spark, base_dir))
+
+
+def traffic_sources_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accesses and their share per page and referring host."""
+    return traffic_sources(_log(spark, base_dir))
+
+
+def user_retention_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The share of each day's new users who are active on later days."""
+    return user_retention(_log(spark, base_dir))
+
+
 def page_duration_quantiles_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of time on page."""
     return duration_quantiles(_log(spark, base_dir))
@@ -504,6 +617,49 @@ PAGE_SESSION_COUNTS_SQL = """
            count(*) AS accesses, count(DISTINCT page) AS distinct_pages
     FROM s GROUP BY user_id, session_no"""
 
+PAGE_TRANSITIONS_SQL = """
+    WITH a AS (SELECT page, access_time, lag(page) OVER w AS from_page,
+                      lag(access_time) OVER w AS before
+               FROM web_access
+               WHERE user_id IS NOT NULL AND page IS NOT NULL AND access_time IS NOT NULL
+               WINDOW w AS (PARTITION BY user_id ORDER BY access_time, page)),
+         m AS (SELECT from_page, page AS to_page, count(*) AS moves FROM a
+               WHERE page <> from_page AND access_time - before <= INTERVAL 30 MINUTE GROUP BY 1, 2)
+    SELECT *, moves / sum(moves) OVER (PARTITION BY from_page) AS share FROM m"""
+
+RELATED_PAGES_SQL = """
+    WITH v AS (SELECT DISTINCT user_id, page FROM web_access WHERE user_id IS NOT NULL AND page IS NOT NULL),
+         u AS (SELECT page, count(*) AS n FROM v GROUP BY 1),
+         s AS (SELECT a.page, b.page AS related_page, count(*) AS shared_users
+               FROM v a JOIN v b ON a.user_id = b.user_id AND a.page <> b.page GROUP BY 1, 2 HAVING count(*) >= 3),
+         r AS (SELECT s.*, shared_users / (x.n + y.n - shared_users) AS similarity
+               FROM s JOIN u x ON x.page = s.page JOIN u y ON y.page = s.related_page)
+    SELECT page, CAST(row_number() OVER (PARTITION BY page ORDER BY similarity DESC, related_page) AS INTEGER)
+           AS rank, related_page, shared_users, similarity FROM r QUALIFY rank <= 10"""
+
+TRAFFIC_SOURCES_SQL = r"""
+    WITH h AS (SELECT page, referrer, lower(regexp_replace(regexp_replace(
+                   regexp_extract(referrer, '^.*?://([^/?#]*)', 1, 's'), '^.*@', '', 's'), ':.*$', '', 's')) AS host
+               FROM web_access),
+         c AS (SELECT page, CASE WHEN referrer IS NULL OR regexp_full_match(referrer, '\s*') THEN '(direct)'
+                                 WHEN host = '' THEN '(unknown)' ELSE host END AS source, count(*) AS visits
+               FROM h GROUP BY 1, 2)
+    SELECT *, visits / sum(visits) OVER (PARTITION BY page) AS share FROM c"""
+
+USER_RETENTION_SQL = """
+    WITH a AS (SELECT DISTINCT user_id, CAST(access_time AS DATE) AS day FROM web_access
+               WHERE user_id IS NOT NULL AND access_time IS NOT NULL),
+         f AS (SELECT user_id, min(day) AS cohort_day FROM a GROUP BY 1),
+         c AS (SELECT cohort_day, count(*) AS cohort_users FROM f GROUP BY 1),
+         d AS (SELECT c.*, CAST(n AS INTEGER) AS day_number
+               FROM c, range((SELECT max(day) - min(day) FROM a) + 1) r(n)
+               WHERE cohort_day + CAST(n AS INTEGER) <= (SELECT max(day) FROM a)),
+         b AS (SELECT cohort_day, day - cohort_day AS day_number, count(*) AS n
+               FROM a JOIN f USING (user_id) GROUP BY 1, 2)
+    SELECT d.cohort_day, d.day_number, cohort_users, COALESCE(n, 0) AS active_users,
+           COALESCE(n, 0) / cohort_users AS retention
+    FROM d LEFT JOIN b ON d.cohort_day = b.cohort_day AND d.day_number = b.day_number"""
+
 ACCESS_LOG_CSV_ROUND_TRIP_SQL = "SELECT * FROM web_access"
 
 ACCESS_LOG_INGEST_SQL = """

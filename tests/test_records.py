@@ -21,6 +21,7 @@ BATCH = [
     (rec.keyed_count_sum_query, rec.KEYED_COUNT_SUM_SQL),
     (rec.pending_window_sums_query, rec.PENDING_WINDOW_SUMS_SQL),
     (rec.record_log_replay_query, rec.RECORD_LOG_REPLAY_SQL),
+    (rec.transaction_delays_query, rec.TRANSACTION_DELAYS_SQL),
     (rec.read_committed_records_query, rec.READ_COMMITTED_RECORDS_SQL),
 ]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -19,6 +20,8 @@ BATCH = [
     (se.moving_average_query, se.MOVING_AVERAGE_SQL),
     (se.asof_context_query, se.ASOF_CONTEXT_SQL),
     (se.coherence_alarms_query, se.COHERENCE_ALARMS_SQL),
+    (se.alarm_incidents_query, se.ALARM_INCIDENTS_SQL),
+    (se.threshold_advice_query, se.THRESHOLD_ADVICE_SQL),
     (se.site_alarm_daily_counts_query, se.SITE_ALARM_DAILY_COUNTS_SQL),
     (se.sensor_reference_calibration_query, se.SENSOR_REFERENCE_CALIBRATION_SQL),
 ]
@@ -80,3 +83,34 @@ def test_quantiles_within_rank_bounds(spark, sf, duck):
             lo = values.index(got) + 1
             hi = n - values[::-1].index(got)
             assert lo - 0.01 * n <= math.ceil(p * n) <= hi + 0.01 * n
+
+
+def test_incidents_span_segments(spark):
+    # One site alarms for most of the time, so its incidents run over several segments.
+    rng = random.Random(2)
+    rows, quiet = [], 0.02
+    for site, n in ((1, 4000), (2, 50)):
+        for i in range(n):
+            alarm = rng.random() > quiet
+            rows.append((len(rows), site, _at(i // 2), 290.0 + rng.random(), 280.0, 5.0 if alarm else 50.0))
+    rows.append((len(rows), 3, _at(0), 1.0, None, 5.0))
+    want, run = set(), []
+    for r in [*sorted(rows, key=lambda r: (r[1], r[2], r[0])), (None,) * 6]:
+        alarm = r[4] is not None and abs(r[4] - r[3]) > r[5]
+        if run and not (alarm and r[1] == run[0][1]):
+            want.add((run[0][1], run[0][0], run[0][2], run[-1][2], len(run), max(x[3] - 280 for x in run)))
+            run = []
+        if alarm:
+            run.append(r)
+    context = spark.createDataFrame(rows, "obs_id long, site long, ts timestamp, tempk double, "
+                                          "avg_temperature double, threshold double")
+    got = {tuple(r) for r in se.alarm_incidents(context, num_segments=13).collect()}
+    assert got == want
+
+
+def test_advised_threshold_is_the_smallest_that_serves(spark):
+    rows = [(1, float(i % 40), 0.0) for i in range(1000)] + [(2, float(i), 0.0) for i in range(19)]
+    rows += [(3, 5.0, None)]
+    context = spark.createDataFrame(rows, "site long, tempk double, avg_temperature double")
+    got = {r.site: (r.observations, r.threshold) for r in se.threshold_advice(context, num_segments=7).collect()}
+    assert got == {1: (1000, 37.0), 2: (19, 18.0)}

@@ -13,6 +13,10 @@ from eventlens.plans import web_access as wa
 from eventlens.sources.tables import PAGE_HITS, WEB_ACCESS
 
 BATCH = [
+    (wa.page_transitions_query, wa.PAGE_TRANSITIONS_SQL),
+    (wa.related_pages_query, wa.RELATED_PAGES_SQL),
+    (wa.traffic_sources_query, wa.TRAFFIC_SOURCES_SQL),
+    (wa.user_retention_query, wa.USER_RETENTION_SQL),
     (wa.page_session_counts_query, wa.PAGE_SESSION_COUNTS_SQL),
     (wa.page_counts_query, wa.PAGE_COUNTS_SQL),
     (wa.top_pages_query, wa.TOP_PAGES_SQL),
@@ -32,7 +36,7 @@ def test_batch_matches_sql(spark, sf, duck, query, sql):
     assert_same_rows(query(spark, sf), duck.sql(sql))
 
 
-@pytest.mark.parametrize("query,sql", BATCH[:9], ids=[q.__name__ for q, _ in BATCH[:9]])
+@pytest.mark.parametrize("query,sql", BATCH[:13], ids=[q.__name__ for q, _ in BATCH[:13]])
 def test_batch_matches_sql_on_odd_rows(spark, odd, duck_odd, query, sql):
     assert_same_rows(query(spark, odd), duck_odd.sql(sql))
 
