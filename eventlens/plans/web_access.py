@@ -15,7 +15,7 @@ the hit dedupe runs after it, so only top-page hits are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,7 @@ from eventlens.operators.sessions import sessionize
 from eventlens.operators.topk import count_by, top_k, top_k_per_group
 from eventlens.operators.windows import windowed_counts
 from eventlens.session import new_run_dir
-from eventlens.sources.files import is_written
+from eventlens.sources.files import is_written, written_numbers
 from eventlens.sources.tables import PAGE_HITS, WEB_ACCESS, read_table, read_table_stream
 from eventlens.streaming import runner
 
@@ -403,7 +403,20 @@ def access_log_ingest_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ streams
 
-WINDOW_COUNTS = "page int, window_start timestamp, window_end timestamp, visits long"
+WINDOW_COUNTS = T.StructType([
+    T.StructField("page", T.IntegerType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()), T.StructField("visits", T.LongType()),
+])
+HOUR_COUNTS = T.StructType([
+    T.StructField("page", T.IntegerType()), T.StructField("hour_start", T.TimestampType()),
+    T.StructField("hits", T.LongType()),
+])
+
+
+def utc_day(ts: str) -> Column:
+    """The number of the UTC day that holds ``ts``."""
+    return F.floor(F.unix_micros(ts) / 86_400_000_000)
+
 
 def fixed_top_pages(spark: SparkSession, log: DataFrame, run_dir: str) -> DataFrame:
     """The top pages of a run: found once, and read again when the run resumes."""
@@ -417,19 +430,22 @@ def stream_sliding_page_counts(spark: SparkSession, log: DataFrame, hits_stream:
                                run_dir: str, with_baseline: bool = False) -> DataFrame:
     """Sliding window counts per top page over a hit stream.
 
-    Every micro-batch lands its new hits and writes their window counts; the table is the sum
-    of those. So a hit counts however late it is, a copy never does, and no state grows.
+    Every micro-batch lands its new hits, however late they are, and writes the current count of
+    each window that they change, with its ``baseline`` and ``comparison``, to ``changes``. Those
+    rows are the feed of updates; the newest row of each window is the result.
     """
     top = fixed_top_pages(spark, log, run_dir)
+    windows = ["page", "window_start", "window_end"]
 
     def count(batch: DataFrame, batch_id: int) -> None:
         new = runner.land_once(restrict_to_pages(batch, top), f"{run_dir}/hits", batch_id,
                                ["hit_id"])
-        runner.write_batch(windowed_counts(new, ["page"], "ts", WINDOW_SIZE, WINDOW_SLIDE),
-                           f"{run_dir}/counts", batch_id)
+        changed = runner.raise_totals(
+            windowed_counts(new, ["page"], "ts", WINDOW_SIZE, WINDOW_SLIDE), f"{run_dir}/counts",
+            batch_id, windows, "visits", utc_day("window_start"))
+        runner.write_batch(baseline_difference(changed, top), f"{run_dir}/changes", batch_id)
     runner.foreach_batch_exactly_once(hits_stream, count, f"{run_dir}/checkpoint")
-    counts = (spark.read.schema(WINDOW_COUNTS).parquet(f"{run_dir}/counts")
-              .groupBy("page", "window_start", "window_end").agg(F.sum("visits").alias("visits")))
+    counts = runner.read_totals(spark, f"{run_dir}/counts", WINDOW_COUNTS, windows)
     return baseline_difference(counts, top) if with_baseline else counts
 
 
@@ -512,6 +528,57 @@ def web_access_analysis_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return web_access_analysis(spark, log, read_table_stream(spark, base_dir, "page_hits"), run)
 
 
+def surges(counts: DataFrame, lines: DataFrame, factor: int = 3, least: int = 10) -> DataFrame:
+    """Hits per page and hour next to those expected from the page's share of the log lines.
+
+    ``lines`` counts the log lines of each page. A surge has at least ``least`` hits and
+    ``factor`` times the expected ones, compared in whole numbers.
+    """
+    in_log = lines.agg(F.sum("visits")).first()[0] or 0
+    hours = counts.groupBy("hour_start").agg(F.sum("hits").alias("hour_hits"))
+    known = (counts.join(hours, "hour_start").join(lines, "page", "left")
+             .withColumn("visits", F.coalesce("visits", F.lit(0))))
+    expected = F.col("hour_hits") * F.col("visits") / max(in_log, 1)
+    surge = (F.col("hits") >= least) & (F.col("hits") * in_log >= factor * F.col("hour_hits") * F.col("visits"))
+    return known.select("page", "hour_start", "hits", expected.alias("expected"), surge.alias("surge"))
+
+
+def monitor_traffic(spark: SparkSession, log: DataFrame, hits_stream: DataFrame, run_dir: str) -> DataFrame:
+    """Count hits per page and hour over a stream and compare them with the access log.
+
+    The log is counted once for a run. Pages and hours with a surge go to ``alerts`` when it is
+    first seen after the available hits; later hits can lower it again in the result, which the
+    alert outlives.
+    """
+    lines = f"{run_dir}/lines"
+    if not is_written(spark, lines):
+        page_counts(log.filter(F.col("page").isNotNull())).write.mode("overwrite").parquet(lines)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        new = runner.land_once(batch.filter(F.col("page").isNotNull()), f"{run_dir}/hits", batch_id,
+                               ["hit_id"])
+        hourly = windowed_counts(new, ["page"], "ts", "1 hour", name="hits").select(
+            "page", F.col("window_start").alias("hour_start"), "hits")
+        runner.raise_totals(hourly, f"{run_dir}/counts", batch_id, ["page", "hour_start"], "hits",
+                            utc_day("hour_start"))
+    runner.foreach_batch_exactly_once(hits_stream, count, f"{run_dir}/checkpoint")
+    counts = runner.read_totals(spark, f"{run_dir}/counts", HOUR_COUNTS, ["page", "hour_start"])
+    found = surges(counts, spark.read.parquet(lines))
+    alerts = written_numbers(spark, f"{run_dir}/alerts", "alert=")
+    new = found.filter("surge").drop("surge")
+    if alerts:
+        new = new.join(spark.read.parquet(f"{run_dir}/alerts").select("page", "hour_start"),
+                       ["page", "hour_start"], "left_anti")
+    new.write.mode("overwrite").parquet(f"{run_dir}/alerts/alert={len(alerts)}")
+    return found
+
+
+def traffic_surge_monitor_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages and hours with far more hits than the access log leads one to expect."""
+    return monitor_traffic(spark, _log(spark, base_dir), read_table_stream(spark, base_dir, "page_hits"),
+                           new_run_dir(spark, "traffic-surges"))
+
+
 SUMMARY = "item string, count long, seen long"
 
 
@@ -577,6 +644,16 @@ WEB_ACCESS_ANALYSIS_SQL = f"""
            t.visits - c.visits AS comparison
     FROM ({_SLIDING_SQL}) c JOIN ({_TOP_SQL}) t ON c.page = t.page"""
 
+TRAFFIC_SURGE_MONITOR_SQL = """
+    WITH l AS (SELECT page, count(*) AS n FROM web_access WHERE page IS NOT NULL GROUP BY 1),
+         h AS (SELECT page, date_trunc('hour', ts) AS hour_start, count(*) AS hits
+               FROM (SELECT DISTINCT hit_id, ts, page FROM page_hits WHERE page IS NOT NULL) GROUP BY 1, 2),
+         e AS (SELECT h.*, sum(hits) OVER (PARTITION BY hour_start) * COALESCE(n, 0) AS weighed,
+                      (SELECT sum(n) FROM l) AS total
+               FROM h LEFT JOIN l ON h.page = l.page)
+    SELECT page, hour_start, hits, weighed / total AS expected,
+           hits >= 10 AND hits * total >= 3 * weighed AS surge FROM e"""
+
 TUMBLING_PAGE_COUNTS_SQL = """
     SELECT page, date_trunc('minute', ts) AS window_start,
            date_trunc('minute', ts) + INTERVAL 1 MINUTE AS window_end, count(*) AS visits

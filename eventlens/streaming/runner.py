@@ -1,6 +1,6 @@
 """Running streaming queries into checkpointed sinks.
 
-Four sink shapes cover every stream in the library:
+Five sink shapes cover every stream in the library:
 
 * ``append_to_table`` - Spark's file sink. Its commit log under the checkpoint
   makes every micro-batch land exactly once, also after a crash and restart.
@@ -9,6 +9,7 @@ Four sink shapes cover every stream in the library:
   ``batch_id`` folder with overwrite, so a replayed batch replaces itself; the
   current table is the latest row per key across batches (``read_latest``).
 * ``land_once`` - for tables that hold every id once, however late a copy comes.
+* ``raise_totals`` - for counts that grow: each micro-batch writes the new totals it causes.
 * ``foreach_batch_exactly_once`` - for jobs that need custom per-batch logic;
   the batch function receives ``batch_id`` and writes idempotently.
 
@@ -100,6 +101,35 @@ def land_once(batch: DataFrame, path: str, batch_id: int, ids: list[str]) -> Dat
             .select(batch.columns))
 
 
+def raise_totals(new: DataFrame, path: str, batch_id: int, keys: list[str], total: str,
+                 part: Column) -> DataFrame:
+    """Add the counts that a micro-batch brings to the running totals, and return what changed.
+
+    ``new`` has one row for each of ``keys`` that the batch counts, with the number to add in
+    ``total``. Every changed row is written once with its new total. The table is kept by
+    ``part``, a number that follows from the keys, and only the parts that the batch touches are
+    read. ``read_totals`` gives the current table.
+    """
+    spark = new.sparkSession
+    if batch_id > 0:
+        touched = [r[0] for r in new.select(part.cast("long")).distinct().collect()]
+        before = landed(spark, path, new.schema).filter(
+            F.col(PART_COL).isin(touched) & (F.col(BATCH_COL) < batch_id))
+        known = before.groupBy(*keys).agg(F.max_by(total, BATCH_COL).alias("_known"))
+        new = new.join(known, keys, "left").withColumn(
+            total, F.col(total) + F.coalesce("_known", F.lit(0))).drop("_known")
+    land(new, path, batch_id, part)
+    return landed(spark, path, new.schema).filter(F.col(BATCH_COL) == batch_id).drop(PART_COL, BATCH_COL)
+
+
+def read_totals(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The current table that ``raise_totals`` keeps: the newest total of all ``keys``."""
+    rest = [f.name for f in schema.fields if f.name not in keys]
+    newest = F.max_by(F.struct(*rest), BATCH_COL).alias("_newest")
+    return (landed(spark, path, schema).groupBy(*keys).agg(newest).select(*keys, "_newest.*")
+            .select(*schema.fieldNames()))
+
+
 def upsert_changelog(df: DataFrame, path: str, checkpoint: str,
                      timeout_s: float | None = None) -> None:
     """Write an update-mode stream as a changelog of per-batch row versions."""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from compare import assert_same_rows
 from eventlens.plans import web_access as wa
-from eventlens.sources.tables import read_table, read_table_stream
+from eventlens.sources.tables import PAGE_HITS, WEB_ACCESS, read_table, read_table_stream
 from streams import stage
 
 
@@ -21,6 +23,36 @@ def test_sliding_counts_stream_equals_batch_across_restart(spark, odd, duck_odd,
                      duck_odd.sql(wa.BASELINE_DIFFERENCE_SQL))
 
 
+def test_every_batch_writes_the_windows_it_changed(spark, scratch):
+    # Hits made up for this test: the second batch adds a late hit to the first window.
+    at = lambda s: dt.datetime(2024, 3, 1, 12, 0, s)
+    log = spark.createDataFrame([(1, 7, at(0), 1.0, "")] * 5, WEB_ACCESS)
+
+    def deliver(hits):
+        spark.createDataFrame(hits, PAGE_HITS).coalesce(1).write.mode("append").parquet(
+            f"{scratch}/page_hits.parquet")
+        wa.stream_sliding_page_counts(spark, log, read_table_stream(spark, scratch, "page_hits"), f"{scratch}/run")
+        rows = spark.read.parquet(f"{scratch}/run/changes").collect()
+        last = max(r.batch_id for r in rows)
+        return {(r.window_start.second, r.visits, r.comparison) for r in rows if r.batch_id == last}
+    assert deliver([(1, at(8), 7), (2, at(8), 7), (3, at(30), 7)]) == {
+        (0, 2, 3), (4, 2, 3), (8, 2, 3), (24, 1, 4), (28, 1, 4)}
+    assert deliver([(4, at(1), 7), (1, at(8), 7)]) == {(56, 1, 4), (52, 1, 4), (0, 3, 2)}
+
+
+def test_surge_monitor_equals_batch_across_restart(spark, odd, duck_odd, scratch):
+    src, run = f"{scratch}/src", f"{scratch}/run"
+    stage(odd, "page_hits", src, 4, 0, 2)
+    log = read_table(spark, odd, "web_access")
+    wa.monitor_traffic(spark, log, read_table_stream(spark, src, "page_hits", 1), run)
+    stage(odd, "page_hits", src, 4, 2, 4)
+    out = wa.monitor_traffic(spark, log, read_table_stream(spark, src, "page_hits", 1), run)
+    assert_same_rows(out, duck_odd.sql(wa.TRAFFIC_SURGE_MONITOR_SQL))
+    alerts = [(r.page, r.hour_start) for r in spark.read.parquet(f"{run}/alerts").collect()]
+    assert len(alerts) == len(set(alerts))
+    assert {(r.page, r.hour_start) for r in out.filter("surge").collect()} <= set(alerts)
+
+
 def test_watermarked_counts_within_allowed_range(spark, odd, duck_odd, scratch):
     src = stage(odd, "page_hits", f"{scratch}/src", 4)
     log = read_table(spark, odd, "web_access")
