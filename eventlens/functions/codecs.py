@@ -17,8 +17,7 @@ _TWO_32 = 2 ** 32
 # are not numbers here even though a double cast would accept some of them.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Type names that schema_of_variant gives a JSON number.
-_JSON_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+_STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 def _col(c: str | Column) -> Column:
@@ -73,19 +72,22 @@ def json_number(payload: str | Column, path: str, allow_numeric_string: bool = F
     """The JSON number at ``path`` (e.g. ``$.fields.temperature``) as a double.
 
     Payloads that are not one whole JSON object, a missing or null field, and non-numeric values
-    give null. A JSON string holding a decimal number counts only when
-    ``allow_numeric_string`` is set. Parsing goes through Spark's variant type,
-    which keeps the JSON type of every value.
+    give null. A JSON string holding a decimal number counts only when ``allow_numeric_string`` is
+    set. Of a repeated field, the last value counts.
     """
-    # The parser stops after the first value; inside brackets, text after it is an error.
+    names = path.split(".")[1:]
+    leaf = kind = "string" if allow_numeric_string else "double"
+    for name in reversed(names):
+        kind = f"struct<`{name}`: {kind}>"
+    # The parser stops after the first value; inside brackets, text after it is an error or one
+    # more value. The fold over these names the parser once, so that each payload is parsed once.
     text = F.when(_col(payload).rlike(r"\}\s*$"), F.concat(F.lit("["), _col(payload), F.lit("]")))
-    v = F.try_parse_json(text)
-    alone = F.try_variant_get(v, "$[1]", "variant").isNull()
-    field = F.when(alone, F.try_variant_get(v, path.replace("$", "$[0]", 1), "variant"))
-    kind = F.schema_of_variant(field)
-    number = F.when(kind.isin(*_JSON_NUMBER_TYPES) | kind.startswith("DECIMAL"),
-                    F.try_variant_get(field, "$", "double"))
-    if allow_numeric_string:
-        text = F.when(kind == "STRING", F.try_variant_get(field, "$", "string"))
-        number = F.coalesce(number, decimal_number(text))
-    return number
+    values = F.from_json(text, f"array<{kind}>", _STRICT_JSON)
+
+    def add(seen: Column, value: Column) -> Column:
+        for name in names:
+            value = value.getField(name)
+        return F.struct((seen["n"] + 1).alias("n"), value.alias("value"))
+    none = F.struct(F.lit(0).alias("n"), F.lit(None).cast(leaf).alias("value"))
+    only = F.aggregate(values, none, add, lambda seen: F.when(seen["n"] == 1, seen["value"]))
+    return decimal_number(only) if allow_numeric_string else only

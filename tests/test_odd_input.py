@@ -15,10 +15,17 @@ def test_numbers_in_payloads(spark):
     # Payloads made up for this test.
     rows = [('{"fields":{"temperature":290}}', 290.0), ('{"fields":{"temperature":290}} x', None),
             (' {"fields":{"temperature":0}}\n', 0.0), ('{"fields":{"temperature":1}},{}', None),
+            ('{"fields":{"temperature":1}}]', None), ('{"fields":{"temperature":"7"}}', None),
+            ('{"fields":{"temperature":NaN}}', None), ('{"fields":{"temperature":"NaN"}}', None),
+            ('{"fields":{"temperature":1}', None), ('{"fields":3}', None), ("[1]", None),
             ('{"fields":{}}', None), ("", None), (None, None)]
     df = spark.createDataFrame(rows, "payload string, expected double")
     found = df.select("expected", codecs.json_number("payload", "$.fields.temperature").alias("n"))
     assert all(r.expected == r.n for r in found.collect())
+    text = spark.createDataFrame([('{"t":" 7.5 "}', 7.5), ('{"t":7}', 7.0), ('{"t":"x"}', None),
+                                  ('{"t":true}', None), ('{"t":{"u":1}}', None)], "payload string, expected double")
+    found = text.select("expected", codecs.json_number("payload", "$.t", True).alias("n"))
+    assert all(r.expected == r.n for r in found.collect())
 
 
 def test_thresholds_lose_all_white_space(spark):
