@@ -11,17 +11,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every round, a node takes the smallest label among its neighbours, then the label of that
     label, which halves long paths. Rounds go on until no label changes, and each is written
-    to the checkpoint folder, so a lost executor costs one round at most.
+    to the checkpoint folder, so a lost executor costs one round at most. The joins are merge
+    joins: the driver would keep every table that a round broadcasts.
     """
     links = (edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
              .dropna().distinct().checkpoint())
     labels = links.groupBy("a").agg(F.least("a", F.min("b")).alias("label")).checkpoint()
     while True:
-        near = (links.join(labels.select(F.col("a").alias("b"), "label"), "b")
+        near = (links.join(labels.select(F.col("a").alias("b"), "label").hint("merge"), "b")
                 .groupBy("a").agg(F.min("label").alias("near")))
-        step = labels.join(near, "a").select("a", F.col("label").alias("old"),
+        step = labels.join(near.hint("merge"), "a").select("a", F.col("label").alias("old"),
                                              F.least("label", "near").alias("to"))
-        jump = labels.select(F.col("a").alias("to"), F.col("label").alias("beyond"))
+        jump = labels.select(F.col("a").alias("to"), F.col("label").alias("beyond")).hint("merge")
         new = step.join(jump, "to").select("a", "old", F.least("to", "beyond").alias("label")).checkpoint()
         labels = new.select("a", "label")
         if new.filter("label != old").isEmpty():

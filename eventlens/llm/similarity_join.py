@@ -221,9 +221,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     key. Null and blank texts have empty sets and link with nothing.
     """
     found = _describe(docs, key, text, words).checkpoint()
-    held = found.filter("slot is not null").groupBy("slot").agg(F.sum("held").alias("held")).collect()
+    held = found.filter("slot is not null").groupBy("slot").agg(F.sum("held").alias("held")).toArrow()
     often = np.zeros(_SLOTS, dtype=np.int64)
-    often[[r["slot"] for r in held]] = [r["held"] for r in held]
+    often[held["slot"].to_numpy()] = held["held"].to_numpy()
     rank = np.empty(_SLOTS, dtype=np.uint64)
     rank[np.argsort(often, kind="stable")] = np.arange(_SLOTS, dtype=np.uint64)
 
