@@ -20,8 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         near = (links.join(labels.select(F.col("a").alias("b"), "label").hint("merge"), "b")
                 .groupBy("a").agg(F.min("label").alias("near")))
-        step = labels.join(near.hint("merge"), "a").select("a", F.col("label").alias("old"),
-                                             F.least("label", "near").alias("to"))
+        step = labels.join(near.hint("merge"), "a").select(
+            "a", F.col("label").alias("old"), F.least("label", "near").alias("to"))
         jump = labels.select(F.col("a").alias("to"), F.col("label").alias("beyond")).hint("merge")
         new = step.join(jump, "to").select("a", "old", F.least("to", "beyond").alias("label")).checkpoint()
         labels = new.select("a", "label")

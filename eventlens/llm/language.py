@@ -10,7 +10,6 @@ in any language, so it is scored in blocks over its whole length, and their mean
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -25,7 +24,6 @@ from eventlens.llm.quality_ranking import in_fold
 PLACES = 4096
 _BLOCK = 8192  # characters
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def presence(texts: Sequence[str | None]) -> np.ndarray:
@@ -73,7 +71,7 @@ class LanguageModel:
         share = np.exp(4 * (values - values.max(axis=1, keepdims=True)))
         share /= share.sum(axis=1, keepdims=True)
         best = values.argmax(axis=1)
-        known = [bool(t and _LETTER.search(t)) for t in texts]
+        known = [any(map(str.isalpha, t or "")) for t in texts]
         return ([self.languages[i] if k else UNKNOWN for i, k in zip(best, known, strict=True)],
                 [float(share[r, i]) if k else 0.0
                  for r, (i, k) in enumerate(zip(best, known, strict=True))])

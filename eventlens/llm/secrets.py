@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from math import log2
 
 import pyarrow as pa
@@ -75,10 +77,14 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(*m.span(), 1) for m in _ACCESS.finditer(text)]
     found += [(*m.span(), 2) for m in _HEX.finditer(text)]
+    known = sorted(found)
+    begins = [begin for begin, _, _ in known]
+    ends = list(accumulate((end for _, end, _ in known), max))  # the furthest end so far
     for m in _CANDIDATE.finditer(text):
         run, (a, b) = m[0], m.span()
         if not (run.isalpha() and run[1:].islower()) and _looks_random(run):
-            if not any(a < end and begin < b for begin, end, _ in found):
+            before = bisect_left(begins, b)
+            if not before or ends[before - 1] <= a:
                 found.append((a, b, 3))
     return sorted(found, key=lambda s: (s[0], s[2]))
 
