@@ -104,7 +104,8 @@ def latest_by_key(df: DataFrame, keys: list[str], order_by: list[str],
 
 
 def asof_latest(left: DataFrame, rights: dict[str, DataFrame], keys: list[str], ts: str,
-                tie: str, left_tie: str, num_segments: int | None = None) -> DataFrame:
+                tie: str, left_tie: str, num_segments: int | None = None,
+                width: int | None = None) -> DataFrame:
     """For each ``left`` row, the latest row of every ``rights`` frame with the
     same keys and a ``ts`` at or before it; right rows at an equal ``ts``
     count as before.
@@ -118,7 +119,7 @@ def asof_latest(left: DataFrame, rights: dict[str, DataFrame], keys: list[str],
     segment of ``(keys, time)``, so a key with a large share of the rows is
     spread over many tasks: each segment starts from the last value of every
     right side in the key's earlier segments, taken from a table with one row
-    per (key, segment) piece.
+    per (key, segment) piece. ``width`` fixes the segments (see ``segmented``).
     """
     left_cols = left.columns
     parts = [left.select(*left_cols, F.lit(1).alias("_side"), F.col(left_tie).alias("_tie"))]
@@ -129,7 +130,7 @@ def asof_latest(left: DataFrame, rights: dict[str, DataFrame], keys: list[str],
                                   F.struct(*values).alias(f"_{name}")))
     order = [ts, "_side", "_tie"]
     slots = {n: f"_{n}" for n in rights}
-    seg = segmented.segment(_union_all(parts), keys, order, num_segments)
+    seg = segmented.segment(_union_all(parts), keys, order, num_segments, width)
     piece = [segmented.GK, segmented.SEG]
     # Last non-null struct of every right side in each (key, segment) piece,
     # then the latest of those over the key's earlier pieces: the value a

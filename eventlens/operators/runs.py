@@ -16,16 +16,16 @@ from eventlens.operators import segmented
 
 
 def label_runs(df: DataFrame, keys: list[str], order_by: list[str], begins: Column, out: str,
-               num_segments: int | None = None) -> DataFrame:
+               num_segments: int | None = None, width: int | None = None) -> DataFrame:
     """``df`` with ``out``, the ``order_by`` values of the row that begins each row's run.
 
     ``begins`` tells whether a row begins a run; it may look one row back over
     ``segmented.segment_window(order_by)``. Rows before a key's first run get null, and rows that
-    are equal in ``order_by`` share a run.
+    are equal in ``order_by`` share a run. ``width`` fixes the segments.
     """
-    seg = segmented.segment(df, keys, order_by, num_segments)
+    seg = segmented.segment(df, keys, order_by, num_segments, width)
     w = segmented.segment_window(order_by)
-    marked = (segmented.with_halo(seg, order_by, before=1)
+    marked = (segmented.with_halo(seg, order_by, before=1, width=width)
               .withColumn("_start", F.when(begins, F.struct(*order_by)))
               .filter(~F.col(segmented.HALO)).drop(segmented.HALO))
     # Range frame: rows at equal places see the start among them.

@@ -13,12 +13,17 @@ Finding the halos needs only small tables: the last ``before`` and first
 ``after`` rows of every (key, segment) piece, numbered along the key. The
 segment ids and the edge rows are checkpointed, so they cannot change if a
 task reruns.
+
+Where rows come at a bounded rate, a fixed ``width`` of the first order column serves better than
+ranges of equal size: the segment of a row then follows from its value. So there is no sampling,
+and the one shuffle that brings segments together serves all steps.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SEG = "_seg"
 HALO = "_halo"
@@ -32,11 +37,16 @@ def _partitions(df: DataFrame, num_segments: int | None) -> int:
 
 
 def segment(df: DataFrame, keys: list[str], order_by: list[str],
-            num_segments: int | None = None) -> DataFrame:
-    """``df`` with a range segment id over ``(keys, order_by)`` and the key struct."""
+            num_segments: int | None = None, width: int | None = None) -> DataFrame:
+    """``df`` with a segment id over ``(keys, order_by)`` and the key struct. A ``width``, in
+    microseconds for times, fixes the segments; else they are ranges of similar size."""
+    keyed = df.withColumn(GK, F.struct(*keys))
+    if width:
+        timed = isinstance(df.schema[order_by[0]].dataType, T.TimestampType)
+        at = F.unix_micros(order_by[0]) if timed else F.col(order_by[0])
+        return keyed.withColumn(SEG, F.floor(at / width)).repartition(GK, SEG).checkpoint(eager=True)
     n = _partitions(df, num_segments)
-    return (df.withColumn(GK, F.struct(*keys))
-            .repartitionByRange(n, GK, *order_by)
+    return (keyed.repartitionByRange(n, GK, *order_by)
             .withColumn(SEG, F.spark_partition_id())
             .checkpoint(eager=True))
 
@@ -52,15 +62,17 @@ def _edge(seg: DataFrame, order_by: list[str], count: int, last: bool) -> DataFr
 
 
 def with_halo(seg: DataFrame, order_by: list[str], before: int = 0,
-              after: int = 0) -> DataFrame:
+              after: int = 0, width: int | None = None) -> DataFrame:
     """Rows of ``seg`` (``_halo`` false) plus, per segment, copies of the
     neighbouring rows of the same key (``_halo`` true, ``_seg`` of the
-    segment they serve)."""
+    segment they serve). ``width`` is that of ``segment``."""
     parts = [seg.withColumn(HALO, F.lit(False))]
     for count, last in ((before, True), (after, False)):
         if not count:
             continue
-        edge = _edge(seg, order_by, count, last).checkpoint(eager=True)
+        edge = _edge(seg, order_by, count, last)
+        if not width:
+            edge = edge.checkpoint(eager=True)
         if last:
             anchor = edge.groupBy(GK, SEG).agg(F.min("_pos").alias("_p"))
             span = F.sequence(F.col("_p") - count, F.col("_p") - 1)
@@ -86,12 +98,13 @@ def segment_window(order_by: list[str]) -> Window:
 
 
 def framed(df: DataFrame, keys: list[str], order_by: list[str], columns: dict[str, Column],
-           before: int = 0, after: int = 0, num_segments: int | None = None) -> DataFrame:
+           before: int = 0, after: int = 0, num_segments: int | None = None,
+           width: int | None = None) -> DataFrame:
     """Add ``columns`` (window expressions over ``segment_window(order_by)``
     whose frames reach at most ``before`` rows back and ``after`` ahead) as if
     the window were partitioned by ``keys`` alone."""
-    seg = segment(df, keys, order_by, num_segments)
-    rows = with_halo(seg, order_by, before, after)
+    seg = segment(df, keys, order_by, num_segments, width)
+    rows = with_halo(seg, order_by, before, after, width)
     for name, expr in columns.items():
         rows = rows.withColumn(name, expr)
     return rows.filter(~F.col(HALO)).drop(GK, SEG, HALO)

@@ -45,6 +45,8 @@ _US = 1_000_000
 # A client's heartbeats in arrival order.
 CLIENT = ["network", "client"]
 CLIENT_ORDER = ["ts", "rx_id"]
+# Clients report at a bounded rate, so their heartbeats are cut at fixed times.
+SEGMENT_US = 6 * 3600 * _US
 
 ADMISSION_SCHEMA = "rx_id long, network long, client string, ts timestamp, status string"
 
@@ -82,7 +84,7 @@ def _with_next(hb: DataFrame) -> DataFrame:
     w = segmented.segment_window(CLIENT_ORDER)
     return segmented.framed(hb, CLIENT, CLIENT_ORDER,
                             {"_n": F.unix_micros(F.lead("ts").over(w))},
-                            after=1).withColumn("_t", F.unix_micros("ts"))
+                            after=1, width=SEGMENT_US).withColumn("_t", F.unix_micros("ts"))
 
 
 def _until_us(hb: DataFrame) -> int:
@@ -139,7 +141,7 @@ def parent_change_counts(hb: DataFrame) -> DataFrame:
     changed = (F.lag("parent").over(w).isNotNull()
                & (F.lag("parent").over(w) != F.col("parent")))
     return (segmented.framed(hb, CLIENT, CLIENT_ORDER, {"_changed": changed.cast("long")},
-                             before=1)
+                             before=1, width=SEGMENT_US)
             .groupBy("network", "client")
             .agg(F.count(F.lit(1)).alias("heartbeats"),
                  F.sum("_changed").alias("parent_changes"),

@@ -17,7 +17,7 @@ payload) and the polled reference feed (``weather_obs``: JSON payload with
 
 Everything is a built-in expression or window; the as-of lookup is a union
 scanned in time order, not a join. Moving averages and the as-of scan run
-over range segments of ``(site, time)`` (see ``operators.segmented``), so a
+over segments of ``(site, time)`` (see ``operators.segmented``), so a
 site holding a large share of the messages is split over many tasks.
 """
 
@@ -41,6 +41,8 @@ ALARM_TOPIC = "sensors/alarm"
 ALARM_TEXT = "temperature not coherent"
 QUEUE = 10
 TICK_SECONDS = 60
+# Sensors report at a bounded rate, so a site's rows are cut at fixed times.
+SEGMENT_US = 6 * 3600 * 1_000_000
 
 
 # ---------------------------------------------------------------- operators
@@ -86,7 +88,7 @@ def reference_observations(obs: DataFrame) -> DataFrame:
 def moving_average(readings_df: DataFrame, size: int = QUEUE) -> DataFrame:
     """Mean of each reading and up to ``size - 1`` readings before it, per site.
 
-    The row frame runs over range segments of ``(site, time)`` with a halo of
+    The row frame runs over segments of ``(site, time)`` with a halo of
     the ``size - 1`` readings before each segment, so a site holding a large
     share of the readings is averaged by many tasks.
     """
@@ -94,7 +96,7 @@ def moving_average(readings_df: DataFrame, size: int = QUEUE) -> DataFrame:
     w = segmented.segment_window(order).rowsBetween(1 - size, 0)
     return segmented.framed(readings_df, ["site"], order,
                             {"avg_temperature": F.avg("temperature").over(w)},
-                            before=size - 1)
+                            before=size - 1, width=SEGMENT_US)
 
 
 def latest_threshold(thresholds_df: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ def asof_context(observations: DataFrame, averages: DataFrame,
         observations,
         {"avg": averages.select("site", "ts", "msg_id", "avg_temperature"),
          "thr": thresholds_df.select("site", "ts", "msg_id", "threshold")},
-        keys=["site"], ts="ts", tie="msg_id", left_tie="obs_id")
+        keys=["site"], ts="ts", tie="msg_id", left_tie="obs_id", width=SEGMENT_US)
     return ctx.select("obs_id", "site", "ts", "tempk",
                       F.col("avg.avg_temperature").alias("avg_temperature"),
                       F.col("thr.threshold").alias("threshold"))
@@ -139,14 +141,14 @@ def alarm_messages(alarms: DataFrame) -> DataFrame:
                          "site", F.lit(ALARM_TEXT).alias("payload"))
 
 
-def alarm_incidents(context: DataFrame, num_segments: int | None = None) -> DataFrame:
+def alarm_incidents(context: DataFrame, width: int = SEGMENT_US) -> DataFrame:
     """Unbroken runs of alarming observations of a site, with their start, end, number of alarms
     and largest deviation. Any observation without an alarm ends an incident."""
     order = ["ts", "obs_id"]
     flagged = context.withColumn("alarm", F.coalesce(is_alarm(), F.lit(False)))
     before = F.lag("alarm").over(segmented.segment_window(order))
     runs = label_runs(flagged, ["site"], order, F.col("alarm") & ~F.coalesce(before, F.lit(False)),
-                      "first", num_segments)
+                      "first", width=width)
     return (runs.filter("alarm").groupBy("site", "first")
             .agg(F.max("ts").alias("ended_at"), F.count(F.lit(1)).alias("alarms"),
                  F.max(deviation()).alias("max_deviation"))
@@ -201,7 +203,7 @@ def sample_feed(observations: DataFrame, every_s: int = TICK_SECONDS) -> DataFra
     last_tick = F.when(F.col("_next").isNotNull(), ceil_tick("_next") - us).otherwise(
         F.floor(F.unix_micros(F.lit(until)) / us).cast("bigint") * us)
     spans = (segmented.framed(observations, ["site"], ["ts", "obs_id"],
-                              {"_next": F.lead("ts").over(w)}, after=1)
+                              {"_next": F.lead("ts").over(w)}, after=1, width=SEGMENT_US)
              .withColumn("_first", ceil_tick("ts")).withColumn("_last", last_tick)
              .filter(F.col("_first") <= F.col("_last")))
     ticks = F.explode(F.sequence("_first", "_last", F.lit(us).cast("bigint"))).alias("_tick")
@@ -304,7 +306,7 @@ def threshold_advice_query(spark: SparkSession, base_dir: str) -> DataFrame:
         reference_observations(_obs(spark, base_dir)),
         {"avg": moving_average(readings(_messages(spark, base_dir))).select(
             "site", "ts", "msg_id", "avg_temperature")},
-        keys=["site"], ts="ts", tie="msg_id", left_tie="obs_id")
+        keys=["site"], ts="ts", tie="msg_id", left_tie="obs_id", width=SEGMENT_US)
     return threshold_advice(context.select("site", "tempk", "avg.avg_temperature"))
 
 
@@ -496,7 +498,7 @@ def _averaged(released: DataFrame, carry: DataFrame, size: int) -> DataFrame:
     w = segmented.segment_window(order).rowsBetween(1 - size, 0)
     avg = F.when(F.col("_old"), F.col("avg")).otherwise(F.avg("value").over(w))
     return segmented.framed(old.unionByName(new), ["site"], order, {"avg": avg},
-                            before=size - 1)
+                            before=size - 1, width=SEGMENT_US)
 
 
 def _last_readings(averaged: DataFrame, size: int) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -32,7 +33,11 @@ def _readings(spark, n=3000, seed=7):
     return spark.createDataFrame(rows, "msg_id long, site long, ts timestamp, temperature double")
 
 
-def test_framed_matches_plain_window(spark):
+CUTS = [{"num_segments": 16}, {"width": 90_000_000}]
+
+
+@pytest.mark.parametrize("cut", CUTS)
+def test_framed_matches_plain_window(spark, cut):
     df = _readings(spark)
     order = ["ts", "msg_id"]
     for before, after in ((9, 0), (1, 1), (0, 3)):
@@ -40,7 +45,7 @@ def test_framed_matches_plain_window(spark):
         got = segmented.framed(df, ["site"], order,
                                {"s": F.sum("temperature").over(seg_w),
                                 "c": F.count(F.lit(1)).over(seg_w)},
-                               before=before, after=after, num_segments=16)
+                               before=before, after=after, **cut)
         w = Window.partitionBy("site").orderBy(*order).rowsBetween(-before, after)
         want = (df.withColumn("s", F.sum("temperature").over(w))
                 .withColumn("c", F.count(F.lit(1)).over(w)))
@@ -54,7 +59,8 @@ def test_moving_average_with_hot_site(spark):
     assert_same_rows(se.moving_average(df), want, rel=1e-9)
 
 
-def test_asof_latest_with_hot_key(spark):
+@pytest.mark.parametrize("cut", CUTS)
+def test_asof_latest_with_hot_key(spark, cut):
     rnd = random.Random(3)
     left = spark.createDataFrame(
         [(i, rnd.choice([1, 1, 1, 2]), T0 + dt.timedelta(seconds=rnd.randrange(2000)))
@@ -64,7 +70,7 @@ def test_asof_latest_with_hot_key(spark):
           None if rnd.random() < 0.1 else float(i)) for i in range(2500)],
         "msg_id long, site long, ts timestamp, v double")
     got = asof_latest(left, {"r": right}, keys=["site"], ts="ts", tie="msg_id",
-                      left_tie="obs_id", num_segments=12)
+                      left_tie="obs_id", **cut)
     got = got.select("obs_id", "site", "ts", F.col("r.msg_id").alias("msg_id"),
                      F.col("r.v").alias("v"))
     # Brute force: every right row at or before the observation, keep the latest.
@@ -78,7 +84,8 @@ def test_asof_latest_with_hot_key(spark):
     assert_same_rows(got, want, rel=1e-9)
 
 
-def test_halo_reaches_across_segments_smaller_than_it(spark):
+@pytest.mark.parametrize("cut", [{"num_segments": 300}, {"width": 2_000_000}])
+def test_halo_reaches_across_segments_smaller_than_it(spark, cut):
     # About 3 rows per segment, so a 9-row halo spans several earlier pieces.
     df = _readings(spark, n=900, seed=13)
     order = ["ts", "msg_id"]
@@ -88,7 +95,7 @@ def test_halo_reaches_across_segments_smaller_than_it(spark):
                             "c": F.count(F.lit(1)).over(seg_w),
                             "p": F.lag("msg_id", 9).over(segmented.segment_window(order)),
                             "q": F.lead("msg_id", 4).over(segmented.segment_window(order))},
-                           before=9, after=4, num_segments=300)
+                           before=9, after=4, **cut)
     w = Window.partitionBy("site").orderBy(*order)
     want = (df.withColumn("s", F.sum("temperature").over(w.rowsBetween(-9, 4)))
             .withColumn("c", F.count(F.lit(1)).over(w.rowsBetween(-9, 4)))

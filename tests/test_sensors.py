@@ -104,7 +104,7 @@ def test_incidents_span_segments(spark):
             run.append(r)
     context = spark.createDataFrame(rows, "obs_id long, site long, ts timestamp, tempk double, "
                                           "avg_temperature double, threshold double")
-    got = {tuple(r) for r in se.alarm_incidents(context, num_segments=13).collect()}
+    got = {tuple(r) for r in se.alarm_incidents(context, width=150_000_000).collect()}
     assert got == want
 
 
