@@ -6,18 +6,13 @@ one row per ``(series_id, position)`` and drops null values; neighbours are
 then the adjacent remaining points, gaps in ``position`` ignored.
 
 Counting, spreads and the limit level are built-in aggregates. Ranks come
-from ``keyed_row_index`` and passes from ``smoothing.block_passes``, so a
-series of any length is numbered and smoothed by many tasks. Rounds until
-flat are a short loop of distributed rounds (at most ``MAX_ROUNDS``) for
-series longer than a block; a series that fits one block runs all its rounds
-in one task.
+from ``keyed_row_index`` and passes from ``smoothing``, which cuts a series of any length
+into blocks for many tasks.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators import smoothing
@@ -29,11 +24,6 @@ PASSES = 1000
 TOLERANCE = 0.001
 MAX_ROUNDS = 5
 
-ROUND_SCHEMA = ("series_id long, round int, passes long, min_value double, max_value double, "
-                "spread double, converged boolean")
-ROUND_SCHEMA_COLS = [c.split()[0] for c in ROUND_SCHEMA.split(", ")]
-FINAL_SCHEMA = "series_id long, position long, value double, rounds int, converged boolean"
-
 
 # ---------------------------------------------------------------- operators
 
@@ -61,96 +51,46 @@ def smooth_passes(points: DataFrame, n_passes: int = PASSES,
         "series_id", "position", "value")
 
 
-_ROUNDS_OUT = ("_kind string, series_id long, position long, value double, round int, "
-               "passes long, min_value double, max_value double, spread double, "
-               "converged boolean")
-
-
-def _whole_series_rounds(per_round: int, tolerance: float, max_rounds: int):
-    """All rounds of one series held by one task: report rows and final values."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("idx", kind="mergesort")
-        v = pdf["value"].to_numpy(dtype="float64")
-        report = []
-        for r in range(1, max_rounds + 1):
-            v = smoothing.passes(v, per_round)
-            lo, hi = float(v.min()), float(v.max())
-            report.append((r, lo, hi, hi - lo < tolerance))
-            if report[-1][3]:
-                break
-        r, _, _, done = report[-1]
-        k, n = len(report), len(v)
-        sid = pdf["series_id"].iloc[0]
-        return pd.DataFrame({
-            "_kind": ["round"] * k + ["value"] * n, "series_id": sid,
-            "position": pd.array([None] * k + pdf["position"].tolist(), dtype="Int64"),
-            "value": [np.nan] * k + v.tolist(),
-            "round": [x[0] for x in report] + [r] * n,
-            "passes": pd.array([x[0] * per_round for x in report] + [None] * n, dtype="Int64"),
-            "min_value": [x[1] for x in report] + [np.nan] * n,
-            "max_value": [x[2] for x in report] + [np.nan] * n,
-            "spread": [x[2] - x[1] for x in report] + [np.nan] * n,
-            "converged": [x[3] for x in report] + [done] * n})
-    return run
+def _levels(points: DataFrame, per_round: int, tolerance: float, max_rounds: int,
+            block: int) -> DataFrame:
+    return smoothing.block_rounds(points.select("series_id", "position", "idx", "value"),
+                                  ["series_id"], "idx", "value", per_round, max_rounds,
+                                  tolerance, block)
+
+
+def _report(levels: DataFrame, per_round: int, tolerance: float) -> DataFrame:
+    """One row per series and round, up to the first round that leaves it flat."""
+    ran = (levels.select("series_id", F.posexplode("levels").alias("_at", "value"))
+           .groupBy("series_id", "_at")
+           .agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+           .withColumn("spread", F.col("max_value") - F.col("min_value"))
+           .withColumn("converged", F.col("spread") < tolerance)
+           .withColumn("round", F.col("_at") + 1))
+    flat = F.min(F.when(F.col("converged"), F.col("round"))).over(Window.partitionBy("series_id"))
+    return (ran.withColumn("_flat", flat)
+            .filter(F.col("_flat").isNull() | (F.col("round") <= F.col("_flat")))
+            .withColumn("passes", F.col("round").cast("long") * per_round)
+            .select("series_id", "round", "passes", "min_value", "max_value", "spread", "converged"))
 
 
 def smooth_rounds(points: DataFrame, per_round: int = PASSES, tolerance: float = TOLERANCE,
                   max_rounds: int = MAX_ROUNDS, block: int = smoothing.BLOCK) \
         -> tuple[DataFrame, DataFrame]:
-    """Rounds of ``per_round`` passes until each series' spread is below
-    ``tolerance`` (at most ``max_rounds``; at least one round runs).
+    """Rounds of ``per_round`` passes until each series' spread is below ``tolerance`` (at most
+    ``max_rounds``; at least one round runs).
 
-    Returns the per-round report (one row per series and round it ran) and
-    the final values (each point after its series stopped).
-
-    A series of at most ``block`` points runs all its rounds in one task, so
-    task memory stays bounded by the block size. Longer series run round by
-    round: each round is a distributed job of ``block_passes`` over the
-    series still running, its values checkpointed so a lost executor
-    recomputes at most one round.
+    Returns the report of ``smooth_until_flat`` and every point's value after its series
+    stopped, with rounds and convergence. All rounds are worked out in one go over blocks of
+    the series and checkpointed, as both results read them.
     """
-    pts = points.select("series_id", "position", "idx", "value")
-    sizes = pts.groupBy("series_id").agg((F.max("idx") + 1).alias("_n"))
-    short = pts.join(sizes.filter(F.col("_n") <= block), "series_id", "left_semi")
-    local = (short.groupBy("series_id")
-             .applyInPandas(_whole_series_rounds(per_round, tolerance, max_rounds),
-                            _ROUNDS_OUT)
-             .checkpoint(eager=True))
-    reports = [local.filter(F.col("_kind") == "round").select(*ROUND_SCHEMA_COLS)]
-    finals = [local.filter(F.col("_kind") == "value").select(
-        "series_id", "position", "value", F.col("round").alias("rounds"), "converged")]
-    long = sizes.filter(F.col("_n") > block).select("series_id")
-    if long.isEmpty():
-        return _union(reports), _union(finals)
-    active = pts.join(long, "series_id", "left_semi")
-    for r in range(1, max_rounds + 1):
-        cur = smoothing.block_passes(active, ["series_id"], "idx", "value", per_round,
-                                     block).checkpoint(eager=True)
-        stats = (cur.groupBy("series_id")
-                 .agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"))
-                 .withColumn("spread", F.col("max_value") - F.col("min_value"))
-                 .withColumn("converged", F.col("spread") < tolerance)
-                 .withColumn("_stop", F.col("converged") | F.lit(r == max_rounds)))
-        reports.append(stats.select(
-            "series_id", F.lit(r).cast("int").alias("round"),
-            F.lit(r * per_round).cast("long").alias("passes"),
-            "min_value", "max_value", "spread", "converged"))
-        stopped = stats.filter("_stop").select("series_id", "converged")
-        finals.append(cur.join(stopped, "series_id").select(
-            "series_id", "position", "value", F.lit(r).cast("int").alias("rounds"),
-            "converged"))
-        going = stats.filter(~F.col("_stop")).select("series_id")
-        if going.isEmpty():
-            break
-        active = cur.join(going, "series_id", "left_semi")
-    return _union(reports), _union(finals)
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    levels = _levels(points, per_round, tolerance, max_rounds, block).checkpoint()
+    report = _report(levels, per_round, tolerance)
+    stop = report.groupBy("series_id").agg(F.max("round").alias("rounds"),
+                                           F.max("converged").alias("converged"))
+    final = levels.join(stop, "series_id").select(
+        "series_id", "position", F.element_at("levels", F.col("rounds")).alias("value"),
+        "rounds", "converged")
+    return report, final
 
 
 def smooth_until_flat(points: DataFrame, per_round: int = PASSES,
@@ -161,13 +101,7 @@ def smooth_until_flat(points: DataFrame, per_round: int = PASSES,
     A series stops after the first round whose spread is below ``tolerance``,
     and after ``max_rounds`` at the latest, so at least one round runs.
     """
-    return smooth_rounds(points, per_round, tolerance, max_rounds, block)[0]
-
-
-def final_values(points: DataFrame, per_round: int = PASSES, tolerance: float = TOLERANCE,
-                 max_rounds: int = MAX_ROUNDS, block: int = smoothing.BLOCK) -> DataFrame:
-    """Every point's value after its series stopped, with rounds and convergence."""
-    return smooth_rounds(points, per_round, tolerance, max_rounds, block)[1]
+    return _report(_levels(points, per_round, tolerance, max_rounds, block), per_round, tolerance)
 
 
 def spread(raw: DataFrame) -> DataFrame:

@@ -104,14 +104,14 @@ def test_until_flat_rounds_and_job(spark, sf, scratch):
         assert r.lo == pytest.approx(last.loc[r.series_id, "min_value"])
 
 
-def test_long_series_rounds_equal_one_task_rounds(spark):
+def test_rounds_in_blocks_equal_whole_series(spark):
     rng = np.random.default_rng(11)
     rows = []
     for sid, length in {1: 300, 2: 1, 3: 2, 4: 37, 5: 120}.items():
         rows += [(sid, 5 * i, i, float(x)) for i, x in enumerate(rng.normal(size=length) * 10)]
     pts = spark.createDataFrame(rows, "series_id long, position long, idx long, value double")
     args = dict(per_round=7, tolerance=1.5, max_rounds=4)
-    # block=16 sends the series longer than 16 points through the round loop.
+    # Blocks hold 28 points, the halo for all rounds, so series 1, 4 and 5 are cut.
     split = se.smooth_rounds(pts, block=16, **args)
     whole = se.smooth_rounds(pts, block=1 << 16, **args)
     for got, want in zip(split, whole):
