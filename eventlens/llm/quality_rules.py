@@ -1,27 +1,35 @@
 """Quality rules whose limits follow the documents of each language and source.
 
-Each text is measured (symbols, repeated lines and phrases, word length). Quantile
-sketches of every measure are built per language and source in one aggregation; they
-merge into sketches per language and of the whole corpus, which serve groups too small
-for limits of their own. A document is kept while each measure lies within its group's
-limits: the middle half of the group, widened on both sides by a multiple of its spread.
-So the limits adapt to a source, and a source without outliers loses nothing.
+Each text is measured (symbols, repeated lines and phrases, word length). A quantile
+sketch of a measure counts documents in fixed buckets, each 2% wider than the one before.
+Counts add up exactly in any order, so sketches per language and source merge into those of
+a language and of the whole corpus, which serve groups too small for limits of their own,
+and a repeated run gives the same verdicts. A quantile is at most 1% off.
+
+A document is kept while each measure lies within its group's limits: the middle half of
+the group, widened on both sides by a multiple of its spread. The spread counts as no less
+than that of the measure over the whole corpus, so the limits adapt to a source, and a
+source whose documents are all alike loses no ordinary ones.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _SYMBOLS = "[#*$%&|<>]"
-#: Each measure with the least spread that its limits assume.
-MEASURES = {"symbols_per_char": 0.01, "dup_lines_per_word": 0.02, "repeat_words_share": 0.15,
+#: Each measure with the least spread that its limits assume, whatever the corpus.
+MEASURES = {"symbols_per_char": 0.01, "dup_lines_per_word": 0.02, "repeat_words_share": 0.1,
             "chars_per_word": 1.0}
+_GROWTH = math.log(1.02)
+_LEAST = 1e-6  # smaller shares share the bucket of zero
+_SALTS = 64
 
 
 def _repeated(words: list[bytes]) -> int:
@@ -71,14 +79,27 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     return rows.mapInArrow(count, schema)
 
 
-def _limits(sketches: DataFrame, keys: list[str], widen: float) -> DataFrame:
-    """The lower and upper limit of every measure for each group of ``sketches``."""
-    at = lambda m, q: F.kll_sketch_get_quantile_double(f"s_{m}", F.lit(q))
-    spread = {m: F.greatest(at(m, 0.75) - at(m, 0.25), F.lit(least)) * widen
-              for m, least in MEASURES.items()}
-    return sketches.select(*keys, "n", F.struct(*[
-        F.struct((at(m, 0.25) - spread[m]).alias("low"), (at(m, 0.75) + spread[m]).alias("high"))
-        .alias(m) for m in MEASURES]).alias("limits"))
+def _bucket(share: Column) -> Column:
+    return F.when(share > _LEAST, F.ceil(F.log(share / _LEAST) / _GROWTH)).otherwise(0).cast("int")
+
+
+def _quartiles(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    """For each group of ``sketches`` (``keys``, ``measure``, ``bucket``, ``n``): the documents
+    ``n``, and ``q``, a map from measure to its lower and upper quartile."""
+    merged = sketches.groupBy(*keys, "measure", "bucket").agg(F.sum("n").alias("n"))
+    group = Window.partitionBy(*keys, "measure")  # a group has some hundred buckets at most
+    upto, total = F.sum("n").over(group.orderBy("bucket")), F.sum("n").over(group)
+    middle = F.when(F.col("bucket") == 0, 0.0).otherwise(
+        F.exp((F.col("bucket") - 0.5) * _GROWTH) * _LEAST)
+    at = lambda q: F.min(F.when(F.col("upto") >= F.col("total") * q, F.col("value")))
+    return (merged.select(*keys, "measure", middle.alias("value"), upto.alias("upto"),
+                          total.alias("total"))
+            .groupBy(*keys, "measure")
+            .agg(F.first("total").alias("n"), F.struct(at(0.25).alias("low"), at(0.75).alias("high"))
+                 .alias("q"))
+            .groupBy(*keys)
+            .agg(F.first("n").alias("n"),
+                 F.map_from_entries(F.collect_list(F.struct("measure", "q"))).alias("q")))
 
 
 def apply_quality_rules(measured: DataFrame, group: tuple[str, str] = ("lang", "source"),
@@ -100,22 +121,30 @@ def apply_quality_rules(measured: DataFrame, group: tuple[str, str] = ("lang", "
     rows = (measured.withColumn("base_failed", failed)
             .withColumns({"_lang": F.struct(F.col(lang)), "_source": F.struct(F.col(source)),
                           "_share": F.struct(*[v.alias(k) for k, v in shares.items()])}))
-    sketch = [F.kll_sketch_agg_double(f"_share.{m}").alias(f"s_{m}") for m in MEASURES]
-    merge = [F.kll_merge_agg_double(f"s_{m}").alias(f"s_{m}") for m in MEASURES]
-    own = (rows.filter(~F.col("base_failed")).groupBy("_lang", "_source")
-           .agg(F.count(F.lit(1)).alias("n"), *sketch))
-    by_lang = own.groupBy("_lang").agg(F.sum("n").alias("n"), *merge)
-    overall = _limits(by_lang.agg(F.sum("n").alias("n"), *merge), [], widen)
-    of_lang = _limits(by_lang, ["_lang"], widen).filter(F.col("n") >= least_docs)
-    of_own = _limits(own, ["_lang", "_source"], widen).filter(F.col("n") >= least_docs)
-    rows = (rows.join(of_own.select("_lang", "_source", F.col("limits").alias("_own")),
-                      ["_lang", "_source"], "left")
-            .join(of_lang.select("_lang", F.col("limits").alias("_of_lang")), "_lang", "left")
-            .join(F.broadcast(overall.select(F.col("limits").alias("_all"))), how="left"))
+    good = rows.filter(~F.col("base_failed"))
+    own = (good.select("_lang", "_source", F.explode(F.array(*[
+               F.struct(F.lit(m).alias("measure"), _bucket(F.col(f"_share.{m}")).alias("bucket"))
+               for m in MEASURES])).alias("x"))
+           .groupBy("_lang", "_source", "x.measure", "x.bucket").agg(F.count(F.lit(1)).alias("n"))
+           .checkpoint())  # small, and read for three levels
+    enough = F.col("n") >= least_docs
+    of_own = _quartiles(own, ["_lang", "_source"]).filter(enough)
+    of_lang = _quartiles(own, ["_lang"]).filter(enough)
+    overall = F.broadcast(_quartiles(own, []).select(F.col("q").alias("_all")))  # one row
+    # A group may hold a third of all rows, so its limits are repeated and its rows dealt out.
+    salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("_salt")
+    rows = (rows.withColumn("_salt", F.pmod(F.xxhash64(*measured.columns), F.lit(_SALTS)).cast("int"))
+            .join(of_own.select("_lang", "_source", F.col("q").alias("_own"), salt),
+                  ["_lang", "_source", "_salt"], "left")
+            .join(of_lang.select("_lang", F.col("q").alias("_of_lang"), salt),
+                  ["_lang", "_salt"], "left")
+            .join(overall, how="left"))
     limits = F.coalesce("_own", "_of_lang", "_all")
     within = F.lit(True)
-    for m in MEASURES:
-        within &= F.col(f"_share.{m}").between(limits[m]["low"], limits[m]["high"])
+    for m, least in MEASURES.items():
+        q, of_all = limits[m], F.col("_all")[m]
+        spread = widen * F.greatest(q["high"] - q["low"], of_all["high"] - of_all["low"], F.lit(least))
+        within &= F.col(f"_share.{m}").between(q["low"] - spread, q["high"] + spread)
     kept = ~F.col("base_failed") & F.coalesce(within, F.lit(True))
     return rows.select(*[c for c in measured.columns if c not in ("base_failed", "kept")],
                        "base_failed", kept.alias("kept"))
