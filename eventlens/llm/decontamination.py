@@ -134,23 +134,49 @@ def _longest(rows: np.ndarray, tests: Suffixes) -> np.ndarray:
 
 
 def match_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 13, key: str = "doc_id",
-                    text: str = "text", max_block_bytes: int = 64_000_000) -> DataFrame:
+                    text: str = "text", part_bytes: int = 64_000_000) -> DataFrame:
     """For each row of ``docs``: ``key``, ``n_words``, ``n_hit`` (words inside any match) and
     ``matches``, the longest verbatim matches with ``benchmark`` (``item_id``, ``text``).
 
     A match has ``window`` words or more; an item with fewer is matched whole. Null texts have
-    no words and null item ids are left out. The benchmark travels to every task, which suits
-    the megabytes it usually has; above ``max_block_bytes`` this raises an error, and the
-    benchmark is to be matched in parts.
+    no words and null item ids are left out. The benchmark travels to every task in parts of
+    about ``part_bytes``; with several parts, each reads ``docs`` once and their matches are
+    joined. Rows with the same key and text have the same matches.
     """
     items = benchmark.select("item_id", "text").dropna().distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_block_bytes:
-        raise ValueError(f"the benchmark holds {size} bytes; match it in parts of {max_block_bytes}")
+    parts = max(1, -(-size // part_bytes))
+    if parts == 1:
+        return _match_items(docs, items, window, key, text)
+    rows = docs.select(F.struct(F.col(key).alias("key"), F.md5(text).alias("text")).alias("_row"), text)
+    of_part = F.pmod(F.xxhash64("text"), F.lit(parts))
+    found = [_match_items(rows, items.filter(of_part == i), window, "_row", text) for i in range(parts)]
+    more = found[1].select("_row", "matches")
+    for other in found[2:]:
+        more = more.union(other.select("_row", "matches"))
+    more = (more.filter(F.size("matches") > 0).groupBy("_row")
+            .agg(F.array_distinct(F.flatten(F.collect_list("matches"))).alias("_more")))
+    by_word = F.transform(F.concat("matches", F.coalesce("_more", F.array())),
+                          lambda m: F.struct(m.word, m.item_id, m.item_word, m.n_words))
+    matches = F.transform(F.array_sort(by_word),
+                          lambda m: F.struct(m.item_id, m.word, m.item_word, m.n_words))
+    none = F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n"))
+
+    def add(seen: Column, m: Column) -> Column:
+        end = F.greatest(seen.end, m.word + m.n_words)
+        return F.struct(end.alias("end"), (seen.n + end - F.greatest(seen.end, m.word)).alias("n"))
+
+    return (found[0].join(more, "_row", "left").withColumn("matches", matches)
+            .select(F.col("_row.key").alias(key), "n_words",
+                    F.aggregate("matches", none, add, lambda seen: seen.n).alias("n_hit"), "matches"))
+
+
+def _match_items(docs: DataFrame, items: DataFrame, window: int, key: str, text: str) -> DataFrame:
+    """``match_benchmark`` with ``items`` that fit every task."""
     rows = sorted(items.collect())
     ids = [r["item_id"] for r in rows]
     tests = benchmark_suffixes(pa.array([r["text"] for r in rows], pa.string()), window)
-    item_type = benchmark.schema["item_id"].dataType
+    item_type = items.schema["item_id"].dataType
     arrow_id = pa.string() if isinstance(item_type, T.StringType) else pa.int64()
     match = pa.list_(pa.struct([("item_id", arrow_id), ("word", pa.int64()),
                                 ("item_word", pa.int64()), ("n_words", pa.int64())]))

@@ -23,7 +23,7 @@ from eventlens.session import new_run_dir
 
 _END = "\r\n\r\n"
 _ID = "urn:page:"
-CHUNKS = ("page_id long, record_type string, refers_to long, chunk_no int, data binary, "
+CHUNKS = ("record_id string, record_type string, refers_to string, chunk_no int, data binary, "
           "end_byte long, digest string, last boolean")
 
 
@@ -41,7 +41,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
     Of pages whose payloads are equal and hold ``least_bytes`` or more, the one with the
     smallest id is a ``response``, the others ``revisit`` it. A null payload is empty, a null
-    url is an empty address, line breaks in a url are dropped.
+    url is an empty address, line breaks in a url are dropped. Pages without an id share one
+    record id; they revisit the page with the smallest id, or are all responses if none has one.
     """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "")
@@ -54,7 +55,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
               .groupBy("digest", "size").agg(F.min("page_id").alias("first"),
                                              F.count(F.lit(1)).alias("n"))
               .filter("n > 1").drop("n"))
-    revisit = F.col("first") != F.col("page_id")
+    revisit = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
                           "Content-Length: "), "size", F.lit(_END))
     kind = F.when(revisit, F.concat(
@@ -64,7 +65,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     length = F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("size"))
     record = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), kind,
-        F.lit(f"\r\nWARC-Record-ID: <{_ID}"), "page_id",
+        F.lit(f"\r\nWARC-Record-ID: <{_ID}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), "url",
         F.lit("\r\nWARC-Payload-Digest: sha1:"), "digest",
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), length,
@@ -97,29 +98,38 @@ def _fields(archive: io.BufferedReader) -> tuple[dict[bytes, bytes], int]:
 
 def payload_chunks(archive: io.BufferedReader, chunk_bytes: int) -> Iterator[tuple]:
     """The rows of ``CHUNKS`` for each record of one archive."""
-    number = lambda urn: int(urn.strip(b"<>").rpartition(b":")[2])
+    name = lambda field: field.strip(b"<>").decode() if field else None
     while line := archive.readline():
         if not line.strip():
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"no record begins with {line[:40]!r}")
         head, _ = _fields(archive)
-        http, size = _fields(archive)
-        left = int(head[b"content-length"]) - size
-        kind, page = head[b"warc-type"].decode(), number(head[b"warc-record-id"])
+        kind, record = head[b"warc-type"].decode(), name(head.get(b"warc-record-id"))
+        left, http = int(head[b"content-length"]), {}
+        if left and head.get(b"content-type", b"").startswith(b"application/http"):
+            http, size = _fields(archive)
+            left -= size
+            if left < 0:
+                raise ValueError(f"the HTTP header of record {record} does not end within it")
         if kind == "revisit":
-            yield (page, kind, number(head[b"warc-refers-to"]), 0, b"",
-                   int(http[b"content-length"]),
-                   head[b"warc-payload-digest"].decode().removeprefix("sha1:"), True)
+            while left:
+                skipped = len(archive.read(min(left, chunk_bytes)))
+                if not skipped:
+                    raise ValueError(f"the archive ends within record {record}")
+                left -= skipped
+            size, digest = http.get(b"content-length"), head.get(b"warc-payload-digest")
+            yield (record, kind, name(head.get(b"warc-refers-to")), 0, b"", size and int(size),
+                   digest and digest.decode().removeprefix("sha1:"), True)
             continue
         digest, chunk, at = hashlib.sha1(), 0, 0
         while chunk == 0 or left:
             data = archive.read(min(left, chunk_bytes))
             if left and not data:
-                raise ValueError(f"the archive ends within the record of page {page}")
+                raise ValueError(f"the archive ends within record {record}")
             digest.update(data)
             left, at = left - len(data), at + len(data)
-            yield (page, kind, None, chunk, data, at,
+            yield (record, kind, None, chunk, data, at,
                    base64.b32encode(digest.digest()).decode(), not left)
             chunk += 1
 
@@ -129,12 +139,14 @@ def read_archives(spark: SparkSession, path: str, chunk_bytes: int = 1 << 20) ->
 
     ``end_byte`` and ``digest`` cover the payload up to and with the chunk. An empty payload
     has one empty chunk. A revisit has one chunk without data, with the length and digest of
-    the payload it stands for.
+    the payload it stands for, null where the archive does not state them. The payload of a
+    record that holds an HTTP message begins after the message's header; that of any other
+    record, such as ``warcinfo``, is its whole block.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
              .select("path"))
-    schema = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()),
-                        ("refers_to", pa.int64()), ("chunk_no", pa.int32()), ("data", pa.binary()),
+    schema = pa.schema([("record_id", pa.string()), ("record_type", pa.string()),
+                        ("refers_to", pa.string()), ("chunk_no", pa.int32()), ("data", pa.binary()),
                         ("end_byte", pa.int64()), ("digest", pa.string()), ("last", pa.bool_())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,10 +168,16 @@ def read_archives(spark: SparkSession, path: str, chunk_bytes: int = 1 << 20) ->
     return files.repartition(max(1, files.count())).mapInArrow(read, CHUNKS)
 
 
+def page_of(record_id: str) -> Column:
+    """The page id in a column of record ids that ``write_archives`` gave; null for others."""
+    return F.regexp_extract(record_id, f"^{_ID}(-?[0-9]+)$", 1).try_cast("long")
+
+
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every page to archives, read them back, and report each payload as found there."""
     path = new_run_dir(spark, "archives")
     write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), path)
     return (read_archives(spark, path).filter("last")
-            .select("page_id", F.col("end_byte").alias("payload_bytes"),
-                    F.col("digest").alias("payload_digest"), "record_type", "refers_to"))
+            .select(page_of("record_id").alias("page_id"), F.col("end_byte").alias("payload_bytes"),
+                    F.col("digest").alias("payload_digest"), "record_type",
+                    page_of("refers_to").alias("refers_to")))

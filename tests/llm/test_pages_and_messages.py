@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 
 from eventlens.llm import quotations, url_rules, warc
 
@@ -38,16 +39,50 @@ def test_archives_round_trip(spark, scratch):
     first = {}
     for i, text in enumerate(html):
         raw = (text or "").encode()
-        own = sorted((r for r in rows if r.page_id == i), key=lambda r: r.chunk_no)
+        own = sorted((r for r in rows if r.record_id == f"urn:page:{i}"), key=lambda r: r.chunk_no)
         whole = first.setdefault(raw, i) == i
         assert own[0].record_type == ("response" if whole else "revisit")
-        assert own[0].refers_to == (None if whole else first[raw])
+        assert own[0].refers_to == (None if whole else f"urn:page:{first[raw]}")
         assert b"".join(r.data for r in own) == (raw if whole else b"")
         assert max(len(r.data) for r in own) <= 999 and [r.last for r in own] == [False] * (len(own) - 1) + [True]
         assert own[-1].end_byte == len(raw)
         assert own[-1].digest == base64.b32encode(hashlib.sha1(raw).digest()).decode()
 
 
+def test_pages_without_id_and_empty_tables(spark, scratch):
+    pages = spark.createDataFrame([(None, None, "x"), (3, "u", "x"), (None, "u", "y"), (4, "u", "z"), (4, "u", "z")],
+                                  "page_id long, url string, html string")
+    warc.write_archives(pages, f"{scratch}/some")
+    found = warc.read_archives(spark, f"{scratch}/some").select(
+        warc.page_of("record_id"), "record_type", warc.page_of("refers_to")).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [
+        (None, "revisit", 3), (3, "response", None), (None, "response", None), (4, "response", None),
+        (4, "response", None)]))
+    warc.write_archives(pages.limit(0), f"{scratch}/none")
+    assert warc.read_archives(spark, f"{scratch}/none").count() == 0
+
+
+def test_archives_of_other_writers():
+    """Records as common crawlers write them, made up for this test."""
+    http = b"HTTP/1.1 200 OK\r\nServer: s\r\n\r\n"
+    records = [(b"warcinfo", b"urn:uuid:1", b"application/warc-fields", b"software: s\r\n\r\nx", b""),
+               (b"response", b"urn:uuid:2", b"application/http; msgtype=response", http + b"\r\n\r\nabcd", b""),
+               (b"revisit", b"urn:uuid:3", b"application/http", http + b"rest",
+                b"WARC-Refers-To: <urn:uuid:2>\r\n"),
+               (b"revisit", b"urn:uuid:4", b"application/http", b"", b""),
+               (b"metadata", b"urn:uuid:5", b"text/plain", b"", b"")]
+    archive = b"".join(b"WARC/1.0\r\nWARC-Type: " + kind + b"\r\nWARC-Record-ID: <" + name + b">\r\n" + more
+                       + b"Content-Type: " + content + b"\r\nContent-Length: %d\r\n\r\n" % len(block)
+                       + block + b"\r\n\r\n" for kind, name, content, block, more in records)
+    rows = list(warc.payload_chunks(io.BufferedReader(io.BytesIO(archive)), 5))
+    payloads = {}
+    for record, _, _, _, data, *_ in rows:
+        payloads[record] = payloads.get(record, b"") + data
+    assert payloads == {"urn:uuid:1": records[0][3], "urn:uuid:2": b"\r\n\r\nabcd", "urn:uuid:3": b"",
+                        "urn:uuid:4": b"", "urn:uuid:5": b""}
+    assert [r[2] for r in rows if r[1] == "revisit"] == ["urn:uuid:2", None]
+
+
 def test_replies_follow_their_quotes(spark):
     rows = [("a", 1, "Shall we meet?\nAt noon."), ("a", 2, "> shall we  meet?\n> At noon.\n\nYes."),
             ("a", 3, ">> Shall we meet?\n>> At noon.\n> Yes.\nGood."), ("a", 4, "> Never said\nHm."),
