@@ -27,3 +27,10 @@ def written_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
     system, place = _located(spark, f"{path}/{prefix}*/_SUCCESS")
     found = system.globStatus(place) or []
     return sorted(int(f.getPath().getParent().getName()[len(prefix):]) for f in found)
+
+
+def remove(spark: SparkSession, pattern: str) -> None:
+    """Delete the folders that match ``pattern``. Callers name only folders that they wrote."""
+    system, place = _located(spark, pattern)
+    for found in system.globStatus(place) or []:
+        system.delete(found.getPath(), True)

@@ -16,20 +16,27 @@ A revision is written under its ``batch_id`` and can be written again after a cr
 committed with the list of revisions that still count, which ``read_output`` follows. Copies
 share their event time, so the step's rows hold all copies of a row, and one is kept.
 
+Eight revisions in a row become one, eight of those become one again, and so on; landed rows are
+merged in the same way. So n micro-batches leave a number of files that grows with log n, and
+each row is written again once for every factor of eight. A late row restarts the step at most
+about eight times as far back as it lies. Each call of ``run`` deletes what it wrote itself and
+what none of the latest commits refers to; files of earlier calls stay.
+
 ``flush`` ends a replay: it also works out the rows past the bound. Its result counts until the
 next micro-batch is committed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections import deque
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.sources.files import written_numbers
+from eventlens.sources.files import remove, written_numbers
 from eventlens.streaming import runner
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -37,6 +44,9 @@ Step = Callable[[DataFrame, DataFrame, int, Keep], tuple[dict[str, DataFrame], D
 
 START = -(1 << 62)
 _DAY_US = 86_400_000_000
+_MERGED = 8  # revisions that become one
+_LEVEL = 1 << 48  # an id is the newest micro-batch in it, plus this for each time it was merged
+_READABLE = 4  # commits whose files stay, for readers that began before the latest
 _PROGRESS = "revisions array<struct<id:long,bound:long>>, newest array<long>"
 
 
@@ -79,6 +89,33 @@ def _progress(spark: SparkSession, run_dir: str, job: OrderedJob, batch_id: int)
     return _Progress([(r.id, r.bound) for r in row.revisions], list(row.newest))
 
 
+def _merges(ids: list[int]) -> Iterator[tuple[list[int], int]]:
+    """Merge the newest of ``ids`` where enough of them were merged equally often; yields the ids
+    that go and the one that takes their place, which the list then holds."""
+    while len(ids) >= _MERGED and ids[-_MERGED] // _LEVEL == ids[-1] // _LEVEL:
+        old, new = ids[-_MERGED:], ids[-1] + _LEVEL
+        ids[-_MERGED:] = [new]
+        yield old, new
+
+
+@dataclass
+class _Written:
+    """The folders that one call of ``run`` wrote, and those that the latest commits refer to."""
+    spark: SparkSession
+    folders: set[str] = field(default_factory=set)
+    used: deque[set[str]] = field(default_factory=lambda: deque(maxlen=_READABLE))
+
+    def add(self, folder: str) -> str:
+        self.folders.add(folder)
+        return folder
+
+    def commit(self, used: set[str]) -> None:
+        self.used.append(used)
+        for folder in self.folders.difference(*self.used):
+            remove(self.spark, folder)
+            self.folders.discard(folder)
+
+
 def _last_batch(spark: SparkSession, run_dir: str) -> int:
     return max(written_numbers(spark, f"{run_dir}/progress", "v="), default=-1)
 
@@ -88,7 +125,7 @@ def _revise(spark: SparkSession, run_dir: str, job: OrderedJob, base: list[tuple
     """Run the step from the last revision of ``base`` up to ``bound``."""
     carry, since = spark.createDataFrame([], job.carry_schema), START
     if base:
-        carry = spark.read.schema(job.carry_schema).parquet(f"{run_dir}/carry/v={base[-1][0]}")
+        carry = spark.read.schema(job.carry_schema).parquet(f"{run_dir}/carry/v={base[-1][0] % _LEVEL}")
         since = base[-1][1]
     at = F.unix_micros("ts")
     rows = (runner.landed(spark, f"{run_dir}/rows", job.row_schema)
@@ -111,10 +148,36 @@ def _revise(spark: SparkSession, run_dir: str, job: OrderedJob, base: list[tuple
             df.unpersist()
 
 
+def _output(run_dir: str, name: str, revision: int) -> str:
+    return f"{run_dir}/out/{name}/{runner.BATCH_COL}={revision}"
+
+
+def _revisions(spark: SparkSession, run_dir: str, name: str, schema: T.StructType, ids: list[int]) -> DataFrame:
+    """The rows of output ``name`` in the revisions ``ids``."""
+    return spark.read.schema(schema).parquet(*[_output(run_dir, name, i) for i in ids])
+
+
 def run(spark: SparkSession, stream: DataFrame, run_dir: str, job: OrderedJob,
         timeout_s: float | None = None) -> None:
     """Process everything available on ``stream``, then stop; a later call resumes."""
     at = F.unix_micros("ts")
+    written, landed = _Written(spark), []
+
+    def merge_revisions(revisions: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        ids = [i for i, _ in revisions]
+        for old, new in _merges(ids):
+            for name, schema in job.outputs.items():
+                runner.write_batch(_revisions(spark, run_dir, name, schema, old), f"{run_dir}/out/{name}", new)
+                written.add(_output(run_dir, name, new))
+        return list(zip(ids, [b for _, b in revisions][:len(ids) - 1] + [revisions[-1][1]], strict=True))
+
+    def merge_landed() -> None:
+        # A crash between the two steps leaves copies of rows, and the step takes one of each.
+        for old, new in _merges(landed):
+            rows = runner.landed(spark, f"{run_dir}/rows", job.row_schema).filter(F.col(runner.BATCH_COL).isin(old))
+            runner.land(rows.drop(runner.BATCH_COL), f"{run_dir}/rows", new, F.col(runner.PART_COL))
+            for i in old:
+                remove(spark, f"{run_dir}/rows/{runner.PART_COL}=*/{runner.BATCH_COL}={i}")
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         runner.land(batch, f"{run_dir}/rows", batch_id, F.floor(at / _DAY_US))
@@ -133,12 +196,18 @@ def run(spark: SparkSession, stream: DataFrame, run_dir: str, job: OrderedJob,
             def write(name: str, df: DataFrame) -> None:
                 if name:
                     runner.write_batch(df, f"{run_dir}/out/{name}", batch_id)
+                    written.add(_output(run_dir, name, batch_id))
                 else:
-                    df.write.mode("overwrite").parquet(f"{run_dir}/carry/v={batch_id}")
+                    df.write.mode("overwrite").parquet(written.add(f"{run_dir}/carry/v={batch_id}"))
             _revise(spark, run_dir, job, revisions, bound, write)
-            revisions = [*revisions, (batch_id, bound)]
+            revisions = merge_revisions([*revisions, (batch_id, bound)])
+        progress = written.add(f"{run_dir}/progress/v={batch_id}")
         spark.createDataFrame([(revisions, newest)], _PROGRESS).coalesce(1).write.mode(
-            "overwrite").parquet(f"{run_dir}/progress/v={batch_id}")
+            "overwrite").parquet(progress)
+        written.commit({progress, *[f"{run_dir}/carry/v={i % _LEVEL}" for i, _ in revisions],
+                        *[_output(run_dir, name, i) for name in job.outputs for i, _ in revisions]})
+        landed.append(batch_id)
+        merge_landed()
 
     runner.foreach_batch_exactly_once(stream.select(*job.row_schema.fieldNames()), batch_fn,
                                       f"{run_dir}/checkpoint", timeout_s=timeout_s)
@@ -164,9 +233,7 @@ def read_output(spark: SparkSession, run_dir: str, job: OrderedJob, name: str) -
     ids = [i for i, _ in _progress(spark, run_dir, job, last).revisions]
     out = spark.createDataFrame([], schema)
     if ids:
-        logged = T.StructType([*schema.fields, T.StructField(runner.BATCH_COL, T.LongType())])
-        out = (spark.read.schema(logged).parquet(f"{run_dir}/out/{name}")
-               .filter(F.col(runner.BATCH_COL).isin(ids)).drop(runner.BATCH_COL))
+        out = _revisions(spark, run_dir, name, schema, ids)
     if last in written_numbers(spark, f"{run_dir}/flush/{name}", "v="):
         out = out.unionByName(spark.read.schema(schema).parquet(f"{run_dir}/flush/{name}/v={last}"))
     return out
