@@ -4,6 +4,10 @@ Each stage takes (spark, docs, sf_dir) and returns what it keeps of ``docs``, wi
 columns; the last returns the packed sequences. ``run`` writes every result as Parquet below
 the cluster's shared folder and reads it again for the next stage, so a lost executor costs
 one stage at most.
+
+Documents are kept and dropped by ``doc_id``: rows that share an id stay or go together, and
+rows without one stay. Null texts are empty, and empty texts are judged like others. Further
+columns pass through all stages but the last; empty tables give empty results.
 """
 
 from __future__ import annotations
