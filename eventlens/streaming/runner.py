@@ -92,9 +92,9 @@ def land_once(batch: DataFrame, path: str, batch_id: int, ids: list[str]) -> Dat
     block = F.floor(counter / ID_BLOCK)
     fresh = batch.dropDuplicates(ids)
     if batch_id > 0:
-        low, high = batch.agg(F.min(block), F.max(block)).first()
+        touched = [r[0] for r in batch.select(block.cast("long")).dropna().distinct().collect()]
         before = landed(spark, path, batch.schema).filter(
-            F.col(PART_COL).between(low, high) & (F.col(BATCH_COL) < batch_id))
+            F.col(PART_COL).isin(touched) & (F.col(BATCH_COL) < batch_id))
         fresh = fresh.join(before.select(*ids), ids, "left_anti").select(batch.columns)
     land(fresh, path, batch_id, block)
     return (landed(spark, path, batch.schema).filter(F.col(BATCH_COL) == batch_id)
