@@ -15,6 +15,7 @@ padding. A task that runs again gives the same sequences.
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,8 @@ from eventlens.session import new_run_dir
 
 _TOKENIZER = "word_bpe_49k.json"
 _SHARD_BYTES = 6_000_000  # of stored ids, mostly two bytes each: about 8 MB of text
+_BORDER_DOCS = 100  # sampled for each partition
+_PART_TOKENS = 500_000  # a partition has more, unless there is one only
 _K1, _B = 1.2, 0.75
 _PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -44,8 +47,14 @@ class TermCounts:
 
     @staticmethod
     def of(docs: list[np.ndarray]) -> TermCounts:
-        held = np.bincount(np.concatenate([np.unique(d) for d in docs])) if docs else np.zeros(0, np.int64)
-        return TermCounts(len(docs), sum(map(len, docs)), held)
+        if not docs:
+            return TermCounts(0, 0, np.zeros(0, np.int64))
+        ids = np.concatenate([np.sort(d) for d in docs])
+        size = np.array([len(d) for d in docs])
+        new = np.ones(len(ids), dtype=bool)
+        new[1:] = ids[1:] != ids[:-1]
+        new[(np.cumsum(size) - size)[size > 0]] = True
+        return TermCounts(len(docs), len(ids), np.bincount(ids[new]))
 
     def __add__(self, other: TermCounts) -> TermCounts:
         short, long = sorted((self.held, other.held), key=len)
@@ -210,18 +219,38 @@ def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> tuple[DataFrame, T
 
 def _by_topic(encoded: DataFrame, corpus: TermCounts) -> DataFrame:
     """``encoded`` sorted by topic over all partitions. Documents of one topic are ordered by a
-    hash, so a topic of any size, also one of equal documents, spreads over partitions."""
+    hash, so a topic of any size, also one of equal documents, spreads over partitions.
+
+    Where partitions begin comes from a sample of ``_BORDER_DOCS`` documents for each; that
+    decides only how even they are. Spark's range partitioning would work out all topics twice, once to sample them."""
+    spark = encoded.sparkSession
+    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), corpus.tokens // _PART_TOKENS))
+    kind = encoded.schema["key"].dataType.simpleString()
+    salted = encoded.withColumn("salt", F.xxhash64("key", "ids"))
+
+    def place(b: pa.RecordBatch) -> list[tuple[bytes, int]]:
+        return list(zip(map(corpus.topic, _restored_all(b)), b.column("salt").to_pylist(), strict=True))
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in text_blocks(batches, 1):
+            yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in place(b)], pa.binary()), b.column("salt")],
+                                             ["topic", "salt"])
+
+    borders: list[tuple[bytes, int]] = []
+    if parts > 1:
+        some = salted.sample(min(1.0, _BORDER_DOCS * parts / corpus.docs), seed=1)
+        found = sorted((bytes(r.topic), r.salt) for r in some.mapInArrow(sampled, "topic binary, salt long").collect())
+        borders = [found[len(found) * i // parts] for i in range(1, parts)] if found else []
 
     def add_topic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in text_blocks(batches, 1):
-            topics = pa.array(map(corpus.topic, _restored_all(b)), pa.binary())
-            yield pa.RecordBatch.from_arrays([*b.columns, topics], [*b.schema.names, "topic"])
+            places = place(b)
+            yield pa.RecordBatch.from_arrays(
+                [*b.columns, pa.array([t for t, _ in places], pa.binary()),
+                 pa.array([bisect_right(borders, p) for p in places], pa.int32())], [*b.schema.names, "topic", "part"])
 
-    kind = encoded.schema["key"].dataType.simpleString()
-    order = ["topic", "salt"]
-    return (encoded.mapInArrow(add_topic, f"key {kind}, ids binary, size long, topic binary")
-            .withColumn("salt", F.xxhash64("key", "ids"))
-            .repartitionByRange(*order).sortWithinPartitions(*order).drop(*order))
+    return (salted.mapInArrow(add_topic, f"key {kind}, ids binary, size long, salt long, topic binary, part int")
+            .repartitionById(parts, "part").sortWithinPartitions("topic", "salt").drop("topic", "salt", "part"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1,
